@@ -1,0 +1,39 @@
+"""Global row numbering without funnelling all rows through one task.
+
+``row_number()`` over a window with no partition moves every row into one
+task.  Here rows are range-partitioned on the order columns and sorted within
+each partition; each row's position is the number of rows in earlier
+partitions (a table with one row per partition, so its size is bounded by
+the partition count) plus its index within its own partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# monotonically_increasing_id puts the partition index in the bits above 33.
+_PARTITION_SHIFT = 33
+
+
+def with_position(df: DataFrame, order_cols: list[str], name: str = "position",
+                  partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position column following ``order_cols`` (ties in any order).
+
+    The range-partitioned, indexed rows are checkpointed before they are
+    counted and joined, because range boundaries come from sampling and must
+    not be recomputed differently by the two uses.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    indexed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_local", F.monotonically_increasing_id()
+                           - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_SHIFT)))
+    indexed = indexed.checkpoint(eager=True)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    return (indexed.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .drop("_pid", "_local", "_offset"))

@@ -21,16 +21,22 @@ DLQ_COLUMNS = ["original_topic", "msg_partition", "seq", "error_index", "origina
                "error_type", "error_reason", "failed_at", "event"]
 
 
-def decoded_columns(topic: Topic) -> list[Column]:
+def decoded_columns(topic: Topic, fields: list[str] | None = None) -> list[Column]:
     j = F.col("_json")
+    spec = [(n, k) for n, k in FIELDS[topic.name] if fields is None or n in fields]
     cols = [F.col("msg_partition"), F.col("msg_offset").alias("seq"), F.col("msg_key")]
-    cols += [typed_field(j, name, kind).alias(name) for name, kind in FIELDS[topic.name]]
+    cols += [typed_field(j, name, kind).alias(name) for name, kind in spec]
     return cols + [event_time(j).alias("event_time")]
 
 
-def clean_from_validated(validated: DataFrame, topic: Topic) -> DataFrame:
-    """Decoded rows of the messages whose error list is empty, copies removed."""
-    return validated.where(F.size("errors") == 0).select(*decoded_columns(topic)).distinct()
+def clean_from_validated(validated: DataFrame, topic: Topic,
+                         fields: list[str] | None = None) -> DataFrame:
+    """Decoded rows of the messages whose error list is empty, copies removed.
+
+    ``fields`` narrows the decoded payload fields to those a job needs, so
+    the de-duplicating shuffle stays narrow.
+    """
+    return validated.where(F.size("errors") == 0).select(*decoded_columns(topic, fields)).distinct()
 
 
 def envelopes_from_validated(validated: DataFrame, topic: Topic) -> DataFrame:
@@ -48,8 +54,8 @@ def envelopes_from_validated(validated: DataFrame, topic: Topic) -> DataFrame:
              "original_key", "error.error_type", "error.error_reason", "failed_at", "event")
 
 
-def clean(messages: DataFrame, topic: Topic) -> DataFrame:
-    return clean_from_validated(with_errors(messages, topic), topic)
+def clean(messages: DataFrame, topic: Topic, fields: list[str] | None = None) -> DataFrame:
+    return clean_from_validated(with_errors(messages, topic), topic, fields)
 
 
 def dlq_envelopes(messages: DataFrame, topic: Topic) -> DataFrame:

@@ -34,3 +34,9 @@ def ward_peak_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_meters_per_ward_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reporting meters per ward and day, for coverage monitoring."""
     return E.distinct_meters_per_ward(inputs.smart_meters(spark, data_dir, ["meter_id", "ward_id"]))
+
+
+def ward_energy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ward energy windows as keyed JSON messages for the ward energy topic."""
+    from citystream.operators.messages import ward_energy_messages as encode
+    return encode(ward_energy(spark, data_dir))

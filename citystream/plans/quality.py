@@ -70,3 +70,9 @@ def source_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     air = Q.source_error_rates(messages(spark, data_dir, AIR_QUALITY), AIR_QUALITY, "sensor_id")
     bus = Q.source_error_rates(messages(spark, data_dir, BUS_GPS), BUS_GPS, "bus_id")
     return air.unionByName(bus)
+
+
+def dlq_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-letter envelopes as keyed JSON messages for the dead-letter topic."""
+    from citystream.operators.messages import dlq_messages as encode
+    return encode(dlq_envelopes(spark, data_dir))
