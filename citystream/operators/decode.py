@@ -43,9 +43,16 @@ def event_time(parsed: Column) -> Column:
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add ``_json`` (the payload as VARIANT) and ``_is_object``; parsing happens once per row."""
-    parsed = J.parse(F.col("payload"))
-    return (messages.withColumn("_json", parsed)
+    """Add ``_json`` (the payload as VARIANT) and ``_is_object``, parsing each payload once.
+
+    The parse is produced by a one-row generator rather than a projection.
+    Catalyst pushes filters through projections by inlining their
+    expressions, which would copy the parse into every validation rule that
+    a later filter references; it never pushes a filter on generated columns
+    below the generator, so the payload is parsed exactly once per row.
+    """
+    parsed = F.inline(F.array(F.struct(J.parse(F.col("payload")).alias("_json"))))
+    return (messages.select("*", parsed)
             .withColumn("_is_object", J.is_object(F.col("payload"), F.col("_json"))))
 
 
