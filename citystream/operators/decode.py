@@ -56,6 +56,24 @@ def with_parsed(messages: DataFrame) -> DataFrame:
             .withColumn("_is_object", J.is_object(F.col("payload"), F.col("_json"))))
 
 
+def decode_rows(messages: DataFrame, topic: Topic, fields: list[str] | None = None,
+                keep: list[str] | None = None) -> DataFrame:
+    """Typed rows of every landed row whose payload is an object, copies not yet removed.
+
+    Streaming jobs use this form and remove copies with watermarked state.
+    """
+    spec = FIELDS[topic.name]
+    if fields is not None:
+        spec = [(name, kind) for name, kind in spec if name in fields]
+    parsed = with_parsed(messages)
+    j = F.col("_json")
+    cols = [F.col("msg_partition"), F.col("msg_offset").alias("seq"), F.col("msg_key")]
+    cols += [typed_field(j, name, kind).alias(name) for name, kind in spec]
+    cols += [event_time(j).alias("event_time")]
+    cols += [F.col(c) for c in (keep or [])]
+    return parsed.where(F.col("_is_object")).select(*cols)
+
+
 def decode(messages: DataFrame, topic: Topic, fields: list[str] | None = None,
            keep: list[str] | None = None) -> DataFrame:
     """Typed readings of a telemetry topic: one row per distinct message whose payload is an object.
@@ -69,16 +87,7 @@ def decode(messages: DataFrame, topic: Topic, fields: list[str] | None = None,
     runs first so the de-duplicating shuffle carries narrow typed rows, and
     the distinct is a hash aggregate combined map-side.
     """
-    spec = FIELDS[topic.name]
-    if fields is not None:
-        spec = [(name, kind) for name, kind in spec if name in fields]
-    parsed = with_parsed(messages)
-    j = F.col("_json")
-    cols = [F.col("msg_partition"), F.col("msg_offset").alias("seq"), F.col("msg_key")]
-    cols += [typed_field(j, name, kind).alias(name) for name, kind in spec]
-    cols += [event_time(j).alias("event_time")]
-    cols += [F.col(c) for c in (keep or [])]
-    return parsed.where(F.col("_is_object")).select(*cols).distinct()
+    return decode_rows(messages, topic, fields, keep).distinct()
 
 
 def decode_air_quality(messages: DataFrame) -> DataFrame:
