@@ -39,12 +39,17 @@ def clean_from_validated(validated: DataFrame, topic: Topic,
     return validated.where(F.size("errors") == 0).select(*decoded_columns(topic, fields)).distinct()
 
 
-def envelopes_from_validated(validated: DataFrame, topic: Topic) -> DataFrame:
-    """One dead-letter envelope per error of each rejected message, copies removed."""
+def envelopes_from_validated(validated: DataFrame, topic: Topic, dedupe: bool = True) -> DataFrame:
+    """One dead-letter envelope per error of each rejected message, copies removed.
+
+    A stream that already removed copies with watermarked state passes
+    ``dedupe=False``.
+    """
     rejected = (validated.where(F.size("errors") > 0)
                 .select("msg_partition", F.col("msg_offset").alias("seq"), "msg_key",
-                        "ingested_at", "payload", "errors")
-                .distinct())
+                        "ingested_at", "payload", "errors"))
+    if dedupe:
+        rejected = rejected.distinct()
     return rejected.select(
         F.lit(topic.name).alias("original_topic"), "msg_partition", "seq",
         F.posexplode("errors").alias("error_index", "error"),
