@@ -76,3 +76,27 @@ def dlq_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter envelopes as keyed JSON messages for the dead-letter topic."""
     from citystream.operators.messages import dlq_messages as encode
     return encode(dlq_envelopes(spark, data_dir))
+
+
+def publish_validated(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the clean air and bus tables and the dead-letter table from one validation pass per topic.
+
+    Each topic's messages are validated once; the validated rows are cached
+    and both the clean table and the dead-letter envelopes are written from
+    that cache.
+    """
+    import os
+    from citystream.operators.validate import with_errors
+    for topic, table in ((AIR_QUALITY, "air_quality_clean"), (BUS_GPS, "bus_gps_clean")):
+        validated = with_errors(messages(spark, data_dir, topic), topic).persist()
+        Q.clean_from_validated(validated, topic).write.mode("overwrite").parquet(os.path.join(out_dir, table))
+        Q.envelopes_from_validated(validated, topic).write.mode("append").parquet(os.path.join(out_dir, "dlq"))
+        validated.unpersist()
+
+
+def write_dlq_report(spark: SparkSession, data_dir: str, path: str, start, end) -> None:
+    """Write the error-type report for [start, end) as the remediation CSV."""
+    from citystream.sources.sinks import write_dlq_report as write
+    distribution = dlq_distribution(spark, data_dir, start, end)
+    seconds = spark.sql(f"SELECT CAST(unix_timestamp(TIMESTAMP'{end}') - unix_timestamp(TIMESTAMP'{start}') AS INT)").first()[0]
+    write(distribution, path, start, seconds)
