@@ -40,3 +40,35 @@ def ward_energy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ward energy windows as keyed JSON messages for the ward energy topic."""
     from citystream.operators.messages import ward_energy_messages as encode
     return encode(ward_energy(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the energy jobs.
+WARD_ENERGY_SQL = f"""
+WITH meters AS ({inputs.DECODED_SMART_METERS_SQL}),
+kept AS (SELECT * FROM meters WHERE ward_id IS NOT NULL AND event_time IS NOT NULL AND kwh_reading IS NOT NULL
+         AND power_factor IS NOT NULL AND voltage IS NOT NULL)
+SELECT ward_id,
+       make_timestamp((epoch_us(event_time) // 900000000) * 900000000) AS window_start,
+       make_timestamp((epoch_us(event_time) // 900000000) * 900000000 + 900000000) AS window_end,
+       sum(kwh_reading) AS total_kwh_consumed, avg(power_factor) AS avg_power_factor, max(voltage) AS peak_voltage
+FROM kept GROUP BY ALL
+"""
+
+WARD_ENERGY_DAILY_SQL = f"""
+WITH meters AS ({inputs.DECODED_SMART_METERS_SQL}),
+kept AS (SELECT * FROM meters WHERE ward_id IS NOT NULL AND event_time IS NOT NULL AND kwh_reading IS NOT NULL
+         AND power_factor IS NOT NULL AND voltage IS NOT NULL)
+SELECT ward_id, CAST(event_time AS DATE) AS date, sum(kwh_reading) AS total_kwh_consumed,
+       CAST(count(*) AS BIGINT) AS readings, avg(power_factor) AS avg_power_factor, max(voltage) AS peak_voltage
+FROM kept GROUP BY ALL
+"""
+
+WARD_PEAK_WINDOW_SQL = f"""
+WITH w AS ({WARD_ENERGY_SQL})
+SELECT ward_id, CAST(window_start AS DATE) AS date,
+       arg_max(window_start, (total_kwh_consumed, -epoch_us(window_start))) AS window_start,
+       max(total_kwh_consumed) AS total_kwh_consumed
+FROM w GROUP BY ALL
+"""
+
+DECODE_SMART_METERS_SQL = inputs.DECODED_SMART_METERS_SQL

@@ -27,3 +27,59 @@ def traffic_signals(spark: SparkSession, data_dir: str, fields: list[str] | None
 
 def smart_meters(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
     return D.decode(messages(spark, data_dir, M.SMART_METERS), M.SMART_METERS, fields)
+
+
+# DuckDB SQL that decodes landed messages the same way, used as an independent check of the jobs.
+# ISO-8601 event-time text with hour, minute, second and offset kept in range.
+_SQL_ISO = (r"'\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?"
+            r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?'")
+
+
+def _sql_event_time(payload: str = "payload") -> str:
+    text = f"(CASE WHEN json_type({payload}, '$.timestamp') = 'VARCHAR' THEN json_extract_string({payload}, '$.timestamp') END)"
+    time_part = (f"coalesce(nullif(regexp_replace(regexp_extract({text}, '[T ](\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?)', 1), "
+                 f"'(\\.\\d{{6}})\\d+', '\\1'), ''), '00:00')")
+    offset = f"coalesce(nullif(replace(regexp_extract({text}, '(Z|[+-]\\d{{2}}:\\d{{2}})$', 1), 'Z', '+00:00'), ''), '+00:00')"
+    instant = f"try_cast(substr({text}, 1, 10) || ' ' || {time_part} || {offset} AS TIMESTAMPTZ)"
+    return f"(CASE WHEN regexp_full_match({text}, {_SQL_ISO}) THEN ({instant} AT TIME ZONE 'UTC') END)"
+
+
+def _sql_number(field: str) -> str:
+    return (f"(CASE WHEN json_type(payload, '$.{field}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN CAST(json_extract(payload, '$.{field}') AS DOUBLE) END)")
+
+
+def _sql_integer(field: str) -> str:
+    return (f"(CASE WHEN json_type(payload, '$.{field}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN CAST(json_extract(payload, '$.{field}') AS BIGINT) END)")
+
+
+def _sql_text(field: str) -> str:
+    return (f"(CASE json_type(payload, '$.{field}') WHEN 'VARCHAR' THEN json_extract_string(payload, '$.{field}') "
+            f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract(payload, '$.{field}') AS VARCHAR) END)")
+
+
+def _sql_decoded(table: str, fields: list[tuple[str, str]], keep: str = "") -> str:
+    typed = {"text": _sql_text, "double": _sql_number, "integer": _sql_integer}
+    cols = "".join(f"{typed[kind](name)} AS {name}, " for name, kind in fields)
+    return (f"SELECT DISTINCT msg_partition, msg_offset AS seq, msg_key, {cols}{_sql_event_time()} AS event_time{keep} "
+            f"FROM (SELECT * FROM {table} WHERE json_valid(payload)) AS m "
+            f"WHERE json_type(payload) = 'OBJECT'")
+
+
+DECODED_SMART_METERS_SQL = _sql_decoded("smart_meter_msgs", [
+    ("meter_id", "text"), ("ward_id", "text"), ("kwh_reading", "double"), ("voltage", "double"),
+    ("power_factor", "double")])
+DECODED_TRAFFIC_SIGNALS_SQL = _sql_decoded("traffic_signal_msgs", [
+    ("junction_id", "text"), ("zone", "text"), ("vehicle_count", "integer"), ("avg_wait_sec", "double"),
+    ("signal_phase", "text")])
+DECODED_AIR_QUALITY_SQL = _sql_decoded("air_quality_msgs", [
+    ("sensor_id", "text"), ("zone", "text"), ("pm25", "double"), ("pm10", "double"), ("no2", "double"),
+    ("aqi", "double")])
+DECODED_BUS_GPS_SQL = _sql_decoded("bus_gps_msgs", [
+    ("bus_id", "text"), ("route_id", "text"), ("lat", "double"), ("lon", "double"), ("speed_kmh", "double"),
+    ("occupancy_pct", "double")])
+
+# Arrival columns (time each message landed) for every telemetry topic, with the decoded event time.
+ARRIVALS_SQL = {table: _sql_decoded(table, [], ", ingested_at AT TIME ZONE 'UTC' AS ingested_at")
+                for table in ("smart_meter_msgs", "air_quality_msgs", "bus_gps_msgs", "traffic_signal_msgs")}

@@ -52,3 +52,38 @@ def consumer_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_lag_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest position and lag of each group on each partition."""
     return L.partition_lag_latest(read_group_offsets(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the lag jobs.
+CONSUMER_LAG_SQL = """
+WITH o AS (SELECT DISTINCT * FROM group_offsets)
+SELECT sampled_at AT TIME ZONE 'UTC' AS sampled_at, consumer_group,
+       CAST(coalesce(sum(log_end - committed) FILTER (WHERE committed IS NOT NULL AND log_end - committed >= 0), 0)
+            AS BIGINT) AS total_lag
+FROM o GROUP BY ALL
+"""
+
+CONSUMER_LAG_SUMMARY_SQL = f"""
+WITH l AS ({CONSUMER_LAG_SQL})
+SELECT consumer_group, CAST(count(*) AS BIGINT) AS samples, avg(total_lag) AS mean_lag, max(total_lag) AS max_lag,
+       arg_max(total_lag, sampled_at) AS final_lag, min(sampled_at) AS first_sampled_at, max(sampled_at) AS last_sampled_at
+FROM l GROUP BY ALL
+"""
+
+PARTITION_LAG_LATEST_SQL = """
+WITH o AS (SELECT DISTINCT * FROM group_offsets),
+r AS (SELECT *, row_number() OVER (PARTITION BY consumer_group, topic, partition_id ORDER BY sampled_at DESC) AS rn FROM o)
+SELECT consumer_group, topic, partition_id, sampled_at AT TIME ZONE 'UTC' AS sampled_at, log_end, committed,
+       log_end - committed AS lag
+FROM r WHERE rn = 1
+"""
+
+CONSUMER_LAG_PIVOT_SQL = f"""
+WITH l AS ({CONSUMER_LAG_SQL}),
+g AS (SELECT min(consumer_group) FILTER (WHERE consumer_group LIKE 'signals-high-%') AS a,
+             min(consumer_group) FILTER (WHERE consumer_group LIKE 'signals-standard-%') AS b FROM l),
+p AS (SELECT sampled_at, max(total_lag) FILTER (WHERE consumer_group = g.a) AS lag_a,
+             max(total_lag) FILTER (WHERE consumer_group = g.b) AS lag_b
+      FROM l, g WHERE consumer_group IN (g.a, g.b) GROUP BY sampled_at)
+SELECT CAST(row_number() OVER (ORDER BY sampled_at) AS INTEGER) AS position, sampled_at, lag_a, lag_b FROM p
+"""

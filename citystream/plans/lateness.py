@@ -26,3 +26,20 @@ def watermark_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                        topic.name, delay)
              for topic, delay in WATERMARK_DELAYS.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _late_sql(table: str, topic: str, delay: int) -> str:
+    from citystream.plans.inputs import ARRIVALS_SQL
+    return f"""
+SELECT '{topic}' AS topic, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE miss > 0) AS BIGINT) AS late_rows,
+       coalesce(max(miss) FILTER (WHERE miss > 0), 0) / 1e6 AS max_lateness_seconds
+FROM (SELECT (max(epoch_us(event_time)) OVER (ORDER BY ingested_at, msg_partition, seq
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+             - {delay * 1_000_000} - epoch_us(event_time) AS miss
+      FROM ({ARRIVALS_SQL[table]}) AS d WHERE event_time IS NOT NULL) AS w"""
+
+
+# Reference SQL (DuckDB): rows arriving behind each streaming job's watermark, per topic.
+WATERMARK_LATE_ROWS_SQL = " UNION ALL ".join(
+    _late_sql(topic.table, topic.name, delay) for topic, delay in WATERMARK_DELAYS.items())

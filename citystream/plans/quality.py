@@ -100,3 +100,14 @@ def write_dlq_report(spark: SparkSession, data_dir: str, path: str, start, end)
     distribution = dlq_distribution(spark, data_dir, start, end)
     seconds = spark.sql(f"SELECT CAST(unix_timestamp(TIMESTAMP'{end}') - unix_timestamp(TIMESTAMP'{start}') AS INT)").first()[0]
     write(distribution, path, start, seconds)
+
+
+# Reference SQL (DuckDB) for the decoded readings.
+def _decode_sql(name: str) -> str:
+    from citystream.plans import inputs
+    return getattr(inputs, name)
+
+
+DECODE_AIR_QUALITY_SQL = _decode_sql("DECODED_AIR_QUALITY_SQL")
+DECODE_BUS_GPS_SQL = _decode_sql("DECODED_BUS_GPS_SQL")
+DECODE_TRAFFIC_SIGNALS_SQL = _decode_sql("DECODED_TRAFFIC_SIGNALS_SQL")

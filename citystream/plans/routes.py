@@ -52,3 +52,42 @@ def enriched_bus_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_route_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route keys that clean readings use but the route table lacks."""
     return En.unmatched_routes(bus_route_enrichment(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the route table jobs.
+ROUTE_FILE_TABLE_SQL = """
+SELECT route_id, arg_max(route_name, line_no) AS route_name, arg_max(terminal, line_no) AS terminal,
+       arg_max(scheduled_arrival_time, line_no) AS scheduled_arrival_time, max(line_no) AS line_no
+FROM route_schedule_file WHERE route_id IS NOT NULL GROUP BY route_id
+"""
+
+_SQL_ROUTE_FIELD = ("(CASE WHEN NOT is_object THEN NULL ELSE CASE json_type(payload, '$.{f}') "
+                    "WHEN 'VARCHAR' THEN json_extract_string(payload, '$.{f}') WHEN 'NULL' THEN NULL "
+                    "ELSE CAST(json_extract(payload, '$.{f}') AS VARCHAR) END END)")
+
+DECODE_ROUTE_SCHEDULE_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM route_schedule_msgs),
+o AS (SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false) AS is_object FROM m)
+SELECT msg_partition, msg_offset AS seq, msg_key, ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+       (payload IS NULL OR payload = '') AS tombstone,
+       (msg_key IS NOT NULL AND msg_key <> '' AND is_object) AS usable,
+       {_SQL_ROUTE_FIELD.format(f="route_id")} AS route_id, {_SQL_ROUTE_FIELD.format(f="route_name")} AS route_name,
+       {_SQL_ROUTE_FIELD.format(f="terminal")} AS terminal,
+       {_SQL_ROUTE_FIELD.format(f="scheduled_arrival_time")} AS scheduled_arrival_time
+FROM o
+"""
+
+ROUTE_TABLE_LATEST_SQL = f"""
+WITH changes AS ({DECODE_ROUTE_SCHEDULE_SQL}),
+seed AS ({ROUTE_FILE_TABLE_SQL}),
+candidates AS (
+  SELECT route_id AS route_key, route_name, terminal, scheduled_arrival_time, 0 AS is_log, NULL::BIGINT AS seq,
+         NULL::INTEGER AS msg_partition FROM seed
+  UNION ALL
+  SELECT msg_key, route_name, terminal, scheduled_arrival_time, 1, seq, msg_partition FROM changes WHERE usable),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY route_key ORDER BY is_log DESC, seq DESC NULLS LAST,
+                                                           msg_partition DESC NULLS LAST) AS rn FROM candidates)
+SELECT route_key, route_name, terminal, scheduled_arrival_time, CASE WHEN is_log = 1 THEN 'log' ELSE 'seed' END AS source,
+       seq
+FROM ranked WHERE rn = 1
+"""
