@@ -25,17 +25,20 @@ ARROW_SCHEMA = pa.schema([("msg_offset", pa.int64()), ("msg_partition", pa.int32
                           ("payload", pa.string()), ("ingested_at", pa.timestamp("us", tz="UTC"))])
 
 
-def write_landed(folder, table, batches):
+def write_landed(folder, table, batches, first=0):
     """Write each batch of (offset, partition, key, payload dict or text, ingested) rows as one file."""
     path = os.path.join(folder, f"{table}.parquet")
     os.makedirs(path, exist_ok=True)
-    for i, rows in enumerate(batches):
+    for i, rows in enumerate(batches, start=first):
         cols = list(zip(*rows)) if rows else [[] for _ in range(5)]
         payloads = [json.dumps(p) if isinstance(p, dict) else p for p in cols[3]]
         t = pa.table([pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int32()), pa.array(cols[2], pa.string()),
                       pa.array(payloads, pa.string()), pa.array(cols[4], pa.timestamp("us", tz="UTC"))],
                      schema=ARROW_SCHEMA)
-        pq.write_table(t, os.path.join(path, f"part-{i:03d}.parquet"))
+        target = os.path.join(path, f"part-{i:03d}.parquet")
+        pq.write_table(t, target)
+        # The file source takes files in modification-time order; make it the offset order.
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def iso(t):
@@ -145,9 +148,7 @@ def test_validation_stream_restart(spark):
     write_landed(folder, "bus_gps_msgs", chunks(bus, 2))
     run = StreamRun.new(spark, "validation-test")
     SQ.run_validation_stream(spark, folder, run, max_files_per_trigger=1)
-    write_landed(os.path.join(folder, "more"), "air_quality_msgs", [air[:5]])
-    os.rename(os.path.join(folder, "more", "air_quality_msgs.parquet", "part-000.parquet"),
-              os.path.join(folder, "air_quality_msgs.parquet", "part-009.parquet"))
+    write_landed(folder, "air_quality_msgs", [air[:5]], first=9)
     SQ.run_validation_stream(spark, folder, run, max_files_per_trigger=1)
     dlq = spark.read.parquet(run.path("dlq")).distinct()
     expected = PQ.dlq_envelopes(spark, folder)
