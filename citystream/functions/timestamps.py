@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 # Accepted event-time text: a date YYYY-MM-DD, optionally 'T' or a space and
 # hh:mm[:ss[.fraction]], optionally ending in 'Z' or an offset +hh:mm / -hh:mm.
 ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
-_OFFSET_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
-_PARSE_PATTERN = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]]]XXX"
+
+
+def _with_zone(text: Column) -> Column:
+    """The text with 'Z' appended when it names no offset, so it never depends on the session zone."""
+    n = F.length(text)
+    has_offset = (F.substring(text, -1, 1) == "Z") | ((n > 10) & F.substring(text, -6, 1).isin("+", "-"))
+    return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
 
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC TIMESTAMP; anything else gives NULL.
 
     The shape is checked first, because Spark's own parser is lenient about
-    forms such as ``2026`` or ``10:00:00``.  Impossible dates and times
-    (``2026-02-30``, hour 24, second 60, offset +25:00) fail the strict parse
-    and give NULL.  Text without an offset is UTC whatever the session zone,
-    and fractions beyond microseconds are truncated.
+    forms such as ``2026`` or ``10:00:00``.  Within that shape Spark's
+    string-to-timestamp cast is exact: impossible dates and times
+    (``2026-02-30``, hour 24, second 60, offset +25:00) give NULL and
+    fractions beyond microseconds are truncated.  The cast needs seconds, so
+    the two rare valid forms without them (``hh:mm`` and a bare date) are
+    completed only when the direct cast fails.  Text without an offset is
+    UTC whatever the session zone.
     """
-    micros = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
-    zoned = F.when(micros.rlike(_OFFSET_AT_END), micros).otherwise(F.concat(micros, F.lit("Z")))
-    spaced = F.regexp_replace(zoned, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    return F.when(text.rlike(ISO_SHAPE), F.try_to_timestamp(spaced, F.lit(_PARSE_PATTERN)))
+    direct = _with_zone(text).try_cast("timestamp")
+    dated = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1T00:00:00$2")
+    seconds = F.regexp_replace(dated, r"([T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
+    completed = _with_zone(seconds).try_cast("timestamp")
+    return F.when(text.rlike(ISO_SHAPE), F.coalesce(direct, completed))
 
 
 def is_iso_text(text: Column) -> Column:

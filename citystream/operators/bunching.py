@@ -59,19 +59,32 @@ def route_readings(buses: DataFrame) -> DataFrame:
                     F.unix_millis("event_time").alias("t_ms")))
 
 
-def all_pairs(readings: DataFrame) -> DataFrame:
+def _salted_pairs(left: DataFrame, right: DataFrame, keys: list[str], fanout: int) -> DataFrame:
+    """Join distinct (keys, bus_id) rows with (keys, other_id) rows, keeping bus_id < other_id.
+
+    A route (or grid cell) with many buses would put all of its pairs in one
+    task; the left side is split into ``fanout`` groups by a hash of the bus
+    id and the right side, which holds only distinct buses, is replicated to
+    every group, so the pairs of one key are produced by ``fanout`` tasks.
+    """
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64("bus_id"), F.lit(fanout)))
+    replicated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
+    return (salted_left.join(replicated, [*keys, "_salt"]).where(F.col("bus_id") < F.col("other_id"))
+            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
+
+
+def all_pairs(readings: DataFrame, fanout: int = 16) -> DataFrame:
     """Every pair of distinct buses seen on the same route (ids in code-point order)."""
     buses = readings.select("route_id", "bus_id").distinct()
     other = buses.select("route_id", F.col("bus_id").alias("other_id"))
-    return (buses.join(other, "route_id").where(F.col("bus_id") < F.col("other_id"))
-            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
+    return _salted_pairs(buses, other, ["route_id"], fanout)
 
 
 def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("bigint")
 
 
-def candidate_pairs(readings: DataFrame, radius_metres: float = CLOSE_METRES) -> DataFrame:
+def candidate_pairs(readings: DataFrame, radius_metres: float = CLOSE_METRES, fanout: int = 16) -> DataFrame:
     """Pairs of buses on one route that ever have positions within ``radius_metres``.
 
     Exact as a filter: it keeps every pair that can have a close evaluation.
@@ -90,9 +103,7 @@ def candidate_pairs(readings: DataFrame, radius_metres: float = CLOSE_METRES) ->
               .select("*", F.explode(steps).alias("dz"))
               .select("route_id", "other_id", (F.col("cx") + F.col("dx")).alias("cx"),
                       (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cz") + F.col("dz")).alias("cz")))
-    near = (cells.join(around, ["route_id", "cx", "cy", "cz"])
-            .where(F.col("bus_id") < F.col("other_id"))
-            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
+    near = _salted_pairs(cells, around, ["route_id", "cx", "cy", "cz"], fanout)
     return near.distinct()
 
 

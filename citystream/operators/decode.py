@@ -42,6 +42,19 @@ def event_time(parsed: Column) -> Column:
     return iso_instant(J.string_only(parsed, "timestamp"))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep later filters from re-evaluating the expressions that produced ``df``'s columns.
+
+    Catalyst pushes a filter below a projection by substituting the
+    projection's expressions into the filter, and filters get no common
+    subexpression elimination, so a null check on a decoded field would
+    decode the payload again.  Passing the computed row through a one-row
+    generator keeps filters above it: each expression runs once, in the
+    projection, where Spark also shares repeated subexpressions.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Add ``_json`` (the payload as VARIANT) and ``_is_object``, parsing each payload once.
 
@@ -71,7 +84,7 @@ def decode_rows(messages: DataFrame, topic: Topic, fields: list[str] | None = No
     cols += [typed_field(j, name, kind).alias(name) for name, kind in spec]
     cols += [event_time(j).alias("event_time")]
     cols += [F.col(c) for c in (keep or [])]
-    return parsed.where(F.col("_is_object")).select(*cols)
+    return computed_once(parsed.where(F.col("_is_object")).select(*cols))
 
 
 def decode(messages: DataFrame, topic: Topic, fields: list[str] | None = None,

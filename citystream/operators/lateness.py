@@ -18,18 +18,21 @@ from citystream.operators.scan import MAX, running
 ARRIVAL_ORDER = ["ingested_at", "msg_partition", "seq"]
 
 
-def late_rows(decoded: DataFrame, topic: str, delay_seconds: float, chunk_seconds: int = 1) -> DataFrame:
+def late_rows(decoded: DataFrame, topic: str, delay_seconds: float, chunk_millis: int = 1000,
+              outer_chunk_bits: int = 12) -> DataFrame:
     """One row for the topic: rows, late rows and the largest miss in seconds (0 when none).
 
-    ``decoded`` holds decoded readings with ``ingested_at`` kept.
+    ``decoded`` holds decoded readings with ``ingested_at`` kept.  Rows are
+    chunked by arrival time (``chunk_millis``), and chunk prefixes by groups
+    of ``2^outer_chunk_bits`` chunks, so neither level is one task per topic.
     """
     rows = (decoded.where(F.col("event_time").isNotNull())
             .select(F.lit(topic).alias("topic"), "ingested_at", "msg_partition", "seq",
                     F.unix_micros("event_time").alias("t_us"))
-            .withColumn("_chunk", F.floor(F.unix_micros("ingested_at") / F.lit(chunk_seconds * 1_000_000))
+            .withColumn("_chunk", F.floor(F.unix_micros("ingested_at") / F.lit(chunk_millis * 1000))
                         .cast("bigint")))
     scanned = running(rows, ["topic"], "_chunk", ARRIVAL_ORDER, {"_max_before": (MAX, F.col("t_us"))},
-                      inclusive=False)
+                      inclusive=False, outer_chunk_bits=outer_chunk_bits)
     miss_us = F.col("_max_before") - F.lit(int(delay_seconds * 1_000_000)) - F.col("t_us")
     return (scanned.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("rows"),

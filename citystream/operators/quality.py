@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citystream.operators.decode import FIELDS, event_time, typed_field
+from citystream.operators.decode import FIELDS, computed_once, event_time, typed_field
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import Topic
 
@@ -36,7 +36,7 @@ def clean_from_validated(validated: DataFrame, topic: Topic,
     ``fields`` narrows the decoded payload fields to those a job needs, so
     the de-duplicating shuffle stays narrow.
     """
-    return validated.where(F.size("errors") == 0).select(*decoded_columns(topic, fields)).distinct()
+    return computed_once(validated.where(F.size("errors") == 0).select(*decoded_columns(topic, fields))).distinct()
 
 
 def envelopes_from_validated(validated: DataFrame, topic: Topic, dedupe: bool = True) -> DataFrame:

@@ -34,14 +34,20 @@ def _combine(kind: str, prior: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], chunk: str, order: list[Column | str],
-            aggs: dict[str, tuple[str, Column]], inclusive: bool = True) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], inclusive: bool = True,
+            outer_chunk_bits: int | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output column to ``(kind, value)`` with kind ``"max"``
     (values may be structs; nulls are skipped) or ``"sum"``.  With
     ``inclusive`` the current row counts, else only earlier rows.  ``chunk``
-    names a column that never decreases along ``order`` within a key.  Key
-    columns must be non-null.
+    names a non-negative integer column that never decreases along ``order``
+    within a key.  Key columns must be non-null.
+
+    When one key has very many chunks (a scan over a whole topic has a single
+    key), ``outer_chunk_bits`` runs the per-chunk prefix itself as a running
+    aggregate over coarser chunks ``chunk >> outer_chunk_bits``, so that step
+    is split across tasks too.
     """
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -52,9 +58,16 @@ def running(df: DataFrame, keys: list[str], chunk: str, order: list[Column | str
                                  for name, (kind, _) in aggs.items()])
     chunk_totals = local.groupBy(*keys, chunk).agg(*[_AGG[kind](f"_v_{name}").alias(f"_c_{name}")
                                                      for name, (kind, _) in aggs.items()])
-    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = chunk_totals.select(*keys, chunk, *[_AGG[kind](f"_c_{name}").over(before).alias(f"_p_{name}")
-                                                   for name, (kind, _) in aggs.items()])
+    if outer_chunk_bits:
+        outer = f"_outer_{chunk}"
+        coarse = chunk_totals.withColumn(outer, F.shiftright(F.col(chunk), outer_chunk_bits))
+        prefixes = running(coarse, keys, outer, [chunk],
+                           {f"_p_{name}": (kind, F.col(f"_c_{name}")) for name, (kind, _) in aggs.items()},
+                           inclusive=False).select(*keys, chunk, *[f"_p_{name}" for name in aggs])
+    else:
+        before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+        prefixes = chunk_totals.select(*keys, chunk, *[_AGG[kind](f"_c_{name}").over(before).alias(f"_p_{name}")
+                                                       for name, (kind, _) in aggs.items()])
     joined = local.join(prefixes, on=[*keys, chunk], how="inner")
     out = joined
     for name, (kind, _) in aggs.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citystream.functions import jsonfields as J
 from citystream.functions.timestamps import is_iso_text
-from citystream.operators.decode import with_parsed
+from citystream.operators.decode import computed_once, with_parsed
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, Topic
 
 # Keys every payload must carry, in the order a MISSING_FIELD reason lists them.
@@ -98,8 +98,8 @@ RULES = {AIR_QUALITY.name: air_quality_errors, BUS_GPS.name: bus_gps_errors}
 def with_errors(messages: DataFrame, topic: Topic) -> DataFrame:
     """Landed messages plus ``_json``, ``_is_object`` and the ``errors`` list (no de-duplication)."""
     parsed = with_parsed(messages)
-    return parsed.withColumn("errors", RULES[topic.name](F.col("_json"), F.col("_is_object"))
-                             .cast(f"array<{ERROR_TYPE}>"))
+    return computed_once(parsed.withColumn("errors", RULES[topic.name](F.col("_json"), F.col("_is_object"))
+                                           .cast(f"array<{ERROR_TYPE}>")))
 
 
 def validate(messages: DataFrame, topic: Topic) -> DataFrame:

@@ -98,13 +98,18 @@ def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: Stream
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
-        before = read_or_empty(spark, out, _WINDOW_SCHEMA)
-        known = (latest_per_key(before.where(F.col("error_type") != Q.TOTAL), ["window_start", "error_type"])
+        # The sink is partitioned by window date; only the dates this batch touched are read back.
+        dates = [r[0] for r in changed.select(F.to_date("window_start")).distinct().collect()]
+        before = read_or_empty(spark, out, _WINDOW_SCHEMA).where(F.col("window_date").isin(dates))
+        known = (latest_per_key(before.where(F.col("error_type") != Q.TOTAL).drop("window_date"),
+                                ["window_start", "error_type"])
                  .join(changed.select("window_start").distinct(), "window_start", "left_semi")
                  .join(changed.select("window_start", "error_type"), ["window_start", "error_type"], "left_anti")
                  .select("window_start", "window_end", "error_type", "count"))
         merged = known.unionByName(changed.select("window_start", "window_end", "error_type", "count"))
-        _window_shares(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
+        (_window_shares(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .withColumn("window_date", F.to_date("window_start"))
+         .write.mode("append").partitionBy("window_date").parquet(out))
         changed.unpersist()
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(emit), run)
@@ -112,12 +117,12 @@ def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: Stream
 
 
 _WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, error_type string, count bigint, "
-                  "percentage double, batch_id bigint")
+                  "percentage double, batch_id bigint, window_date date")
 
 
 def dlq_distribution_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts and shares per 5-minute failure window and error type, with TOTAL rows."""
     run = run_dlq_distribution_windows(spark, data_dir)
-    emitted = read_or_empty(spark, run.path("emitted"), _WINDOW_SCHEMA)
+    emitted = read_or_empty(spark, run.path("emitted"), _WINDOW_SCHEMA).drop("window_date")
     return latest_per_key(emitted, ["window_start", "error_type"]).select(
         "window_start", "window_end", "error_type", "count", "percentage")

@@ -176,3 +176,36 @@ def test_route_merge_stream_split(spark):
     table = SR.current_table(spark, run)
     expected = PR.route_table_latest(spark, folder)
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+
+
+def test_dlq_windows_stream_split(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rng = random.Random(6)
+    air = []
+    for i in range(200):
+        t = T0 + timedelta(seconds=20 * i)
+        bad = rng.choice([None, "aqi", "pm25", "both"])
+        payload = {"sensor_id": "S", "zone": "Z", "pm25": -1 if bad in ("pm25", "both") else 1, "pm10": 1,
+                   "no2": 1, "aqi": None if bad in ("aqi", "both") else 90, "timestamp": iso(t)}
+        air.append((i, 0, "S", payload, t))
+    air.append(air[7])
+    write_landed(folder, "air_quality_msgs", chunks(air, 4))
+    write_landed(folder, "bus_gps_msgs", [[(0, 0, "R1", "[]", T0)]])
+    run = SQ.run_dlq_distribution_windows(spark, folder, max_files_per_trigger=1)
+    emitted = spark.read.parquet(run.path("emitted")).drop("window_date")
+    live = latest_per_key(emitted, ["window_start", "error_type"]).collect()
+    got = {(r.window_start, r.error_type): (r["count"], r.percentage) for r in live}
+    env = PQ.dlq_envelopes(spark, folder).withColumn("w", F.window("failed_at", "5 minutes").start)
+    counts = {}
+    for r in env.collect():
+        counts.setdefault(r.w, {}).setdefault(r.error_type, 0)
+        counts[r.w][r.error_type] += 1
+    expected = {}
+    for w, by_type in counts.items():
+        total = sum(by_type.values())
+        for t, n in by_type.items():
+            expected[(w, t)] = (n, round(100 * n / total + 1e-12, 2))
+        expected[(w, "TOTAL")] = (total, 100.0)
+    assert set(got) == set(expected)
+    for k, (n, pct) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - pct) <= 0.01
