@@ -12,14 +12,14 @@ Pair streams
     time chunks, so a busy pair is spread over many tasks.
 
 Candidate pairs
-    A pair can only bunch if some position of one bus lies within 200 m of
-    some position of the other.  Positions are mapped to cells of a 3-D grid
-    of 200 m on the sphere's surface coordinates; the straight-line (chord)
-    distance never exceeds the great-circle distance, so two positions within
-    200 m always sit in the same or neighbouring cells.  Only distinct
-    (route, bus, cell) rows are joined, never readings, and only candidate
-    pairs are evaluated, each with all of its readings (far evaluations reset
-    the state, so none may be skipped).
+    A pair can only alert if it has two readings within 200 m and 90 s of
+    each other (the two positions at a firing deadline).  Readings are keyed
+    by 200 m cells of the sphere's surface coordinates (the straight-line
+    distance never exceeds the great-circle distance) and 90-second buckets,
+    so such readings always share a key.  Only distinct (route, bus, key)
+    rows are joined, never reading pairs, and only candidate pairs are
+    evaluated, each with all of its readings (far evaluations reset the
+    state, so none may be skipped).
 
 Bunching state
     A pair's evaluations split into runs of close evaluations separated by
@@ -59,21 +59,22 @@ def route_readings(buses: DataFrame) -> DataFrame:
                     F.unix_millis("event_time").alias("t_ms")))
 
 
-def _salted_pairs(left: DataFrame, right: DataFrame, keys: list[str], fanout: int) -> DataFrame:
-    """Join distinct (keys, bus_id) rows with (keys, other_id) rows, keeping bus_id < other_id.
+def _salted_pairs(small: DataFrame, large: DataFrame, keys: list[str], fanout: int) -> DataFrame:
+    """Join (keys, bus_id) rows with (keys, other_id) rows, keeping bus_id < other_id.
 
     A route (or grid cell) with many buses would put all of its pairs in one
-    task; the left side is split into ``fanout`` groups by a hash of the bus
-    id and the right side, which holds only distinct buses, is replicated to
-    every group, so the pairs of one key are produced by ``fanout`` tasks.
+    task.  The larger side is split into ``fanout`` groups by a hash of its
+    bus id and the smaller side (distinct buses) is replicated to every group,
+    so the pairs of one key come from ``fanout`` tasks at the cost of
+    ``fanout`` copies of the smaller side only.
     """
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64("bus_id"), F.lit(fanout)))
-    replicated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-    return (salted_left.join(replicated, [*keys, "_salt"]).where(F.col("bus_id") < F.col("other_id"))
+    replicated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
+    salted = large.withColumn("_salt", F.pmod(F.xxhash64("other_id"), F.lit(fanout)))
+    return (replicated.join(salted, [*keys, "_salt"]).where(F.col("bus_id") < F.col("other_id"))
             .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
 
 
-def all_pairs(readings: DataFrame, fanout: int = 16) -> DataFrame:
+def all_pairs(readings: DataFrame, fanout: int = 8) -> DataFrame:
     """Every pair of distinct buses seen on the same route (ids in code-point order)."""
     buses = readings.select("route_id", "bus_id").distinct()
     other = buses.select("route_id", F.col("bus_id").alias("other_id"))
@@ -84,26 +85,38 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("bigint")
 
 
-def candidate_pairs(readings: DataFrame, radius_metres: float = CLOSE_METRES, fanout: int = 16) -> DataFrame:
-    """Pairs of buses on one route that ever have positions within ``radius_metres``.
+def candidate_pairs(readings: DataFrame, radius_metres: float = CLOSE_METRES,
+                    window_millis: int = FRESH_MILLIS) -> DataFrame:
+    """Pairs of buses on one route with readings within ``radius_metres`` and ``window_millis``.
 
-    Exact as a filter: it keeps every pair that can have a close evaluation.
+    An alert fires only when the two latest positions at the deadline are
+    both at most 90 s old and the last evaluation before it was close, so
+    the pair has two readings within 200 m and 90 s of each other.  Pairs
+    without such readings can never alert, so this filter is exact for the
+    alerts.
+
+    Readings map to cells of 200 m on the sphere's surface coordinates (chord
+    distance never exceeds great-circle distance) and to 90-second buckets.
+    Two such readings differ by at most one cell on every axis, so if each
+    reading emits its cell and the cell below on every axis (16 keys), the
+    two always share a key.  The key bounds how many buses can meet in it, so
+    the self-join needs no salting.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
     x = F.lit(EARTH_RADIUS_METRES) * F.cos(lat) * F.cos(lon)
     y = F.lit(EARTH_RADIUS_METRES) * F.cos(lat) * F.sin(lon)
     z = F.lit(EARTH_RADIUS_METRES) * F.sin(lat)
-    cells = (readings.select("route_id", "bus_id", _cell(x, radius_metres).alias("cx"),
-                             _cell(y, radius_metres).alias("cy"), _cell(z, radius_metres).alias("cz"))
-             .distinct())
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    around = (cells.select("route_id", F.col("bus_id").alias("other_id"), "cx", "cy", "cz",
-                           F.explode(steps).alias("dx"))
-              .select("*", F.explode(steps).alias("dy"))
-              .select("*", F.explode(steps).alias("dz"))
-              .select("route_id", "other_id", (F.col("cx") + F.col("dx")).alias("cx"),
-                      (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cz") + F.col("dz")).alias("cz")))
-    near = _salted_pairs(cells, around, ["route_id", "cx", "cy", "cz"], fanout)
+    keys = readings.select("route_id", "bus_id", _cell(x, radius_metres).alias("kx"),
+                           _cell(y, radius_metres).alias("ky"), _cell(z, radius_metres).alias("kz"),
+                           F.floor(F.col("t_ms") / F.lit(window_millis)).cast("bigint").alias("kt")).distinct()
+    down = F.array(F.lit(0), F.lit(-1))
+    for axis in ("kx", "ky", "kz", "kt"):
+        keys = (keys.select("*", F.explode(down).alias("_step"))
+                .withColumn(axis, F.col(axis) + F.col("_step")).drop("_step"))
+    keys = keys.distinct()
+    other = keys.withColumnRenamed("bus_id", "other_id")
+    near = (keys.join(other, ["route_id", "kx", "ky", "kz", "kt"]).where(F.col("bus_id") < F.col("other_id"))
+            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
     return near.distinct()
 
 
@@ -218,7 +231,8 @@ def bunching(buses: DataFrame, close_metres: float = CLOSE_METRES, hold_millis:
              fresh_millis: int = FRESH_MILLIS) -> DataFrame:
     """Bunching alerts: route, bus pair, deadline time and distance at firing (1 decimal, half-even)."""
     readings = route_readings(buses)
-    evals = stage(pair_evaluations(readings, candidate_pairs(readings, close_metres)), "bunching-evaluations")
+    evals = stage(pair_evaluations(readings, candidate_pairs(readings, close_metres, fresh_millis)),
+                  "bunching-evaluations")
     outcomes = arming_outcomes(evals, close_metres, hold_millis, fresh_millis)
     alerts = follow_chains(outcomes)
     return alerts.select("route_id", "bus_id_1", "bus_id_2", F.timestamp_millis("deadline_ms").alias("event_time"),
