@@ -46,3 +46,38 @@ def health_advisory_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health advisories as keyed JSON messages for the advisory topic."""
     from citystream.operators.messages import health_advisory_messages as encode
     return encode(health_advisories(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the air-quality jobs.
+def _clean_air_sql() -> str:
+    from citystream.plans.inputs import CLEAN_AIR_QUALITY_SQL
+    return CLEAN_AIR_QUALITY_SQL
+
+
+ROLLING_AQI_SQL = f"""
+WITH c AS (SELECT * FROM ({_clean_air_sql()}) AS a WHERE zone IS NOT NULL),
+w AS (SELECT zone, aqi, make_timestamp(((epoch_us(event_time) // 60000000) - k) * 60000000) AS window_start
+      FROM c, range(0, 10) AS t(k))
+SELECT zone, window_start, window_start + INTERVAL 10 MINUTE AS window_end, avg(aqi) AS rolling_avg_aqi,
+       CAST(count(*) AS BIGINT) AS readings
+FROM w GROUP BY zone, window_start
+"""
+
+HEALTH_ADVISORIES_SQL = f"""
+SELECT r.zone, z.zone_name, z.population, z.number_of_schools, r.window_start, r.window_end, r.rolling_avg_aqi,
+       r.readings, 'UNHEALTHY' AS advisory_level
+FROM ({ROLLING_AQI_SQL}) AS r JOIN zone_profile AS z ON r.zone = z.zone
+WHERE r.rolling_avg_aqi > 150
+"""
+
+ADVISORY_MINUTES_DAILY_SQL = f"""
+SELECT zone, CAST(window_start AS DATE) AS date, CAST(count(*) AS BIGINT) AS advisory_windows,
+       max(rolling_avg_aqi) AS worst_rolling_aqi, any_value(population) AS population
+FROM ({HEALTH_ADVISORIES_SQL}) AS h GROUP BY ALL
+"""
+
+ZONE_DAILY_AQI_SQL = f"""
+SELECT zone, CAST(event_time AS DATE) AS date, CAST(count(*) AS BIGINT) AS readings, avg(aqi) AS avg_aqi,
+       max(aqi) AS max_aqi, CAST(count(*) FILTER (WHERE aqi > 300) AS BIGINT) AS hazardous
+FROM ({_clean_air_sql()}) AS a WHERE zone IS NOT NULL GROUP BY ALL
+"""

@@ -83,3 +83,81 @@ DECODED_BUS_GPS_SQL = _sql_decoded("bus_gps_msgs", [
 # Arrival columns (time each message landed) for every telemetry topic, with the decoded event time.
 ARRIVALS_SQL = {table: _sql_decoded(table, [], ", ingested_at AT TIME ZONE 'UTC' AS ingested_at")
                 for table in ("smart_meter_msgs", "air_quality_msgs", "bus_gps_msgs", "traffic_signal_msgs")}
+
+
+_SQL_NUMERIC = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def _sql_bad_number(field: str, low: float | None, high: float | None) -> str:
+    ok = f"json_type(payload, '$.{field}') IN {_SQL_NUMERIC}"
+    value = f"TRY_CAST(json_extract(payload, '$.{field}') AS DOUBLE)"
+    if low is not None:
+        ok += f" AND {value} >= {low}"
+    if high is not None:
+        ok += f" AND {value} <= {high}"
+    return f"NOT coalesce({ok}, false)"
+
+
+def _sql_error(condition: str, error_type: str, reason: str) -> str:
+    return f"CASE WHEN {condition} THEN {{'error_type': '{error_type}', 'error_reason': '{reason}'}} END"
+
+
+_SQL_BAD_TIME = f"{_sql_event_time()} IS NULL"
+
+# Validation rules in rule order, as SQL conditions over an object payload.
+_SQL_RULES = {
+    "air_quality_msgs": [
+        _sql_error("json_type(payload, '$.aqi') = 'NULL'", "NULL_AQI", "AQI value is null"),
+        _sql_error(f"json_type(payload, '$.aqi') <> 'NULL' AND {_sql_bad_number('aqi', 0, 500)}",
+                   "AQI_OUT_OF_RANGE", "AQI must be between 0 and 500"),
+        _sql_error(_sql_bad_number("pm25", 0, None), "POLLUTANT_OUT_OF_RANGE", "pm25 must be non-negative"),
+        _sql_error(_sql_bad_number("pm10", 0, None), "POLLUTANT_OUT_OF_RANGE", "pm10 must be non-negative"),
+        _sql_error(_sql_bad_number("no2", 0, None), "POLLUTANT_OUT_OF_RANGE", "no2 must be non-negative"),
+        _sql_error(_SQL_BAD_TIME, "INVALID_TIMESTAMP", "timestamp must be ISO-8601"),
+    ],
+    "bus_gps_msgs": [
+        _sql_error(_sql_bad_number("lat", -90, 90), "IMPOSSIBLE_GPS", "Latitude must be between -90 and 90"),
+        _sql_error(_sql_bad_number("lon", -180, 180), "IMPOSSIBLE_GPS", "Longitude must be between -180 and 180"),
+        _sql_error(_sql_bad_number("speed_kmh", 0, 160), "SPEED_OUT_OF_RANGE", "speed_kmh must be between 0 and 160"),
+        _sql_error(_sql_bad_number("occupancy_pct", 0, 100), "OCCUPANCY_OUT_OF_RANGE",
+                   "occupancy_pct must be between 0 and 100"),
+        _sql_error(_SQL_BAD_TIME, "INVALID_TIMESTAMP", "timestamp must be ISO-8601"),
+    ],
+}
+_SQL_REQUIRED = {
+    "air_quality_msgs": ["sensor_id", "zone", "pm25", "pm10", "no2", "aqi", "timestamp"],
+    "bus_gps_msgs": ["bus_id", "route_id", "lat", "lon", "speed_kmh", "occupancy_pct", "timestamp"],
+}
+
+
+def _sql_validated(table: str) -> str:
+    keys = _SQL_REQUIRED[table]
+    absent = ", ".join(f"CASE WHEN json_type(payload, '$.{k}') IS NULL THEN '{k}' END" for k in keys)
+    everything = ", ".join(f"'{k}'" for k in keys)
+    rules = ", ".join(_SQL_RULES[table])
+    return f"""
+SELECT *, CASE WHEN len(missing) > 0
+            THEN [{{'error_type': 'MISSING_FIELD', 'error_reason': 'Missing fields: ' || array_to_string(missing, ', ')}}]
+            ELSE list_filter([{rules}], lambda e: e IS NOT NULL) END AS errors
+FROM (SELECT *, CASE WHEN is_object THEN list_filter([{absent}], lambda k: k IS NOT NULL) ELSE [{everything}] END AS missing
+      FROM (SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false) AS is_object
+            FROM (SELECT DISTINCT * FROM {table}) AS landed) AS typed) AS checked"""
+
+
+VALIDATED_AIR_QUALITY_SQL = _sql_validated("air_quality_msgs")
+VALIDATED_BUS_GPS_SQL = _sql_validated("bus_gps_msgs")
+
+
+def _sql_clean(validated: str, fields: list[tuple[str, str]]) -> str:
+    typed = {"text": _sql_text, "double": _sql_number, "integer": _sql_integer}
+    cols = "".join(f"{typed[kind](name)} AS {name}, " for name, kind in fields)
+    return (f"SELECT msg_partition, msg_offset AS seq, msg_key, {cols}{_sql_event_time()} AS event_time "
+            f"FROM ({validated}) AS v WHERE len(errors) = 0")
+
+
+CLEAN_AIR_QUALITY_SQL = _sql_clean(VALIDATED_AIR_QUALITY_SQL, [
+    ("sensor_id", "text"), ("zone", "text"), ("pm25", "double"), ("pm10", "double"), ("no2", "double"),
+    ("aqi", "double")])
+CLEAN_BUS_GPS_SQL = _sql_clean(VALIDATED_BUS_GPS_SQL, [
+    ("bus_id", "text"), ("route_id", "text"), ("lat", "double"), ("lon", "double"), ("speed_kmh", "double"),
+    ("occupancy_pct", "double")])

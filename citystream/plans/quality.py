@@ -111,3 +111,69 @@ def _decode_sql(name: str) -> str:
 DECODE_AIR_QUALITY_SQL = _decode_sql("DECODED_AIR_QUALITY_SQL")
 DECODE_BUS_GPS_SQL = _decode_sql("DECODED_BUS_GPS_SQL")
 DECODE_TRAFFIC_SIGNALS_SQL = _decode_sql("DECODED_TRAFFIC_SIGNALS_SQL")
+
+
+# Reference SQL (DuckDB) for validation and the dead-letter path.
+def _validation_sql():
+    from citystream.plans import inputs
+    return inputs
+
+
+_SQL = _validation_sql()
+
+VALIDATE_AIR_QUALITY_SQL = f"SELECT msg_partition, msg_offset AS seq, errors FROM ({_SQL.VALIDATED_AIR_QUALITY_SQL}) AS v"
+VALIDATE_BUS_GPS_SQL = f"SELECT msg_partition, msg_offset AS seq, errors FROM ({_SQL.VALIDATED_BUS_GPS_SQL}) AS v"
+AIR_QUALITY_CLEAN_SQL = _SQL.CLEAN_AIR_QUALITY_SQL
+BUS_GPS_CLEAN_SQL = _SQL.CLEAN_BUS_GPS_SQL
+
+DLQ_ENVELOPES_SQL = f"""
+WITH v AS (SELECT 'city.air_quality' AS original_topic, * FROM ({_SQL.VALIDATED_AIR_QUALITY_SQL}) AS a
+           UNION ALL
+           SELECT 'city.bus_gps', * FROM ({_SQL.VALIDATED_BUS_GPS_SQL}) AS b),
+e AS (SELECT *, unnest(range(len(errors))) AS i FROM v WHERE len(errors) > 0)
+SELECT original_topic, msg_partition, msg_offset AS seq, CAST(i AS INTEGER) AS error_index, msg_key AS original_key,
+       errors[i + 1].error_type AS error_type, errors[i + 1].error_reason AS error_reason,
+       ingested_at AT TIME ZONE 'UTC' AS failed_at, payload AS event
+FROM e
+"""
+
+VALIDATION_RECONCILIATION_SQL = f"""
+WITH v AS (SELECT 'city.air_quality' AS original_topic, * FROM ({_SQL.VALIDATED_AIR_QUALITY_SQL}) AS a
+           UNION ALL
+           SELECT 'city.bus_gps', * FROM ({_SQL.VALIDATED_BUS_GPS_SQL}) AS b)
+SELECT original_topic, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE len(errors) = 0) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE len(errors) > 0) AS BIGINT) AS rejected,
+       CAST(coalesce(sum(len(errors)), 0) AS BIGINT) AS dlq_rows
+FROM v GROUP BY original_topic
+"""
+
+SOURCE_ERROR_RATES_SQL = f"""
+WITH v AS (SELECT 'city.air_quality' AS original_topic,
+                  CASE WHEN is_object AND json_type(payload, '$.sensor_id') = 'VARCHAR'
+                       THEN json_extract_string(payload, '$.sensor_id') END AS source_id, errors
+           FROM ({_SQL.VALIDATED_AIR_QUALITY_SQL}) AS a
+           UNION ALL
+           SELECT 'city.bus_gps', CASE WHEN is_object AND json_type(payload, '$.bus_id') = 'VARCHAR'
+                                       THEN json_extract_string(payload, '$.bus_id') END, errors
+           FROM ({_SQL.VALIDATED_BUS_GPS_SQL}) AS b)
+SELECT original_topic, source_id, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE len(errors) > 0) AS BIGINT) AS rejected,
+       count(*) FILTER (WHERE len(errors) > 0) / count(*) AS rejected_share
+FROM v GROUP BY original_topic, source_id
+"""
+
+DLQ_DISTRIBUTION_SQL = f"""
+WITH e AS (SELECT coalesce(error_type, 'UNKNOWN') AS error_type, failed_at FROM ({DLQ_ENVELOPES_SQL}) AS d),
+t AS (SELECT count(*) AS total FROM e),
+g AS (SELECT error_type, count(*) AS n, min(failed_at) AS first_failed FROM e GROUP BY error_type),
+p AS (SELECT error_type, n, first_failed, (n * 10000) // total AS q, (n * 10000) % total AS r, total FROM g, t),
+rows AS (SELECT error_type, n, first_failed, 0 AS is_total,
+                (q + CASE WHEN 2 * r > total OR (2 * r = total AND q % 2 = 1) THEN 1 ELSE 0 END) / 100.0 AS percentage
+         FROM p
+         UNION ALL
+         SELECT 'TOTAL', total, NULL, 1, CASE WHEN total > 0 THEN 100.0 ELSE 0.0 END FROM t)
+SELECT CAST(row_number() OVER (ORDER BY is_total, n DESC, first_failed NULLS LAST, error_type) AS INTEGER) AS position,
+       error_type, CAST(n AS BIGINT) AS count, CAST(percentage AS DOUBLE) AS percentage
+FROM rows
+"""

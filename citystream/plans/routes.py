@@ -91,3 +91,24 @@ SELECT route_key, route_name, terminal, scheduled_arrival_time, CASE WHEN is_log
        seq
 FROM ranked WHERE rn = 1
 """
+
+
+def _clean_bus_sql() -> str:
+    from citystream.plans.inputs import CLEAN_BUS_GPS_SQL
+    return CLEAN_BUS_GPS_SQL
+
+
+BUS_ROUTE_ENRICHMENT_SQL = f"""
+WITH b AS (SELECT *, CASE WHEN msg_key IS NOT NULL AND msg_key <> '' THEN msg_key ELSE route_id END AS join_key
+           FROM ({_clean_bus_sql()}) AS c),
+r AS ({ROUTE_TABLE_LATEST_SQL})
+SELECT b.msg_partition, b.seq, b.join_key, b.bus_id, b.route_id, b.lat, b.lon, b.speed_kmh, b.occupancy_pct,
+       b.event_time, r.scheduled_arrival_time, r.route_name, r.terminal, r.route_key IS NOT NULL AS schedule_match
+FROM b LEFT JOIN r ON b.join_key = r.route_key
+"""
+
+UNMATCHED_ROUTE_READINGS_SQL = f"""
+SELECT join_key, CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT bus_id) AS BIGINT) AS buses,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM ({BUS_ROUTE_ENRICHMENT_SQL}) AS e WHERE NOT schedule_match GROUP BY join_key
+"""
