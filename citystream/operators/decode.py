@@ -42,17 +42,22 @@ def event_time(parsed: Column) -> Column:
     return iso_instant(J.string_only(parsed, "timestamp"))
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """Keep later filters from re-evaluating the expressions that produced ``df``'s columns.
+def computed_once(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Keep later filters from re-evaluating the expressions behind the ``computed`` columns.
 
     Catalyst pushes a filter below a projection by substituting the
     projection's expressions into the filter, and filters get no common
     subexpression elimination, so a null check on a decoded field would
-    decode the payload again.  Passing the computed row through a one-row
-    generator keeps filters above it: each expression runs once, in the
-    projection, where Spark also shares repeated subexpressions.
+    decode the payload again.  Passing the computed columns through a
+    one-row generator keeps filters on them above it: each expression runs
+    once, in the projection, where Spark also shares repeated
+    subexpressions.  Plain columns stay outside the generator, so filters on
+    them (a time range on ``ingested_at``, say) still reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    plain = [c for c in df.columns if c not in computed]
+    hidden = df.select(*plain, *[F.col(c).alias(f"_once_{c}") for c in computed])
+    fenced = hidden.select(*plain, F.inline(F.array(F.struct(*[F.col(f"_once_{c}").alias(c) for c in computed]))))
+    return fenced.select(*df.columns)
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
@@ -84,7 +89,8 @@ def decode_rows(messages: DataFrame, topic: Topic, fields: list[str] | None = No
     cols += [typed_field(j, name, kind).alias(name) for name, kind in spec]
     cols += [event_time(j).alias("event_time")]
     cols += [F.col(c) for c in (keep or [])]
-    return computed_once(parsed.where(F.col("_is_object")).select(*cols))
+    computed = [name for name, _ in spec] + ["event_time"]
+    return computed_once(parsed.where(F.col("_is_object")).select(*cols), computed)
 
 
 def decode(messages: DataFrame, topic: Topic, fields: list[str] | None = None,

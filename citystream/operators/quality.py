@@ -36,7 +36,9 @@ def clean_from_validated(validated: DataFrame, topic: Topic,
     ``fields`` narrows the decoded payload fields to those a job needs, so
     the de-duplicating shuffle stays narrow.
     """
-    return computed_once(validated.where(F.size("errors") == 0).select(*decoded_columns(topic, fields))).distinct()
+    valid = validated.where(F.size("errors") == 0).select(*decoded_columns(topic, fields))
+    computed = [c for c in valid.columns if c not in ("msg_partition", "seq", "msg_key")]
+    return computed_once(valid, computed).distinct()
 
 
 def envelopes_from_validated(validated: DataFrame, topic: Topic, dedupe: bool = True) -> DataFrame:
@@ -127,7 +129,7 @@ def dlq_distribution(envelopes: DataFrame, start=None, end=None) -> DataFrame:
     rows = rows.select(F.coalesce("error_type", F.lit(UNKNOWN)).alias("error_type"), "failed_at")
     per_type = rows.groupBy("error_type").agg(F.count(F.lit(1)).alias("count"),
                                               F.min("failed_at").alias("first_failed_at"))
-    total = rows.agg(F.count(F.lit(1)).alias("count"))
+    total = per_type.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"))
     all_types = Window.partitionBy()
     typed = per_type.select("error_type", "count", "first_failed_at",
                             half_even_percent(F.col("count"), F.sum("count").over(all_types))

@@ -98,8 +98,8 @@ RULES = {AIR_QUALITY.name: air_quality_errors, BUS_GPS.name: bus_gps_errors}
 def with_errors(messages: DataFrame, topic: Topic) -> DataFrame:
     """Landed messages plus ``_json``, ``_is_object`` and the ``errors`` list (no de-duplication)."""
     parsed = with_parsed(messages)
-    return computed_once(parsed.withColumn("errors", RULES[topic.name](F.col("_json"), F.col("_is_object"))
-                                           .cast(f"array<{ERROR_TYPE}>")))
+    errors = RULES[topic.name](F.col("_json"), F.col("_is_object")).cast(f"array<{ERROR_TYPE}>")
+    return computed_once(parsed.withColumn("errors", errors), ["errors"])
 
 
 def validate(messages: DataFrame, topic: Topic) -> DataFrame:
