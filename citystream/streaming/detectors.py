@@ -263,28 +263,37 @@ def bunching_alert_stream(spark: SparkSession, data_dir: str, max_files: int | N
         timeMode="EventTime")
 
 
-def _run_alerts(spark: SparkSession, stream: DataFrame, job: str, schema: str) -> DataFrame:
-    run = StreamRun.new(spark, job)
+def run_alerts(spark: SparkSession, stream: DataFrame, job: str, run: StreamRun | None = None) -> StreamRun:
+    """Run a detector stream on available input, appending its alerts as Parquet; return the run record.
+
+    The run record holds the micro-batch count and the rows dropped by the
+    watermark (bunching only; the other detectors keep late rows).
+    """
+    use_rocksdb(spark)
+    run = run or StreamRun.new(spark, job)
     run_available(stream.writeStream.format("parquet").option("path", run.path("alerts")), run)
-    return read_or_empty(spark, run.path("alerts"), schema)
+    return run
 
 
 def aqi_emergencies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """AQI emergency alerts of the continuous detector (state kept across micro-batches)."""
     use_rocksdb(spark)
-    return _run_alerts(spark, aqi_alert_stream(spark, data_dir), "aqi_emergencies_stream", AQI_OUTPUT)
+    run = run_alerts(spark, aqi_alert_stream(spark, data_dir), "aqi_emergencies_stream")
+    return read_or_empty(spark, run.path("alerts"), AQI_OUTPUT)
 
 
 def gridlock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gridlock alerts of the continuous detector."""
     use_rocksdb(spark)
-    return _run_alerts(spark, gridlock_alert_stream(spark, data_dir), "gridlock_stream", GRIDLOCK_OUTPUT)
+    run = run_alerts(spark, gridlock_alert_stream(spark, data_dir), "gridlock_stream")
+    return read_or_empty(spark, run.path("alerts"), GRIDLOCK_OUTPUT)
 
 
 def bus_bunching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bunching alerts of the continuous detector, up to the 30-second bus watermark."""
     use_rocksdb(spark)
-    return _run_alerts(spark, bunching_alert_stream(spark, data_dir), "bus_bunching_stream", BUNCHING_OUTPUT)
+    run = run_alerts(spark, bunching_alert_stream(spark, data_dir), "bus_bunching_stream")
+    return read_or_empty(spark, run.path("alerts"), BUNCHING_OUTPUT)
 
 
 INCIDENT_SCHEMA = ("incident_type string, entity_id string, zone string, event_time timestamp, "

@@ -7,6 +7,7 @@ restart with the same folder resumes where the query stopped.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass, field
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from citystream.session import job_folder
 
+log = logging.getLogger("citystream.streaming")
+
 
 @dataclass
 class StreamRun:
@@ -37,11 +40,14 @@ class StreamRun:
 
     def record(self, query) -> None:
         """Keep the progress of a finished query: micro-batches and rows dropped by the watermark."""
+        dropped = 0
         for p in query.recentProgress:
             self.progress.append(p)
             self.batches += 1
             for op in p.get("stateOperators", []) or []:
-                self.dropped_by_watermark += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+                dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        self.dropped_by_watermark += dropped
+        log.info("%s: %d micro-batches, %d rows dropped by the watermark", self.folder, self.batches, dropped)
 
 
 def run_available(writer, run: StreamRun, name: str = "query"):

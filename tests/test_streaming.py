@@ -97,9 +97,7 @@ def test_detectors_stream_in_micro_batches(spark):
     SD.use_rocksdb(spark)
     for make, batch_fn, schema in ((SD.aqi_alert_stream, PI.aqi_emergencies, SD.AQI_OUTPUT),
                                    (SD.gridlock_alert_stream, PI.gridlock, SD.GRIDLOCK_OUTPUT)):
-        run = StreamRun.new(spark, "detector-test")
-        stream = make(spark, folder, 1)
-        run_available(stream.writeStream.format("parquet").option("path", run.path("alerts")), run)
+        run = SD.run_alerts(spark, make(spark, folder, 1), "detector-test")
         live = read_or_empty(spark, run.path("alerts"), schema).distinct()
         expected = batch_fn(spark, folder)
         assert run.batches >= 4
@@ -123,13 +121,16 @@ def test_bunching_stream_in_micro_batches(spark):
             offset += 1
     rows.sort(key=lambda r: r[4])
     write_landed(folder, "bus_gps_msgs", chunks(rows, 5))
-    SD.use_rocksdb(spark)
-    run = StreamRun.new(spark, "bunching-test")
-    run_available(SD.bunching_alert_stream(spark, folder, 1).writeStream.format("parquet")
-                  .option("path", run.path("alerts")), run)
-    live = read_or_empty(spark, run.path("alerts"), SD.BUNCHING_OUTPUT).distinct()
     watermark = max(r[4] for r in rows) - timedelta(seconds=30)
-    expected = PI.bus_bunching(spark, folder).where(F.col("event_time") <= F.lit(watermark))
+    expected = spark.createDataFrame(
+        PI.bus_bunching(spark, folder).where(F.col("event_time") <= F.lit(watermark)).collect(), SD.BUNCHING_OUTPUT)
+    # A reading ten minutes behind the watermark arrives last; the stream drops and counts it.
+    late = rows[-1][4] - timedelta(minutes=10)
+    late_payload = dict(rows[0][3], timestamp=iso(late))
+    write_landed(folder, "bus_gps_msgs", [[(offset, 0, "R0", late_payload, rows[-1][4])]], first=5)
+    run = SD.run_alerts(spark, SD.bunching_alert_stream(spark, folder, 1), "bunching-test")
+    assert run.dropped_by_watermark >= 1
+    live = read_or_empty(spark, run.path("alerts"), SD.BUNCHING_OUTPUT).distinct()
     assert run.batches >= 5 and expected.count() > 0
     assert live.exceptAll(expected).count() == 0 and expected.exceptAll(live).count() == 0
 
