@@ -1,7 +1,8 @@
 """Command-line runner: ``python -m citystream <job> <data_dir> [<output_dir>]``.
 
 Runs one job over a folder of landed tables and writes its result as Parquet
-to the output folder, or prints the first rows when no output is given.
+to the output folder (which must not exist yet), or prints the first rows
+when no output is given.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"citystream-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.data_dir)
     if args.output_dir:
-        result.write.mode("overwrite").parquet(args.output_dir)
+        result.write.parquet(args.output_dir)
     else:
         result.show(20, truncate=False)
 

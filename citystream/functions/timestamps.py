@@ -64,3 +64,22 @@ def iso_micros_text(ts: Column) -> Column:
 def _utc_wall(ts: Column) -> Column:
     """Shift an instant so that formatting in the session zone prints its UTC wall time."""
     return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def _col(ts) -> Column:
+    return F.col(ts) if isinstance(ts, str) else ts

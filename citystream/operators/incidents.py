@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citystream.functions.encode import json_object
-from citystream.functions.timestamps import iso_millis_text
+from citystream.functions.timestamps import iso_millis_text, utc_date, utc_hour
 from citystream.operators.bunching import DURATION_SECONDS
 from citystream.operators.detectors import AQI_THRESHOLD, RUN_LENGTH
 
@@ -78,12 +78,12 @@ def incident_messages(feed: DataFrame) -> DataFrame:
 
 def incident_counts_hourly(feed: DataFrame) -> DataFrame:
     """Incidents per type, zone (null is its own group) and UTC hour of event time."""
-    return (feed.groupBy("incident_type", "zone", F.date_trunc("hour", "event_time").alias("hour"))
+    return (feed.groupBy("incident_type", "zone", utc_hour("event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("incidents")))
 
 
 def bunching_by_route_day(alerts: DataFrame) -> DataFrame:
     """Bunching alerts and distinct bus pairs per route and UTC date of the deadline."""
-    return (alerts.groupBy("route_id", F.to_date("event_time").alias("date"))
+    return (alerts.groupBy("route_id", utc_date("event_time").alias("date"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count_distinct("bus_id_1", "bus_id_2").alias("pairs")))

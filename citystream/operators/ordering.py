@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citystream.session import shared_checkpoint_dir
+
 # monotonically_increasing_id puts the partition index in the bits above 33.
 _PARTITION_SHIFT = 33
 
@@ -25,6 +27,7 @@ def with_position(df: DataFrame, order_cols: list[str], name: str = "position",
     not be recomputed differently by the two uses.
     """
     spark = df.sparkSession
+    shared_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     indexed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
                .withColumn("_pid", F.spark_partition_id())

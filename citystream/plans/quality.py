@@ -81,6 +81,8 @@ def dlq_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_validated(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the clean air and bus tables and the dead-letter table from one validation pass per topic.
 
+    ``out_dir`` must not hold these tables yet; nothing existing is replaced.
+
     Each topic's messages are validated once; the validated rows are cached
     and both the clean table and the dead-letter envelopes are written from
     that cache.
@@ -89,7 +91,7 @@ def publish_validated(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     from citystream.operators.validate import with_errors
     for topic, table in ((AIR_QUALITY, "air_quality_clean"), (BUS_GPS, "bus_gps_clean")):
         validated = with_errors(messages(spark, data_dir, topic), topic).persist()
-        Q.clean_from_validated(validated, topic).write.mode("overwrite").parquet(os.path.join(out_dir, table))
+        Q.clean_from_validated(validated, topic).write.parquet(os.path.join(out_dir, table))
         Q.envelopes_from_validated(validated, topic).write.mode("append").parquet(os.path.join(out_dir, "dlq"))
         validated.unpersist()
 

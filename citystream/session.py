@@ -77,14 +77,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder jobs stage data in.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; a local
+    session without one gets a private folder, since its executors share the
+    machine's disk.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for job state")
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint folder for one run of one job.
 
     Streaming jobs keep their offsets, state and sink files here, so a rerun
     of the same job never sees files of an earlier run.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for job state")
+    base = shared_checkpoint_dir(spark)
     import uuid
     return os.path.join(base, "citystream", job, uuid.uuid4().hex)

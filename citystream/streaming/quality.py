@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citystream.functions.timestamps import utc_date
+
 from citystream.operators import quality as Q
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, Topic
@@ -99,7 +101,7 @@ def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: Stream
     def emit(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
         # The sink is partitioned by window date; only the dates this batch touched are read back.
-        dates = [r[0] for r in changed.select(F.to_date("window_start")).distinct().collect()]
+        dates = [r[0] for r in changed.select(utc_date("window_start")).distinct().collect()]
         before = read_or_empty(spark, out, _WINDOW_SCHEMA).where(F.col("window_date").isin(dates))
         known = (latest_per_key(before.where(F.col("error_type") != Q.TOTAL).drop("window_date"),
                                 ["window_start", "error_type"])
@@ -108,7 +110,7 @@ def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: Stream
                  .select("window_start", "window_end", "error_type", "count"))
         merged = known.unionByName(changed.select("window_start", "window_end", "error_type", "count"))
         (_window_shares(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("window_date", F.to_date("window_start"))
+         .withColumn("window_date", utc_date("window_start"))
          .write.mode("append").partitionBy("window_date").parquet(out))
         changed.unpersist()
 

@@ -1,10 +1,11 @@
 """A persisted route table kept current from the changelog stream, and live bus enrichment.
 
 The route table is small (one row per route), so each micro-batch writes a
-complete new version: the previous version merged with the batch's usable
-changes, the change with the largest (seq, msg_partition) winning per key.
-Merging is idempotent (re-applying a batch writes the same version), which
-is what makes a replayed batch after a restart harmless.
+complete new version into a new folder: the previous version merged with the
+batch's usable changes, the change with the largest (seq, msg_partition)
+winning per key.  Merging is idempotent (re-applying a batch writes an
+identical version), which is what makes a replayed batch after a restart
+harmless; only versions whose write completed are ever read.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ OUTPUT_COLUMNS = ["route_key", "route_name", "terminal", "scheduled_arrival_time
 
 
 def _version_path(run: StreamRun, version: int) -> str:
-    return run.path(f"route_table/v{version:012d}")
+    """A new folder for one written version; a replayed batch writes a second, identical version."""
+    import uuid
+    return run.path(f"route_table/v{version:012d}-{uuid.uuid4().hex}")
 
 
 def _latest_version(spark: SparkSession, run: StreamRun) -> str | None:
@@ -37,7 +40,8 @@ def _latest_version(spark: SparkSession, run: StreamRun) -> str | None:
         return None
     done = [s.getPath().getParent().toString() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(
         run.path("route_table/v*/_SUCCESS")))]
-    return max(done) if done else None
+    # Versions sort by their zero-padded batch number; complete copies of one batch are identical.
+    return max(done, key=lambda p: p.rsplit("/", 1)[-1].split("-")[0]) if done else None
 
 
 def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def run_route_table_merge(spark: SparkSession, data_dir: str, run: StreamRun | N
         previous = spark.read.parquet(_latest_version(spark, run))
         target = _version_path(run, batch_id + 1)
         merged = merge_changes(previous, R.decode_changelog(batch))
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.parquet(target)
 
     stream = stream_landed(spark, data_dir, ROUTE_SCHEDULE, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert), run)
