@@ -6,10 +6,14 @@ no order, so each call sorts the key's rows by arrival sequence (or by event
 time for bunching) before applying the rule.  State lives in the RocksDB
 state store and is checkpointed with the query, so a restart resumes with it.
 
-* AQI emergencies keep the last alerted time (milliseconds) per sensor.
-  Replays are harmless: a copy is never later than the alert it repeats.
+* AQI emergencies keep the last alerted time (milliseconds) per sensor; a
+  batch's alerts are the readings later than the running max of earlier
+  hazardous times, computed with numpy.  Replays are harmless: a copy is
+  never later than the alert it repeats.
 * Gridlock keeps the run counter per junction and, per message partition,
-  the last offset applied, so a replayed or copied message is skipped.
+  the last offset applied, so a replayed or copied message is skipped; the
+  counter of each row is its distance from the last reset, computed with
+  numpy.
 * Bus bunching keeps, per route, each bus's latest position, the pairs that
   are armed or alerted (idle pairs hold no state) and the readings not yet
   behind the 30-second watermark.  When the watermark passes, buffered
@@ -23,6 +27,7 @@ import math
 from collections.abc import Iterator
 from decimal import ROUND_HALF_EVEN, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +74,14 @@ class AqiEmergencyProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         pdf = pdf[pdf["aqi"] > self.threshold].sort_values(["seq", "msg_partition"], kind="stable")
+        t = pdf["t_ms"].to_numpy(dtype="int64")
         last = self.last_alert.get()[0] if self.last_alert.exists() else None
-        keep = []
-        for t in pdf["t_ms"].tolist():
-            fire = last is None or t > last
-            keep.append(fire)
-            if fire:
-                last = t
-        if last is not None:
-            self.last_alert.update((int(last),))
-        alerts = pdf[keep]
+        start = np.iinfo(np.int64).min if last is None else int(last)
+        # The last alert time before each reading is the running max of earlier hazardous times.
+        before = np.maximum.accumulate(np.concatenate(([start], t)))[:-1]
+        alerts = pdf[t > before]
+        if len(t):
+            self.last_alert.update((int(max(start, t.max())),))
         yield pd.DataFrame({"msg_partition": alerts["msg_partition"].astype("int32"), "seq": alerts["seq"],
                             "sensor_id": alerts["sensor_id"], "zone": alerts["zone"],
                             "event_time": _utc(alerts["t_ms"]), "aqi": alerts["aqi"]})
@@ -101,27 +104,27 @@ class GridlockProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         pdf = pdf.drop_duplicates(["msg_partition", "seq"]).sort_values(["seq", "msg_partition"], kind="stable")
-        count = self.counter.get()[0] if self.counter.exists() else 0
         applied = {}
         for part in pdf["msg_partition"].unique().tolist():
             if self.applied.containsKey((int(part),)):
                 applied[int(part)] = self.applied.getValue((int(part),))[0]
-        alerts = []
-        for row in pdf.itertuples(index=False):
-            part = int(row.msg_partition)
-            if part in applied and row.seq <= applied[part]:
-                continue
-            applied[part] = int(row.seq)
-            count = count + 1 if row.avg_wait_sec > self.wait_limit else 0
-            if count == self.run_length:
-                alerts.append(row)
-        self.counter.update((int(count),))
-        for part, seq in applied.items():
-            self.applied.updateValue((part,), (seq,))
-        out = pd.DataFrame(alerts, columns=pdf.columns)
-        yield pd.DataFrame({"msg_partition": out["msg_partition"].astype("int32"), "seq": out["seq"],
-                            "junction_id": out["junction_id"], "zone": out["zone"],
-                            "event_time": _utc(out["t_ms"]), "avg_wait_sec": out["avg_wait_sec"]})
+        done = pdf["msg_partition"].map(lambda p: applied.get(int(p), -1)).to_numpy(dtype="int64")
+        pdf = pdf[pdf["seq"].to_numpy(dtype="int64") > done]
+        count = self.counter.get()[0] if self.counter.exists() else 0
+        breach = pdf["avg_wait_sec"].to_numpy(dtype="float64") > self.wait_limit
+        idx = np.arange(len(pdf))
+        # The counter at a row is its distance from the last reset at or before it; before the
+        # first reset in this batch it continues the stored counter.
+        last_reset = np.maximum.accumulate(np.where(breach, -1, idx)) if len(pdf) else idx
+        counter = np.where(~breach, 0, np.where(last_reset >= 0, idx - last_reset, count + idx + 1))
+        alerts = pdf[counter == self.run_length]
+        if len(pdf):
+            self.counter.update((int(counter[-1]),))
+            for part, seq in pdf.groupby("msg_partition")["seq"].max().items():
+                self.applied.updateValue((int(part),), (int(seq),))
+        yield pd.DataFrame({"msg_partition": alerts["msg_partition"].astype("int32"), "seq": alerts["seq"],
+                            "junction_id": alerts["junction_id"], "zone": alerts["zone"],
+                            "event_time": _utc(alerts["t_ms"]), "avg_wait_sec": alerts["avg_wait_sec"]})
 
     def close(self) -> None:
         pass
