@@ -145,7 +145,7 @@ def pair_evaluations(readings: DataFrame, pairs: DataFrame, chunk_millis: int =
 
 def pair_distances(buses: DataFrame) -> DataFrame:
     """Distance from each reading to the latest position of every other bus on its route."""
-    readings = route_readings(buses)
+    readings = stage(route_readings(buses), "pair-distance-readings")
     evals = pair_evaluations(readings, all_pairs(readings))
     return evals.select("route_id", "msg_partition", "seq", "bus_id_1", "bus_id_2",
                         F.timestamp_millis("t_ms").alias("event_time"),
@@ -230,7 +230,7 @@ def follow_chains(outcomes: DataFrame) -> DataFrame:
 def bunching(buses: DataFrame, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
              fresh_millis: int = FRESH_MILLIS) -> DataFrame:
     """Bunching alerts: route, bus pair, deadline time and distance at firing (1 decimal, half-even)."""
-    readings = route_readings(buses)
+    readings = stage(route_readings(buses), "bunching-readings")
     evals = stage(pair_evaluations(readings, candidate_pairs(readings, close_metres, fresh_millis)),
                   "bunching-evaluations")
     outcomes = arming_outcomes(evals, close_metres, hold_millis, fresh_millis)

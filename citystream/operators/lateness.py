@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystream.operators.scan import MAX, running
+from citystream.sources.staging import stage
 
 ARRIVAL_ORDER = ["ingested_at", "msg_partition", "seq"]
 
@@ -31,6 +32,7 @@ def late_rows(decoded: DataFrame, topic: str, delay_seconds: float, chunk_millis
                     F.unix_micros("event_time").alias("t_us"))
             .withColumn("_chunk", F.floor(F.unix_micros("ingested_at") / F.lit(chunk_millis * 1000))
                         .cast("bigint")))
+    rows = stage(rows, "lateness-input")
     scanned = running(rows, ["topic"], "_chunk", ARRIVAL_ORDER, {"_max_before": (MAX, F.col("t_us"))},
                       inclusive=False, outer_chunk_bits=outer_chunk_bits)
     miss_us = F.col("_max_before") - F.lit(int(delay_seconds * 1_000_000)) - F.col("t_us")
