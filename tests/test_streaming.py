@@ -76,6 +76,41 @@ def test_ward_energy_stream_in_micro_batches(spark):
         batch.select("ward_id", "window_start", F.round("total_kwh_consumed", 9))).count() == 0
 
 
+def test_archive_and_advisories_stream(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    meters, air = [], []
+    for i in range(240):
+        t = T0 + timedelta(seconds=60 * i)
+        meters.append((i, 0, "M1", {"meter_id": "M1", "ward_id": f"WARD-0{i % 2}", "kwh_reading": 0.5 + i % 3,
+                                    "voltage": 230.0, "power_factor": 0.9, "timestamp": iso(t)}, t))
+        air.append((i, 0, "S1", {"sensor_id": "S1", "zone": "CENTRAL" if i % 3 else "EAST", "pm25": 1, "pm10": 1,
+                                 "no2": 1, "aqi": 120 + (i % 7) * 20, "timestamp": iso(t)}, t))
+    write_landed(folder, "smart_meter_msgs", chunks(meters, 3))
+    write_landed(folder, "air_quality_msgs", chunks(air, 3))
+    pq.write_table(pa.table({"zone": ["CENTRAL"], "zone_name": ["Centre"], "population": pa.array([10], pa.int32()),
+                             "number_of_schools": pa.array([None], pa.int32())}),
+                   os.path.join(folder, "zone_profile.parquet"))
+    run = SE.run_ward_energy_archive(spark, folder, max_files_per_trigger=1)
+    archive = SE.read_archive(spark, run.path("archive"))
+    cutoff = max(r[4] for r in meters) - timedelta(minutes=45)
+    expected = PE.ward_energy(spark, folder).where(F.col("window_end") <= F.lit(cutoff))
+    assert archive.count() == expected.count() > 0
+    rounded = [F.round(c, 9).alias(c) for c in ("total_kwh_consumed", "avg_power_factor", "peak_voltage")]
+    assert (archive.select("ward_id", "window_start", "window_end", *rounded)
+            .exceptAll(expected.select("ward_id", "window_start", "window_end", *rounded)).count() == 0)
+    assert archive.where(F.col("date") != F.to_date("window_start")).count() == 0
+    from citystream.plans import air as PA
+    from citystream.streaming import air as SA
+    live = SA.health_advisories_stream(spark, folder)
+    batch = PA.health_advisories(spark, folder)
+    # Advisories are never retracted: the live result holds every batch advisory, and only windows
+    # whose mean later fell to 150 or below may be extra.
+    assert batch.select("zone", "window_start").exceptAll(live.select("zone", "window_start")).count() == 0
+    extra = live.join(batch, ["zone", "window_start"], "left_anti")
+    assert extra.where(F.col("rolling_avg_aqi") <= 150).count() == 0
+    assert live.where(F.col("zone") != "CENTRAL").count() == 0
+
+
 def test_detectors_stream_in_micro_batches(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     rng = random.Random(2)
