@@ -83,3 +83,10 @@ def utc_hour(ts) -> Column:
 
 def _col(ts) -> Column:
     return F.col(ts) if isinstance(ts, str) else ts
+
+
+def instant_literal(value) -> Column:
+    """A literal instant from ISO text (no offset means UTC) or a datetime."""
+    if isinstance(value, str):
+        return iso_instant(F.lit(value))
+    return F.lit(value).cast("timestamp")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citystream.functions.timestamps import instant_literal
 from citystream.operators.decode import FIELDS, computed_once, event_time, typed_field
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import Topic
@@ -116,6 +117,8 @@ def half_even_percent(count: Column, total: Column) -> Column:
 def dlq_distribution(envelopes: DataFrame, start=None, end=None) -> DataFrame:
     """Count and share of each error type among envelopes with start <= failed_at < end.
 
+    ``start`` and ``end`` are ISO text (no offset means UTC) or datetimes.
+
     A null type counts as UNKNOWN.  The TOTAL row always exists (0 and 0.0 on
     no input).  ``position`` orders by count descending, then earliest
     failure, then type, with TOTAL last.  The grouped result has one row per
@@ -123,9 +126,9 @@ def dlq_distribution(envelopes: DataFrame, start=None, end=None) -> DataFrame:
     """
     rows = envelopes
     if start is not None:
-        rows = rows.where(F.col("failed_at") >= F.lit(start).cast("timestamp"))
+        rows = rows.where(F.col("failed_at") >= instant_literal(start))
     if end is not None:
-        rows = rows.where(F.col("failed_at") < F.lit(end).cast("timestamp"))
+        rows = rows.where(F.col("failed_at") < instant_literal(end))
     rows = rows.select(F.coalesce("error_type", F.lit(UNKNOWN)).alias("error_type"), "failed_at")
     per_type = rows.groupBy("error_type").agg(F.count(F.lit(1)).alias("count"),
                                               F.min("failed_at").alias("first_failed_at"))

@@ -100,7 +100,10 @@ def write_dlq_report(spark: SparkSession, data_dir: str, path: str, start, end)
     """Write the error-type report for [start, end) as the remediation CSV."""
     from citystream.sources.sinks import write_dlq_report as write
     distribution = dlq_distribution(spark, data_dir, start, end)
-    seconds = spark.sql(f"SELECT CAST(unix_timestamp(TIMESTAMP'{end}') - unix_timestamp(TIMESTAMP'{start}') AS INT)").first()[0]
+    from pyspark.sql import functions as F
+    from citystream.functions.timestamps import instant_literal
+    seconds = spark.range(1).select(
+        (F.unix_seconds(instant_literal(end)) - F.unix_seconds(instant_literal(start))).cast("int")).first()[0]
     write(distribution, path, start, seconds)
 
 
