@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import argparse
 
-from citystream.plans import air, energy, incidents, lag, lateness, mobility, quality, routes
+from citystream.plans import air, energy, gaps, incidents, lag, lateness, mobility, quality, routes
 from citystream.session import build_session
 
-JOB_MODULES = [air, energy, incidents, lag, lateness, mobility, quality, routes]
+JOB_MODULES = [air, energy, gaps, incidents, lag, lateness, mobility, quality, routes]
 
 
 def available_jobs() -> dict:
