@@ -8,6 +8,7 @@ when no output is given.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from citystream.plans import air, energy, gaps, incidents, lag, lateness, mobility, quality, routes
 from citystream.session import build_session
@@ -16,11 +17,15 @@ JOB_MODULES = [air, energy, gaps, incidents, lag, lateness, mobility, quality, r
 
 
 def available_jobs() -> dict:
+    """Every public job function of the plans, i.e. those called with (spark, data_dir)."""
     jobs = {}
     for module in JOB_MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            required = [p for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if [p.name for p in required] == ["spark", "data_dir"]:
                 jobs[name] = fn
     return jobs
 

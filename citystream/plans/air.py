@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators import air as A
 from citystream.operators import quality as Q
-from citystream.plans.inputs import messages
+from citystream.plans.inputs import CLEAN_AIR_QUALITY_SQL, messages
 from citystream.sources.messages import AIR_QUALITY
 from citystream.sources.reference import read_zone_profile
 
@@ -49,13 +49,8 @@ def health_advisory_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the air-quality jobs.
-def _clean_air_sql() -> str:
-    from citystream.plans.inputs import CLEAN_AIR_QUALITY_SQL
-    return CLEAN_AIR_QUALITY_SQL
-
-
 ROLLING_AQI_SQL = f"""
-WITH c AS (SELECT * FROM ({_clean_air_sql()}) AS a WHERE zone IS NOT NULL),
+WITH c AS (SELECT * FROM ({CLEAN_AIR_QUALITY_SQL}) AS a WHERE zone IS NOT NULL),
 w AS (SELECT zone, aqi, make_timestamp(((epoch_us(event_time) // 60000000) - k) * 60000000) AS window_start
       FROM c, range(0, 10) AS t(k))
 SELECT zone, window_start, window_start + INTERVAL 10 MINUTE AS window_end, avg(aqi) AS rolling_avg_aqi,
@@ -79,5 +74,5 @@ FROM ({HEALTH_ADVISORIES_SQL}) AS h GROUP BY ALL
 ZONE_DAILY_AQI_SQL = f"""
 SELECT zone, CAST(event_time AS DATE) AS date, CAST(count(*) AS BIGINT) AS readings, avg(aqi) AS avg_aqi,
        max(aqi) AS max_aqi, CAST(count(*) FILTER (WHERE aqi > 300) AS BIGINT) AS hazardous
-FROM ({_clean_air_sql()}) AS a WHERE zone IS NOT NULL GROUP BY ALL
+FROM ({CLEAN_AIR_QUALITY_SQL}) AS a WHERE zone IS NOT NULL GROUP BY ALL
 """

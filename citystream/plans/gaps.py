@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators.decode import decode
 from citystream.operators.gaps import reporting_gaps
+from citystream.plans import inputs
 from citystream.plans.inputs import messages
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, SMART_METERS, TRAFFIC_SIGNALS
 
@@ -23,8 +24,7 @@ def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gaps_sql(table: str, topic: str, field: str) -> str:
-    from citystream.plans import inputs
-    decoded = inputs._sql_decoded(table, [(field, "text")])
+    decoded = inputs.sql_decoded(table, [(field, "text")])
     return f"""
 SELECT '{topic}' AS topic, device_id, CAST(count(*) AS BIGINT) AS readings,
        make_timestamp(min(t_us)) AS first_seen, make_timestamp(max(t_us)) AS last_seen,

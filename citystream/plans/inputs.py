@@ -59,7 +59,7 @@ def _sql_text(field: str) -> str:
             f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract(payload, '$.{field}') AS VARCHAR) END)")
 
 
-def _sql_decoded(table: str, fields: list[tuple[str, str]], keep: str = "") -> str:
+def sql_decoded(table: str, fields: list[tuple[str, str]], keep: str = "") -> str:
     typed = {"text": _sql_text, "double": _sql_number, "integer": _sql_integer}
     cols = "".join(f"{typed[kind](name)} AS {name}, " for name, kind in fields)
     return (f"SELECT DISTINCT msg_partition, msg_offset AS seq, msg_key, {cols}{_sql_event_time()} AS event_time{keep} "
@@ -67,21 +67,21 @@ def _sql_decoded(table: str, fields: list[tuple[str, str]], keep: str = "") -> s
             f"WHERE json_type(payload) = 'OBJECT'")
 
 
-DECODED_SMART_METERS_SQL = _sql_decoded("smart_meter_msgs", [
+DECODED_SMART_METERS_SQL = sql_decoded("smart_meter_msgs", [
     ("meter_id", "text"), ("ward_id", "text"), ("kwh_reading", "double"), ("voltage", "double"),
     ("power_factor", "double")])
-DECODED_TRAFFIC_SIGNALS_SQL = _sql_decoded("traffic_signal_msgs", [
+DECODED_TRAFFIC_SIGNALS_SQL = sql_decoded("traffic_signal_msgs", [
     ("junction_id", "text"), ("zone", "text"), ("vehicle_count", "integer"), ("avg_wait_sec", "double"),
     ("signal_phase", "text")])
-DECODED_AIR_QUALITY_SQL = _sql_decoded("air_quality_msgs", [
+DECODED_AIR_QUALITY_SQL = sql_decoded("air_quality_msgs", [
     ("sensor_id", "text"), ("zone", "text"), ("pm25", "double"), ("pm10", "double"), ("no2", "double"),
     ("aqi", "double")])
-DECODED_BUS_GPS_SQL = _sql_decoded("bus_gps_msgs", [
+DECODED_BUS_GPS_SQL = sql_decoded("bus_gps_msgs", [
     ("bus_id", "text"), ("route_id", "text"), ("lat", "double"), ("lon", "double"), ("speed_kmh", "double"),
     ("occupancy_pct", "double")])
 
 # Arrival columns (time each message landed) for every telemetry topic, with the decoded event time.
-ARRIVALS_SQL = {table: _sql_decoded(table, [], ", ingested_at AT TIME ZONE 'UTC' AS ingested_at")
+ARRIVALS_SQL = {table: sql_decoded(table, [], ", ingested_at AT TIME ZONE 'UTC' AS ingested_at")
                 for table in ("smart_meter_msgs", "air_quality_msgs", "bus_gps_msgs", "traffic_signal_msgs")}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citystream.operators import quality as Q
 from citystream.operators import validate as V
 from citystream.operators.decode import decode
+from citystream.plans import inputs
 from citystream.plans.inputs import messages
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, TRAFFIC_SIGNALS
 
@@ -108,23 +109,13 @@ def write_dlq_report(spark: SparkSession, data_dir: str, path: str, start, end)
 
 
 # Reference SQL (DuckDB) for the decoded readings.
-def _decode_sql(name: str) -> str:
-    from citystream.plans import inputs
-    return getattr(inputs, name)
-
-
-DECODE_AIR_QUALITY_SQL = _decode_sql("DECODED_AIR_QUALITY_SQL")
-DECODE_BUS_GPS_SQL = _decode_sql("DECODED_BUS_GPS_SQL")
-DECODE_TRAFFIC_SIGNALS_SQL = _decode_sql("DECODED_TRAFFIC_SIGNALS_SQL")
+DECODE_AIR_QUALITY_SQL = inputs.DECODED_AIR_QUALITY_SQL
+DECODE_BUS_GPS_SQL = inputs.DECODED_BUS_GPS_SQL
+DECODE_TRAFFIC_SIGNALS_SQL = inputs.DECODED_TRAFFIC_SIGNALS_SQL
 
 
 # Reference SQL (DuckDB) for validation and the dead-letter path.
-def _validation_sql():
-    from citystream.plans import inputs
-    return inputs
-
-
-_SQL = _validation_sql()
+_SQL = inputs
 
 VALIDATE_AIR_QUALITY_SQL = f"SELECT msg_partition, msg_offset AS seq, errors FROM ({_SQL.VALIDATED_AIR_QUALITY_SQL}) AS v"
 VALIDATE_BUS_GPS_SQL = f"SELECT msg_partition, msg_offset AS seq, errors FROM ({_SQL.VALIDATED_BUS_GPS_SQL}) AS v"

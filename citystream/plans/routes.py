@@ -9,7 +9,7 @@ from citystream.operators import enrich as En
 from citystream.operators import quality as Q
 from citystream.operators import routes as R
 from citystream.operators.validate import with_errors
-from citystream.plans.inputs import messages
+from citystream.plans.inputs import CLEAN_BUS_GPS_SQL, messages
 from citystream.sources.messages import BUS_GPS, ROUTE_SCHEDULE
 from citystream.sources.reference import read_route_file
 
@@ -93,14 +93,9 @@ FROM ranked WHERE rn = 1
 """
 
 
-def _clean_bus_sql() -> str:
-    from citystream.plans.inputs import CLEAN_BUS_GPS_SQL
-    return CLEAN_BUS_GPS_SQL
-
-
 BUS_ROUTE_ENRICHMENT_SQL = f"""
 WITH b AS (SELECT *, CASE WHEN msg_key IS NOT NULL AND msg_key <> '' THEN msg_key ELSE route_id END AS join_key
-           FROM ({_clean_bus_sql()}) AS c),
+           FROM ({CLEAN_BUS_GPS_SQL}) AS c),
 r AS ({ROUTE_TABLE_LATEST_SQL})
 SELECT b.msg_partition, b.seq, b.join_key, b.bus_id, b.route_id, b.lat, b.lon, b.speed_kmh, b.occupancy_pct,
        b.event_time, r.scheduled_arrival_time, r.route_name, r.terminal, r.route_key IS NOT NULL AS schedule_match
