@@ -50,9 +50,26 @@ class StreamRun:
         log.info("%s: %d micro-batches, %d rows dropped by the watermark", self.folder, self.batches, dropped)
 
 
-def run_available(writer, run: StreamRun, name: str = "query"):
-    """Start a configured ``DataStreamWriter`` on all available input and wait for it to finish."""
-    query = writer.option("checkpointLocation", run.checkpoint(name)).trigger(availableNow=True).start()
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def run_available(writer, run: StreamRun, name: str = "query", state_partitions: int | None = None):
+    """Start a configured ``DataStreamWriter`` on all available input and wait for it to finish.
+
+    A stateful query fixes its number of state partitions when it first
+    starts, and keeps it across restarts from the checkpoint.  It is taken
+    from ``state_partitions``, by default one per core of the cluster
+    (``defaultParallelism``), rather than from the session's batch shuffle
+    setting; the session setting is restored once the query has started.
+    """
+    spark = run.spark
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        query = writer.option("checkpointLocation", run.checkpoint(name)).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
     query.awaitTermination()
     run.record(query)
     return query
