@@ -18,18 +18,20 @@ from citystream.sources.staging import stage
 EVENT_ORDER = ["t_us", "seq", "msg_partition"]
 
 
-def reporting_gaps(decoded: DataFrame, topic: str, id_field: str) -> DataFrame:
-    """Per device of one topic: readings, first and last reading, largest gap and when it began.
+def device_readings(decoded: DataFrame, topic: str, id_field: str) -> DataFrame:
+    """Narrow rows of one topic: topic, device id, arrival keys and event time in microseconds."""
+    return (decoded.where(F.col(id_field).isNotNull() & F.col("event_time").isNotNull())
+            .select(F.lit(topic).alias("topic"), F.col(id_field).alias("device_id"), "msg_partition", "seq",
+                    F.unix_micros("event_time").alias("t_us")))
+
 
-    Input: decoded readings with ``id_field`` and ``event_time``; rows missing
-    either are ignored.  The gap is null for a device with one reading; among
-    equal largest gaps the earliest one is reported.
+def reporting_gaps(rows: DataFrame) -> DataFrame:
+    """Per topic and device of ``device_readings`` rows: readings, first and last reading, largest gap.
+
+    The gap is null for a device with one reading; among equal largest gaps
+    the earliest one is reported.  Rows of all topics are scanned together.
     """
-    rows = (decoded.where(F.col(id_field).isNotNull() & F.col("event_time").isNotNull())
-            .select(F.lit(topic).alias("topic"), F.col(id_field).alias("device_id"), "msg_partition", "seq",
-                    F.unix_micros("event_time").alias("t_us"))
-            .withColumn("_chunk", time_chunk(F.floor(F.col("t_us") / 1000))))
-    rows = stage(rows, f"reporting-gaps-{id_field}")
+    rows = stage(rows.withColumn("_chunk", time_chunk(F.floor(F.col("t_us") / 1000))), "reporting-gaps-input")
     scanned = running(rows, ["topic", "device_id"], "_chunk", EVENT_ORDER, {"_prev_us": (MAX, F.col("t_us"))},
                       inclusive=False)
     gap = F.col("t_us") - F.col("_prev_us")

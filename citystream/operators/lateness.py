@@ -19,23 +19,27 @@ from citystream.sources.staging import stage
 ARRIVAL_ORDER = ["ingested_at", "msg_partition", "seq"]
 
 
-def late_rows(decoded: DataFrame, topic: str, delay_seconds: float, chunk_millis: int = 1000,
-              outer_chunk_bits: int = 12) -> DataFrame:
-    """One row for the topic: rows, late rows and the largest miss in seconds (0 when none).
+def arrivals(decoded: DataFrame, topic: str, delay_seconds: float) -> DataFrame:
+    """Narrow arrival rows of one topic: topic, arrival order, event time and the topic's delay."""
+    return (decoded.where(F.col("event_time").isNotNull())
+            .select(F.lit(topic).alias("topic"), "ingested_at", "msg_partition", "seq",
+                    F.unix_micros("event_time").alias("t_us"),
+                    F.lit(int(delay_seconds * 1_000_000)).alias("delay_us")))
+
 
-    ``decoded`` holds decoded readings with ``ingested_at`` kept.  Rows are
+def late_rows(rows: DataFrame, chunk_millis: int = 1000, outer_chunk_bits: int = 12) -> DataFrame:
+    """Per topic of ``arrivals`` rows: rows, late rows and the largest miss in seconds (0 when none).
+
+    Rows of all topics are scanned together, keyed by topic.  They are
     chunked by arrival time (``chunk_millis``), and chunk prefixes by groups
     of ``2^outer_chunk_bits`` chunks, so neither level is one task per topic.
     """
-    rows = (decoded.where(F.col("event_time").isNotNull())
-            .select(F.lit(topic).alias("topic"), "ingested_at", "msg_partition", "seq",
-                    F.unix_micros("event_time").alias("t_us"))
-            .withColumn("_chunk", F.floor(F.unix_micros("ingested_at") / F.lit(chunk_millis * 1000))
-                        .cast("bigint")))
+    rows = rows.withColumn("_chunk", F.floor(F.unix_micros("ingested_at") / F.lit(chunk_millis * 1000))
+                           .cast("bigint"))
     rows = stage(rows, "lateness-input")
     scanned = running(rows, ["topic"], "_chunk", ARRIVAL_ORDER, {"_max_before": (MAX, F.col("t_us"))},
                       inclusive=False, outer_chunk_bits=outer_chunk_bits)
-    miss_us = F.col("_max_before") - F.lit(int(delay_seconds * 1_000_000)) - F.col("t_us")
+    miss_us = F.col("_max_before") - F.col("delay_us") - F.col("t_us")
     return (scanned.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(miss_us > 0, 1)).alias("late_rows"),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators.decode import decode
-from citystream.operators.gaps import reporting_gaps
+from citystream.operators.gaps import device_readings, reporting_gaps
 from citystream.plans import inputs
 from citystream.plans.inputs import messages
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, SMART_METERS, TRAFFIC_SIGNALS
@@ -18,9 +18,9 @@ DEVICE_FIELDS = {AIR_QUALITY: "sensor_id", BUS_GPS: "bus_id", TRAFFIC_SIGNALS: "
 
 def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and device: readings, first and last reading, and the largest silence between readings."""
-    parts = [reporting_gaps(decode(messages(spark, data_dir, topic), topic, [field]), topic.name, field)
+    parts = [device_readings(decode(messages(spark, data_dir, topic), topic, [field]), topic.name, field)
              for topic, field in DEVICE_FIELDS.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return reporting_gaps(reduce(DataFrame.unionByName, parts))
 
 
 def _gaps_sql(table: str, topic: str, field: str) -> str:

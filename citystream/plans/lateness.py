@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators.decode import decode
-from citystream.operators.lateness import late_rows
+from citystream.operators.lateness import arrivals, late_rows
 from citystream.plans.inputs import messages
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, SMART_METERS, TRAFFIC_SIGNALS
 
@@ -22,10 +22,10 @@ WATERMARK_DELAYS = {
 
 def watermark_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: decoded rows with an event time, how many are late, and the largest miss."""
-    parts = [late_rows(decode(messages(spark, data_dir, topic), topic, fields=[], keep=["ingested_at"]),
-                       topic.name, delay)
+    parts = [arrivals(decode(messages(spark, data_dir, topic), topic, fields=[], keep=["ingested_at"]),
+                      topic.name, delay)
              for topic, delay in WATERMARK_DELAYS.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return late_rows(reduce(DataFrame.unionByName, parts))
 
 
 def _late_sql(table: str, topic: str, delay: int) -> str:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from citystream.operators.gaps import reporting_gaps
+from citystream.operators.gaps import device_readings, reporting_gaps
 
 
 def test_gaps_against_sorted_differences(spark):
@@ -18,7 +18,7 @@ def test_gaps_against_sorted_differences(spark):
     rows.append(("D1", 1000, 1, rows[0][3]))  # a second reading at the same instant: a zero gap
     df = (spark.createDataFrame(rows, "device string, seq long, msg_partition int, t long")
           .withColumn("event_time", F.timestamp_millis("t")))
-    got = {r.device_id: r for r in reporting_gaps(df, "t", "device").collect()}
+    got = {r.device_id: r for r in reporting_gaps(device_readings(df, "t", "device")).collect()}
     for device in ["D1", "D2", "D3", "D9"]:
         times = sorted(t for d, _, _, t in rows if d == device)
         gaps = [(b - a, a) for a, b in zip(times, times[1:])]
