@@ -53,9 +53,8 @@ GRIDLOCK_OUTPUT = ("msg_partition int, seq bigint, junction_id string, zone stri
 BUNCHING_OUTPUT = "route_id string, bus_id_1 string, bus_id_2 string, event_time timestamp, distance_metres double"
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keyed-state processors need the RocksDB state store; set it before a query first starts."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+# Keyed-state processors need the RocksDB state store; it is set for each detector query as it starts.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
 
 
 def _utc(ms: pd.Series) -> pd.Series:
@@ -272,29 +271,26 @@ def run_alerts(spark: SparkSession, stream: DataFrame, job: str, run: StreamRun
     The run record holds the micro-batch count and the rows dropped by the
     watermark (bunching only; the other detectors keep late rows).
     """
-    use_rocksdb(spark)
     run = run or StreamRun.new(spark, job)
-    run_available(stream.writeStream.format("parquet").option("path", run.path("alerts")), run)
+    run_available(stream.writeStream.format("parquet").option("path", run.path("alerts")), run,
+                  start_conf=STATE_STORE)
     return run
 
 
 def aqi_emergencies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """AQI emergency alerts of the continuous detector (state kept across micro-batches)."""
-    use_rocksdb(spark)
     run = run_alerts(spark, aqi_alert_stream(spark, data_dir), "aqi_emergencies_stream")
     return read_or_empty(spark, run.path("alerts"), AQI_OUTPUT)
 
 
 def gridlock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gridlock alerts of the continuous detector."""
-    use_rocksdb(spark)
     run = run_alerts(spark, gridlock_alert_stream(spark, data_dir), "gridlock_stream")
     return read_or_empty(spark, run.path("alerts"), GRIDLOCK_OUTPUT)
 
 
 def bus_bunching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bunching alerts of the continuous detector, up to the 30-second bus watermark."""
-    use_rocksdb(spark)
     run = run_alerts(spark, bunching_alert_stream(spark, data_dir), "bus_bunching_stream")
     return read_or_empty(spark, run.path("alerts"), BUNCHING_OUTPUT)
 
@@ -314,7 +310,6 @@ def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun
     incident rows and as unkeyed JSON messages.
     """
     from citystream.operators.incidents import incident_feed, incident_messages
-    use_rocksdb(spark)
     run = run or StreamRun.new(spark, "incident_feed_stream")
     feed = incident_feed(aqi_alert_stream(spark, data_dir, max_files_per_trigger),
                          gridlock_alert_stream(spark, data_dir, max_files_per_trigger),
@@ -326,7 +321,7 @@ def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun
         incident_messages(batch).write.mode("append").json(run.path("messages"))
         batch.unpersist()
 
-    run_available(feed.writeStream.foreachBatch(emit), run)
+    run_available(feed.writeStream.foreachBatch(emit), run, start_conf=STATE_STORE)
     return run
 
 

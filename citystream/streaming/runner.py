@@ -53,23 +53,32 @@ class StreamRun:
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def run_available(writer, run: StreamRun, name: str = "query", state_partitions: int | None = None):
+def run_available(writer, run: StreamRun, name: str = "query", state_partitions: int | None = None,
+                  start_conf: dict[str, str] | None = None):
     """Start a configured ``DataStreamWriter`` on all available input and wait for it to finish.
 
-    A stateful query fixes its number of state partitions when it first
-    starts, and keeps it across restarts from the checkpoint.  It is taken
-    from ``state_partitions``, by default one per core of the cluster
-    (``defaultParallelism``), rather than from the session's batch shuffle
-    setting; the session setting is restored once the query has started.
+    A stateful query fixes its number of state partitions (and its state
+    store) when it first starts, and keeps them across restarts from the
+    checkpoint.  The partition count is taken from ``state_partitions``, by
+    default one per core of the cluster (``defaultParallelism``), rather than
+    from the session's batch shuffle setting; ``start_conf`` holds further
+    settings for the query (such as the state store).  The session's own
+    settings are restored once the query has started.
     """
     spark = run.spark
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    settings = {SHUFFLE_PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism)}
+    settings.update(start_conf or {})
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.option("checkpointLocation", run.checkpoint(name)).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     run.record(query)
     return query

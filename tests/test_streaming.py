@@ -129,7 +129,6 @@ def test_detectors_stream_in_micro_batches(spark):
     sig.append(sig[50])
     write_landed(folder, "air_quality_msgs", chunks(air, 4))
     write_landed(folder, "traffic_signal_msgs", chunks(sig, 4))
-    SD.use_rocksdb(spark)
     for make, batch_fn, schema in ((SD.aqi_alert_stream, PI.aqi_emergencies, SD.AQI_OUTPUT),
                                    (SD.gridlock_alert_stream, PI.gridlock, SD.GRIDLOCK_OUTPUT)):
         run = SD.run_alerts(spark, make(spark, folder, 1), "detector-test")
