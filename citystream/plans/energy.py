@@ -72,3 +72,19 @@ FROM w GROUP BY ALL
 """
 
 DECODE_SMART_METERS_SQL = inputs.DECODED_SMART_METERS_SQL
+
+
+def publish_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write typed, de-duplicated meter and signal readings once, as Parquet partitioned by UTC event date.
+
+    Jobs that run often over the same history can then read these tables
+    (the operators take DataFrames) instead of parsing JSON again; readers
+    filtering on ``date`` prune whole partitions.  ``out_dir`` must not hold
+    these tables yet; nothing existing is replaced.
+    """
+    import os
+    from citystream.functions.timestamps import utc_date
+    for name, decoded in (("smart_meters", inputs.smart_meters(spark, data_dir)),
+                          ("traffic_signals", inputs.traffic_signals(spark, data_dir))):
+        dated = decoded.withColumn("date", utc_date("event_time"))
+        dated.repartition("date").write.partitionBy("date").parquet(os.path.join(out_dir, name))

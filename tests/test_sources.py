@@ -49,3 +49,15 @@ def test_publish_validated_and_report(spark, test_data_dir):
     lines = open(glob.glob(os.path.join(report, "part-*"))[0]).read().splitlines()
     assert lines[0].startswith("window_started_utc,2026-05-04T00:00:00") and lines[1] == "duration_seconds,345600"
     assert lines[2] == "" and lines[3] == "error_type,count,percentage" and lines[-1].startswith("TOTAL,")
+
+
+def test_publish_decoded_round_trip(spark, test_data_dir):
+    from citystream.operators import energy as E
+    from citystream.plans import energy as PE
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    PE.publish_decoded(spark, data_dir, out)
+    meters = spark.read.parquet(os.path.join(out, "smart_meters"))
+    assert meters.count() == PE.decode_smart_meters(spark, data_dir).count()
+    from_published = E.ward_energy(meters.drop("date"))
+    assert from_published.count() == PE.ward_energy(spark, data_dir).count()
