@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from datetime import timedelta
 
-from pyspark.sql import functions as F
 
 from citystream.operators import air as A
 from citystream.operators import incidents as I

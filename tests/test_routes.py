@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from citystream.operators import enrich as En
 from citystream.operators import routes as R

@@ -18,7 +18,7 @@ from citystream.streaming import detectors as SD
 from citystream.streaming import energy as SE
 from citystream.streaming import quality as SQ
 from citystream.streaming import routes as SR
-from citystream.streaming.runner import StreamRun, latest_per_key, read_or_empty, run_available
+from citystream.streaming.runner import StreamRun, latest_per_key, read_or_empty
 
 T0 = datetime(2026, 5, 4, 8, 0, tzinfo=timezone.utc)
 ARROW_SCHEMA = pa.schema([("msg_offset", pa.int64()), ("msg_partition", pa.int32()), ("msg_key", pa.string()),
