@@ -88,3 +88,8 @@ def publish_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> None:
                           ("traffic_signals", inputs.traffic_signals(spark, data_dir))):
         dated = decoded.withColumn("date", utc_date("event_time"))
         dated.repartition("date").write.partitionBy("date").parquet(os.path.join(out_dir, name))
+
+
+def meter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative and hundredfold-or-more meter readings, to separate metering faults from consumption."""
+    return E.meter_anomalies(inputs.smart_meters(spark, data_dir, ["meter_id", "ward_id", "kwh_reading"]))
