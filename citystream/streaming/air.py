@@ -40,11 +40,11 @@ def rolling_windows(air_stream: DataFrame, watermark: str = WATERMARK) -> DataFr
 def run_health_advisories_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
                                  max_files_per_trigger: int | None = None) -> StreamRun:
     run = run or StreamRun.new(spark, "health_advisories_stream")
-    zones = read_zone_profile(spark, data_dir)
+    zones = A.zone_profiles(read_zone_profile(spark, data_dir))
     write_rows = append_batch(run.path("emitted"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        advisories = A.health_advisories(batch, zones).persist()
+        advisories = A.health_advisories(batch, zones, checked=True).persist()
         write_rows(advisories, batch_id)
         health_advisory_messages(advisories).write.mode("append").json(run.path("messages"))
         advisories.unpersist()
