@@ -5,7 +5,8 @@ complete new version into a new folder: the previous version merged with the
 batch's usable changes, the change with the largest (seq, msg_partition)
 winning per key.  Merging is idempotent (re-applying a batch writes an
 identical version), which is what makes a replayed batch after a restart
-harmless; only versions whose write completed are ever read.
+harmless; only versions whose write completed are ever read.  A run keeps
+the two newest versions it wrote and removes the older ones it wrote.
 """
 
 from __future__ import annotations
@@ -44,6 +45,13 @@ def _latest_version(spark: SparkSession, run: StreamRun) -> str | None:
     return max(done, key=lambda p: p.rsplit("/", 1)[-1].split("-")[0]) if done else None
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete one table version folder that this process wrote."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The table with usable changes applied: per key, the largest (is change, seq, partition) wins."""
     current = table.select("route_key", *R.SCHEDULE_FIELDS,
@@ -71,11 +79,17 @@ def run_route_table_merge(spark: SparkSession, data_dir: str, run: StreamRun | N
     if _latest_version(spark, run) is None:
         seed_table(R.route_file_table(read_route_file(spark, data_dir))).write.parquet(_version_path(run, 0))
 
+    written: list[str] = []
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         previous = spark.read.parquet(_latest_version(spark, run))
         target = _version_path(run, batch_id + 1)
         merged = merge_changes(previous, R.decode_changelog(batch))
         merged.write.parquet(target)
+        written.append(target)
+        # Versions this call wrote and no longer needs (all but the newest two) are removed.
+        while len(written) > 2:
+            _remove(spark, written.pop(0))
 
     stream = stream_landed(spark, data_dir, ROUTE_SCHEDULE, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert), run)

@@ -208,6 +208,9 @@ def test_route_merge_stream_split(spark):
     write_landed(folder, "route_schedule_msgs", chunks(changes, 3))
     run = StreamRun.new(spark, "merge-test")
     SR.run_route_table_merge(spark, folder, run, max_files_per_trigger=1)
+    local = run.path("route_table").replace("file:", "", 1)
+    versions = [d for d in os.listdir(local) if d.startswith("v")]
+    assert len(versions) == 3  # the seed version plus the two newest batch versions
     table = SR.current_table(spark, run)
     expected = PR.route_table_latest(spark, folder)
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
