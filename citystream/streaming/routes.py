@@ -107,14 +107,24 @@ def route_table_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_enrichment_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamRun:
-    """Enrich each bus micro-batch with the route table as it is when the batch is processed."""
+                          max_files_per_trigger: int | None = None,
+                          route_table: StreamRun | None = None) -> StreamRun:
+    """Enrich each bus micro-batch with the route table as it is when the batch is processed.
+
+    With ``route_table`` (the run of a route-table merge stream) each batch
+    reads that persisted table's newest version; without it the table is
+    rebuilt from the landed file and changelog for each batch.
+    """
     run = run or StreamRun.new(spark, "bus_route_enrichment_stream")
 
+    def current_routes() -> DataFrame:
+        if route_table is not None:
+            return current_table(spark, route_table)
+        return R.latest_routes(R.route_file_table(read_route_file(spark, data_dir)),
+                               R.decode_changelog(spark.read.parquet(f"{data_dir}/{ROUTE_SCHEDULE.table}.parquet")))
+
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        routes = R.latest_routes(R.route_file_table(read_route_file(spark, data_dir)),
-                                 R.decode_changelog(spark.read.parquet(
-                                     f"{data_dir}/{ROUTE_SCHEDULE.table}.parquet")))
+        routes = current_routes()
         validated = with_errors(batch, BUS_GPS)
         clean = validated.where(F.size("errors") == 0).select(*decoded_columns(BUS_GPS)).distinct()
         (En.enrich(clean, routes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -247,3 +247,22 @@ def test_dlq_windows_stream_split(spark):
     assert set(got) == set(expected)
     for k, (n, pct) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - pct) <= 0.01
+
+
+def test_enrichment_stream_reads_merged_route_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    pq.write_table(pa.table({"line_no": pa.array([2], pa.int32()), "route_id": ["R1"], "route_name": ["seeded"],
+                             "terminal": ["t"], "scheduled_arrival_time": ["08:00:00"]}),
+                   os.path.join(folder, "route_schedule_file.parquet"))
+    write_landed(folder, "route_schedule_msgs", [[(0, 0, "R1", {"route_id": "R1", "route_name": "updated",
+                                                                "terminal": "t", "scheduled_arrival_time": "09:00:00"},
+                                                   T0)]])
+    write_landed(folder, "bus_gps_msgs", [[(0, 0, "R1", {"bus_id": "B1", "route_id": "R1", "lat": 1.0, "lon": 2.0,
+                                                         "speed_kmh": 10, "occupancy_pct": 5, "timestamp": iso(T0)}, T0),
+                                           (1, 0, "R2", {"bus_id": "B2", "route_id": "R2", "lat": 1.0, "lon": 2.0,
+                                                         "speed_kmh": 10, "occupancy_pct": 5, "timestamp": iso(T0)}, T0)]])
+    routes = SR.run_route_table_merge(spark, folder)
+    run = SR.run_enrichment_stream(spark, folder, route_table=routes)
+    rows = {r.bus_id: r for r in spark.read.parquet(run.path("enriched")).collect()}
+    assert rows["B1"].route_name == "updated" and rows["B1"].schedule_match
+    assert not rows["B2"].schedule_match and rows["B2"].route_name is None
