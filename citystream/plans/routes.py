@@ -107,3 +107,10 @@ SELECT join_key, CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT bus_i
        min(event_time) AS first_event_time, max(event_time) AS last_event_time
 FROM ({BUS_ROUTE_ENRICHMENT_SQL}) AS e WHERE NOT schedule_match GROUP BY join_key
 """
+
+ROUTE_SCHEDULE_PUBLISH_SQL = f"""
+SELECT route_id AS key,
+       json_object('route_id', route_id, 'route_name', route_name, 'scheduled_arrival_time', scheduled_arrival_time,
+                   'terminal', terminal)::VARCHAR AS value
+FROM ({ROUTE_FILE_TABLE_SQL}) AS f
+"""
