@@ -67,3 +67,12 @@ _ADVISORY_COLUMNS = ["zone", "zone_name", "population", "number_of_schools", "wi
 _ADVISORY_SCHEMA = ("zone string, zone_name string, population int, number_of_schools int, "
                     "window_start timestamp, window_end timestamp, rolling_avg_aqi double, readings bigint, "
                     "advisory_level string, batch_id bigint")
+
+
+def _advisories_sql() -> str:
+    from citystream.plans.air import HEALTH_ADVISORIES_SQL
+    return HEALTH_ADVISORIES_SQL
+
+
+# Reference SQL (DuckDB): read in one micro-batch, the live advisories are the batch advisories.
+HEALTH_ADVISORIES_STREAM_SQL = _advisories_sql()

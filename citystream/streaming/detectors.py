@@ -329,3 +329,12 @@ def incident_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident feed the combined streaming detectors wrote."""
     run = run_incident_feed_stream(spark, data_dir)
     return read_or_empty(spark, run.path("incidents"), INCIDENT_SCHEMA)
+
+
+def _detector_sql() -> tuple[str, str]:
+    from citystream.plans.incidents import AQI_EMERGENCIES_SQL, GRIDLOCK_SQL
+    return AQI_EMERGENCIES_SQL, GRIDLOCK_SQL
+
+
+# Reference SQL (DuckDB): with offsets in order, the continuous detectors give the batch alerts.
+AQI_EMERGENCIES_STREAM_SQL, GRIDLOCK_STREAM_SQL = _detector_sql()

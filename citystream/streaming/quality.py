@@ -128,3 +128,12 @@ def dlq_distribution_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     emitted = read_or_empty(spark, run.path("emitted"), _WINDOW_SCHEMA).drop("window_date")
     return latest_per_key(emitted, ["window_start", "error_type"]).select(
         "window_start", "window_end", "error_type", "count", "percentage")
+
+
+def _envelopes_sql() -> str:
+    from citystream.plans.quality import DLQ_ENVELOPES_SQL
+    return DLQ_ENVELOPES_SQL
+
+
+# Reference SQL (DuckDB): the dead-letter table the stream writes equals the batch envelopes.
+VALIDATION_STREAM_SQL = _envelopes_sql()

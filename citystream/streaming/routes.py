@@ -139,3 +139,12 @@ def bus_route_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Every enriched bus reading the live enrichment wrote."""
     run = run_enrichment_stream(spark, data_dir)
     return spark.read.parquet(run.path("enriched")).drop("batch_id")
+
+
+def _route_table_sql() -> str:
+    from citystream.plans.routes import ROUTE_TABLE_LATEST_SQL
+    return ROUTE_TABLE_LATEST_SQL
+
+
+# Reference SQL (DuckDB): after the whole changelog, the merged table is the latest route table.
+ROUTE_TABLE_MERGE_STREAM_SQL = _route_table_sql()
