@@ -74,24 +74,23 @@ def _field(number: int, value: int | bytes | float) -> bytes:
     return _varint(number << 3 | 2) + _varint(len(value)) + value
 
 
-def sentencepiece_model(tokens: list[bytes]) -> bytes:
-    """A serialised sentencepiece BPE model whose piece ids are the ranks of ``tokens``.
+def sentencepiece_model(pieces: list[str], scores: list[float]) -> bytes:
+    """A serialised sentencepiece BPE model whose piece ids are positions in ``pieces``.
 
     Fields of the model message: pieces (1: text 1, score 2, type 3), trainer
     settings (2: model type 3, which is 2 for BPE) and normaliser settings (3:
     name 1, dummy prefix 3, removal of extra white space 4, its escaping 5).
-    The unknown piece that every model needs comes last and is never produced,
-    because all 256 bytes are pieces.
+    The unknown piece that every model needs comes last.
     """
     normal, unknown, bpe = 1, 2, 2
-    pieces = [_field(1, as_characters(t).encode()) + _field(2, float(-rank)) + _field(3, normal)
-              for rank, t in enumerate(tokens)]
-    pieces.append(_field(1, b"<unk>") + _field(2, float(-len(tokens))) + _field(3, unknown))
-    # ids of unknown, start, end and padding pieces: only the first exists (-1 as a 64-bit varint)
+    entries = [_field(1, piece.encode()) + _field(2, float(score)) + _field(3, normal)
+               for piece, score in zip(pieces, scores)]
+    entries.append(_field(1, b"<unk>") + _field(2, min(scores) - 1.0) + _field(3, unknown))
+    # ids of the unknown, start, end and padding pieces: only the first exists (-1 as a 64-bit varint)
     none = (1 << 64) - 1
-    trainer = (_field(3, bpe) + _field(40, len(tokens)) + _field(41, none) + _field(42, none) + _field(43, none))
+    trainer = (_field(3, bpe) + _field(40, len(pieces)) + _field(41, none) + _field(42, none) + _field(43, none))
     normaliser = _field(1, b"identity") + _field(3, 0) + _field(4, 0) + _field(5, 0)
-    return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normaliser)
+    return b"".join(_field(1, entry) for entry in entries) + _field(2, trainer) + _field(3, normaliser)
 
 
 #: A run of visible characters with the white space before it, or the white space that ends a text.
@@ -109,7 +108,8 @@ class ByteBpe:
         self._pieces = tokens
         self._rank = {as_characters(t): rank for rank, t in enumerate(tokens)}
         self._split = regex.compile(split_pattern).findall
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
+        self._model = sentencepiece.SentencePieceProcessor(
+            model_proto=sentencepiece_model(list(self._rank), [-float(rank) for rank in self._rank.values()]))
         self._known: dict[str, bytes] = {}
         self._held = 0
 
@@ -123,7 +123,8 @@ class ByteBpe:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words."""
-        cut = [self._split(word) for word in words]
+        cut = [[word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self._split(word)
+               for word in words]
         pre_tokens = list(dict.fromkeys(chain.from_iterable(cut)))
         ids = dict(zip(pre_tokens, self._merge(pre_tokens)))
         self._known.update((word, b"".join([ids[t] for t in parts])) for word, parts in zip(words, cut))

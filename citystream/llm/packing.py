@@ -14,7 +14,10 @@ token.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citystream.llm.byte_bpe import as_characters, sentencepiece_model
 from citystream.llm.corpus import read_table
 from citystream.sources.staging import stage
 
@@ -40,19 +44,53 @@ TOGETHER = 500_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+#: A word of letters below U+0130, which lower-case one by one and need no normalisation, and a point or comma.
+_PLAIN_WORD = re.compile("[A-Za-zªµºÀ-ÖØ-öø-į]+[.,]?")
+_WORD_END = "\x01"
+
+
+def merge_model(definition: dict) -> bytes:
+    """The merges of a byte-level BPE tokenizer with word ends as a sentencepiece model with the same ids.
+
+    The end of a word is a character of its own, which joins the character before
+    it ahead of any other merge.
+    """
+    suffix = definition["model"]["end_of_word_suffix"]
+    merged = [pair if isinstance(pair, list) else pair.split(" ") for pair in definition["model"]["merges"]]
+    rank = {first + second: place for place, (first, second) in enumerate(merged, 1)}
+    # Byte-level tokenizers write printable Latin-1 as itself and all other bytes from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    as_byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+    def written(token: str) -> str:
+        body = token.removesuffix(suffix)
+        return as_characters(bytes(as_byte[c] for c in body)) + _WORD_END * (body != token)
+
+    special = {token["content"] for token in definition["added_tokens"]}
+    tokens = sorted((i, token) for token, i in definition["model"]["vocab"].items() if token not in special)
+    if [i for i, _ in tokens] != list(range(len(tokens))):
+        raise ValueError("the special tokens must come last")
+    return sentencepiece_model([written(token) for _, token in tokens] + [_WORD_END],
+                               [-float(rank.get(token, 0)) for _, token in tokens] + [-float(len(rank) + 1)])
+
+
 class WordTokenizer:
     """A tokenizer that never joins characters across spaces, with a bounded memory of words.
 
-    Ids are kept as little-endian unsigned 16-bit integers.
+    Plain words take a shorter way to the same ids, a model of nothing but the
+    merges.  Ids are kept as little-endian unsigned 16-bit integers.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the packer keeps ids in 16 bits")
+        self._merges = SentencePieceProcessor(model_proto=merge_model(json.loads(definition)))
         self._known: dict[str, bytes] = {}
         self._held = 0
 
@@ -70,14 +108,27 @@ class WordTokenizer:
         if self._held > CACHED_CHARACTERS:
             self._known.clear()
             self._held = 0
-        missing = list(set().union(*texts).difference(self._known))
+        missing = set().union(*texts).difference(self._known)
         if missing:
-            encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            self._known.update((word, np.array(e.ids, "<u2").tobytes()) for word, e in zip(missing, encoded))
-            self._held += sum(map(len, missing))
+            plain = [word for word in missing if _PLAIN_WORD.fullmatch(word)]
+            self._remember(plain, self._merges.encode([_split_plain(w) for w in plain], out_type=int, num_threads=1))
+            others = list(missing.difference(plain))
+            self._remember(others, [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)])
         return [b"".join(map(self._known.__getitem__, words)) for words in texts]
 
 
+    def _remember(self, words: list[str], ids: list[list[int]]) -> None:
+        self._known.update((word, array("H", own).tobytes()) for word, own in zip(words, ids))
+        self._held += sum(map(len, words))
+
+
+def _split_plain(word: str) -> str:
+    """A plain word as the merge model reads it: lower case, with a word end before and after punctuation."""
+    lower = word.lower()
+    body, mark = (lower[:-1], lower[-1] + _WORD_END) if lower[-1] in ".," else (lower, "")
+    return (body if body.isascii() else as_characters(body.encode())) + _WORD_END + mark
+
+
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
