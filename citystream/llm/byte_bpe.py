@@ -21,8 +21,8 @@ import base64
 import hashlib
 import os
 import re
-import struct
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -31,16 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from citystream.llm.corpus import read_table
+from citystream.llm.corpus import in_small_batches, read_table
+from citystream.llm.word_encoder import WordEncoder
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Characters of words that each Python worker remembers before it starts afresh.
-CACHED_CHARACTERS = 8_000_000
-#: Characters of text after which the new words met so far are encoded together.
-TOGETHER = 500_000
-
 # Visible ASCII bytes are written as themselves, any other byte b as the character 0x100 + b.
 _BYTE_CHARS = {b: chr(b if 0x21 <= b <= 0x7E else 0x100 + b) for b in range(256)}
 
@@ -100,90 +96,66 @@ _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary, with a bounded memory of words."""
+    """Encoder of one vocabulary; ``encode`` gives each text's ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokens: list[bytes], split_pattern: str = SPLIT_PATTERN):
         import regex
         import sentencepiece
-        self._pieces = tokens
         self._rank = {as_characters(t): rank for rank, t in enumerate(tokens)}
         self._split = regex.compile(split_pattern).findall
         self._model = sentencepiece.SentencePieceProcessor(
             model_proto=sentencepiece_model(list(self._rank), [-float(rank) for rank in self._rank.values()]))
-        self._known: dict[str, bytes] = {}
-        self._held = 0
+        self.encode = WordEncoder(_WORDS.findall, self._learn).encode
 
     def _merge(self, pre_tokens: list[str]) -> list[bytes]:
         """Ids of each pre-token; one that is itself a vocabulary entry is that entry."""
         written = [as_characters(t.encode()) for t in pre_tokens]
-        merged = self._model.encode([w for w in written if w not in self._rank], out_type=int, num_threads=1)
+        whole = list(map(self._rank.get, written))
+        merged = self._model.encode([w for w, rank in zip(written, whole) if rank is None], out_type=int, num_threads=1)
         rest = iter(merged)
-        return [struct.pack(f"<{len(ids)}I", *ids)
-                for ids in ([self._rank[w]] if w in self._rank else next(rest) for w in written)]
+        return [array("I", next(rest) if rank is None else (rank,)).tobytes() for rank in whole]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words."""
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words."""
         cut = [[word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self._split(word)
                for word in words]
         pre_tokens = list(dict.fromkeys(chain.from_iterable(cut)))
         ids = dict(zip(pre_tokens, self._merge(pre_tokens)))
-        self._known.update((word, b"".join([ids[t] for t in parts])) for word, parts in zip(words, cut))
-        self._held += sum(map(len, words))
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        group, size = [], 0
-        for text in texts:
-            group.append(_WORDS.findall(text))
-            size += len(text)
-            if size > TOGETHER:
-                yield from self._encode_words(group)
-                group, size = [], 0
-        yield from self._encode_words(group)
-
-    def _encode_words(self, texts: list[list[str]]) -> list[bytes]:
-        if self._held > CACHED_CHARACTERS:
-            self._known.clear()
-            self._held = 0
-        missing = set().union(*texts).difference(self._known)
-        if missing:
-            self._learn(list(missing))
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
-
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self._pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-_CODECS: dict[bytes, ByteBpe] = {}
-
-
-def shared_codec(tokens: list[bytes], split_pattern: str = SPLIT_PATTERN) -> ByteBpe:
-    """The codec of a vocabulary, built once in each Python worker process."""
+        return (b"".join([ids[t] for t in parts]) for parts in cut)
+
+
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that ids stand for."""
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+
+
+_ENCODERS: dict[bytes, ByteBpe] = {}
+
+
+def shared_encoder(tokens: list[bytes], split_pattern: str = SPLIT_PATTERN) -> ByteBpe:
+    """The encoder of a vocabulary, built once in each Python worker process."""
     key = hashlib.sha256(b"\0".join([split_pattern.encode(), *tokens])).digest()
-    if key not in _CODECS:
-        _CODECS[key] = ByteBpe(tokens, split_pattern)
-    return _CODECS[key]
+    if key not in _ENCODERS:
+        _ENCODERS[key] = ByteBpe(tokens, split_pattern)
+    return _ENCODERS[key]
 
 
 def encode_documents(docs: DataFrame, tokens: list[bytes], split_pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with the binary column ``ids``: the whole text's ids."""
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = shared_codec(tokens, split_pattern)
+        encoder = shared_encoder(tokens, split_pattern)
         for texts in batches:
-            yield pd.Series(list(codec.encode(t or "" for t in texts)), dtype=object)
+            yield pd.Series(list(encoder.encode(t or "" for t in texts)), dtype=object)
 
-    return docs.withColumn("ids", encode(F.col("text")))
+    return in_small_batches(docs).withColumn("ids", encode(F.col("text")))
 
 
 def decode_documents(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``encoded`` with the binary column ``decoded``: the bytes its ids stand for."""
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = shared_codec(tokens)
-        for ids in batches:
-            yield pd.Series([codec.decode(x) for x in ids], dtype=object)
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([decode_ids(x, tokens) for x in ids], dtype=object)
 
     return encoded.withColumn("decoded", decode(F.col("ids")))
 

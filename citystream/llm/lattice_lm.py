@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.llm.corpus import read_table
+from citystream.llm.corpus import in_small_batches, read_table
 from citystream.sources.staging import stage
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -204,7 +204,7 @@ def score_documents(docs: DataFrame, is_training: Column, model: bytes) -> DataF
     Also adds ``n_tokens`` (words and the end), ``n_known`` (those that occur in the
     training documents), ``train_tokens`` and ``base_score``.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     ends = docs.filter(is_training).count()
     counted = stage(count_words(docs, is_training), "word-counts")
     scored, end = score_words(counted, model, ends)

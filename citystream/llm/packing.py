@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystream.llm.byte_bpe import as_characters, sentencepiece_model
-from citystream.llm.corpus import read_table
+from citystream.llm.corpus import in_small_batches, read_table
+from citystream.llm.word_encoder import WordEncoder
 from citystream.sources.staging import stage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,11 +37,6 @@ SEQUENCE_TOKENS = 2048
 
 #: Hashed vector length, curve dimensions and bits of each coordinate.
 HASHED_IDS, DIMENSIONS, BITS = 256, 4, 12
-#: Characters of words that each Python worker remembers before it starts afresh.
-CACHED_CHARACTERS = 8_000_000
-#: Characters of text after which the new words met so far are encoded together.
-TOGETHER = 500_000
-
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -76,10 +72,10 @@ def merge_model(definition: dict) -> bytes:
 
 
 class WordTokenizer:
-    """A tokenizer that never joins characters across spaces, with a bounded memory of words.
+    """A tokenizer that never joins characters across spaces.
 
-    Plain words take a shorter way to the same ids, a model of nothing but the
-    merges.  Ids are kept as little-endian unsigned 16-bit integers.
+    ``encode`` gives each text's ids as little-endian unsigned 16-bit integers.
+    Plain words take a shorter way to them, a model of nothing but the merges.
     """
 
     def __init__(self, definition: str):
@@ -91,35 +87,14 @@ class WordTokenizer:
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the packer keeps ids in 16 bits")
         self._merges = SentencePieceProcessor(model_proto=merge_model(json.loads(definition)))
-        self._known: dict[str, bytes] = {}
-        self._held = 0
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        group, size = [], 0
-        for text in texts:
-            group.append(text.replace("\n", " ").split(" "))
-            size += len(text)
-            if size > TOGETHER:
-                yield from self._encode_words(group)
-                group, size = [], 0
-        yield from self._encode_words(group)
-
-    def _encode_words(self, texts: list[list[str]]) -> list[bytes]:
-        if self._held > CACHED_CHARACTERS:
-            self._known.clear()
-            self._held = 0
-        missing = set().union(*texts).difference(self._known)
-        if missing:
-            plain = [word for word in missing if _PLAIN_WORD.fullmatch(word)]
-            self._remember(plain, self._merges.encode([_split_plain(w) for w in plain], out_type=int, num_threads=1))
-            others = list(missing.difference(plain))
-            self._remember(others, [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)])
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
-
-
-    def _remember(self, words: list[str], ids: list[list[int]]) -> None:
-        self._known.update((word, array("H", own).tobytes()) for word, own in zip(words, ids))
-        self._held += sum(map(len, words))
+        self.encode = WordEncoder(lambda text: text.replace("\n", " ").split(" "), self._learn).encode
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        plain = [word for word in words if _PLAIN_WORD.fullmatch(word)]
+        others = list(set(words).difference(plain))
+        ids = dict(zip(plain, self._merges.encode([_split_plain(w) for w in plain], out_type=int, num_threads=1)))
+        ids.update(zip(others, (e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False))))
+        return [array("H", ids[word]).tobytes() for word in words]
 
 
 def _split_plain(word: str) -> str:
@@ -188,7 +163,7 @@ def tokenized(docs: DataFrame, definition: str) -> DataFrame:
                 row += np.bincount(np.frombuffer(own, "<u2") % HASHED_IDS, minlength=HASHED_IDS)
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "curve": curve_position(vectors)})
 
-    return docs.select("doc_id", tokenize("text").alias("made")).select("doc_id", "made.ids", "made.curve")
+    return in_small_batches(docs).select("doc_id", tokenize("text").alias("made")).select("doc_id", "made.ids", "made.curve")
 
 
 def cut_into_sequences(documents: Iterable[tuple], sequence_id: int) -> Iterator[tuple]:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.llm.corpus import read_table
+from citystream.llm.corpus import in_small_batches, read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Longest entity in tokens, and characters looked at around a digit or ``@``.
@@ -258,7 +258,7 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the arrays ``fixed`` and ``spans`` of structs (kind, start, end)."""
-    weights = fit_weights(sample_windows(docs))
+    weights = fit_weights(sample_windows(in_small_batches(docs)))
     span = "array<struct<kind: string, start: long, end: long>>"
 
     @F.pandas_udf(f"fixed {span}, spans {span}")

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citystream.llm.corpus import read_table, text_or_empty
+from citystream.llm.corpus import in_small_batches, read_table, text_or_empty
 from citystream.sources.staging import stage
 
 TILE = 256
@@ -63,7 +63,7 @@ def with_fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t or "", words_per_shingle) for t in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", fingerprints(F.col("text")))
+    return in_small_batches(docs).withColumn("fingerprint", fingerprints(F.col("text")))
 
 
 def _union(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citystream.llm import byte_bpe, packing, quality, sharding, url_filter
+from citystream.llm import byte_bpe, packing, quality, sharding, url_filter, word_encoder
 
 ODD_TEXTS = [None, "", " ", "  two  spaces \n\n and\ttabs \u3000 x ", "Don't SHOUT, it's 123 o'clock...", "é e\u0301 ß İ ΑΣ",
              "\x00\x01\x1c \x1d", "👨‍👩‍👧 emoji", "a" * 5000, " " * 3000, "x_y <|endoftext|> <unk> ▁ |", "Ends. With, points."]
@@ -67,11 +67,11 @@ def test_bpe_matches_tiktoken_and_decodes(corpus, tokenizer_dir):
 
 
 def test_bpe_forgets_and_learns_again(tokenizer_dir, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "CACHED_CHARACTERS", 5)
-    monkeypatch.setattr(byte_bpe, "TOGETHER", 3)
-    codec = byte_bpe.ByteBpe(byte_bpe.load_ranks(tokenizer_dir))
+    monkeypatch.setattr(word_encoder, "REMEMBERED", 5)
+    monkeypatch.setattr(word_encoder, "TOGETHER", 3)
+    tokens = byte_bpe.load_ranks(tokenizer_dir)
     texts = ["one two three", "two three four", "", "one"] * 3
-    assert [codec.decode(ids).decode() for ids in codec.encode(texts)] == texts
+    assert [byte_bpe.decode_ids(ids, tokens).decode() for ids in byte_bpe.ByteBpe(tokens).encode(texts)] == texts
 
 
 # ---- shards ----
