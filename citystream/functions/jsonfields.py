@@ -13,13 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "end of payload"
 # JSON whitespace, then an opening brace: the text of a JSON object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse(payload: Column) -> Column:
-    """Parse JSON text into a VARIANT; text that is not valid JSON gives NULL."""
-    return F.try_parse_json(payload)
+    """Parse JSON text into a VARIANT; text that is not one valid JSON value gives NULL.
+
+    Spark's parser stops after the first value and ignores what follows.  The
+    text is therefore read as the first of two array elements: anything after
+    the value then breaks the array or moves the end mark.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    whole = F.transform(F.array(marked), lambda pair: F.when(
+        (F.try_variant_get(pair, "$[1]", "string") == _END_MARK) & F.variant_get(pair, "$[2]", "variant").isNull(),
+        F.variant_get(pair, "$[0]", "variant")))
+    return whole[0]
 
 
 def is_object(payload: Column, parsed: Column) -> Column:

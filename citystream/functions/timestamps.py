@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: a date YYYY-MM-DD, optionally 'T' or a space and
 # hh:mm[:ss[.fraction]], optionally ending in 'Z' or an offset +hh:mm / -hh:mm.
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _with_zone(text: Column) -> Column:

@@ -1,9 +1,8 @@
 """Enrichment of bus readings with the current route schedule.
 
 The route table has one row per route and does not grow with telemetry, so
-it is broadcast to the bus readings when a row-count check confirms it is
-small; otherwise the join falls back to a shuffle, where adaptive execution
-splits a skewed route.
+Spark broadcasts it to the bus readings as long as its bytes allow; otherwise
+the join is a shuffle, where adaptive execution splits a skewed route.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citystream.functions.jsonfields import parse
 from citystream.operators.routes import SCHEDULE_FIELDS
-from citystream.sources.reference import is_small
 
 BUS_COLUMNS = ["bus_id", "route_id", "lat", "lon", "speed_kmh", "occupancy_pct", "event_time"]
 
@@ -23,8 +22,7 @@ def join_key(msg_key: Column, route_id: Column) -> Column:
 
 
 def _route_side(routes: DataFrame) -> DataFrame:
-    side = routes.select(F.col("route_key"), *SCHEDULE_FIELDS, F.lit(True).alias("_matched"))
-    return F.broadcast(side) if is_small(side) else side
+    return routes.select(F.col("route_key"), *SCHEDULE_FIELDS, F.lit(True).alias("_matched"))
 
 
 def enrich(buses: DataFrame, routes: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -46,7 +44,7 @@ def enriched_messages(enriched: DataFrame) -> DataFrame:
     extra ones included, passes through unchanged; the four schedule fields
     replace same-named payload fields and nulls are written explicitly.
     """
-    payload_map = F.try_variant_get(F.try_parse_json("payload"), "$", "map<string,variant>")
+    payload_map = F.try_variant_get(parse(F.col("payload")), "$", "map<string,variant>")
     added = ["scheduled_arrival_time", "route_name", "terminal", "schedule_match"]
     kept = F.map_filter(payload_map, lambda k, v: ~k.isin(*added))
     pairs = []

@@ -7,10 +7,9 @@ committed offset.  Lag per group and snapshot is the sum over partitions of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citystream.operators.ordering import with_position
 
 
 def distinct_snapshots(offsets: DataFrame) -> DataFrame:
@@ -27,18 +26,21 @@ def consumer_lag(offsets: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("total_lag")))
 
 
-def consumer_lag_pivot(lag: DataFrame, group_a: str, group_b: str) -> DataFrame:
-    """Lag of two groups side by side, one row per snapshot time, numbered by time.
+def consumer_lag_pivot(lag: DataFrame, prefix_a: str, prefix_b: str) -> DataFrame:
+    """Lag of two groups side by side for every capture run, numbered by time within the run.
 
-    Each lag is a conditional aggregate, which is what a pivot with known
-    values compiles to, and stays one map-side-combined aggregation.  The
-    numbering uses a range-partitioned global order, not a single task.
+    A group named ``<prefix><run>`` belongs to that run.  A run lasts for
+    minutes, so its snapshots are numbered together.
     """
-    both = lag.where(F.col("consumer_group").isin(group_a, group_b))
-    pivoted = both.groupBy("sampled_at").agg(
-        F.max(F.when(F.col("consumer_group") == group_a, F.col("total_lag"))).alias("lag_a"),
-        F.max(F.when(F.col("consumer_group") == group_b, F.col("total_lag"))).alias("lag_b"))
-    return with_position(pivoted, ["sampled_at"]).select("position", "sampled_at", "lag_a", "lag_b")
+    group = F.col("consumer_group")
+    first, second = group.startswith(prefix_a), group.startswith(prefix_b)
+    run = (F.when(first, F.substring(group, len(prefix_a) + 1, 1 << 20))
+           .when(second, F.substring(group, len(prefix_b) + 1, 1 << 20)))
+    pivoted = (lag.where(first | second).groupBy(run.alias("run"), "sampled_at")
+               .agg(F.max(F.when(first, F.col("total_lag"))).alias("lag_a"),
+                    F.max(F.when(~first, F.col("total_lag"))).alias("lag_b")))
+    position = F.row_number().over(Window.partitionBy("run").orderBy("sampled_at"))
+    return pivoted.select("run", position.alias("position"), "sampled_at", "lag_a", "lag_b")
 
 
 def consumer_lag_summary(lag: DataFrame) -> DataFrame:

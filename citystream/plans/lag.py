@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citystream.operators import lag as L
 from citystream.sources.reference import read_group_offsets
@@ -18,30 +17,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.consumer_lag(read_group_offsets(spark, data_dir))
 
 
-def priority_groups(offsets: DataFrame) -> tuple[str | None, str | None]:
-    """The high- and standard-priority group names (the first by name when several match).
-
-    Only the distinct group names reach the driver, a handful of strings.
-    """
-    names = offsets.select("consumer_group").where(
-        F.col("consumer_group").startswith(HIGH_PRIORITY_PREFIX)
-        | F.col("consumer_group").startswith(STANDARD_PRIORITY_PREFIX)
-    ).groupBy("consumer_group").count().select("consumer_group")
-    found = sorted(r[0] for r in names.collect())
-    high = next((n for n in found if n.startswith(HIGH_PRIORITY_PREFIX)), None)
-    standard = next((n for n in found if n.startswith(STANDARD_PRIORITY_PREFIX)), None)
-    return high, standard
-
-
-def consumer_lag_pivot(spark: SparkSession, data_dir: str, group_a: str | None = None,
-                       group_b: str | None = None) -> DataFrame:
-    """High- against standard-priority lag over time, one row per snapshot time."""
-    offsets = read_group_offsets(spark, data_dir)
-    if group_a is None or group_b is None:
-        high, standard = priority_groups(offsets)
-        group_a = group_a or high or ""
-        group_b = group_b or standard or ""
-    return L.consumer_lag_pivot(L.consumer_lag(offsets), group_a, group_b)
+def consumer_lag_pivot(spark: SparkSession, data_dir: str, prefix_a: str = HIGH_PRIORITY_PREFIX,
+                       prefix_b: str = STANDARD_PRIORITY_PREFIX) -> DataFrame:
+    """High- against standard-priority lag over time, for every capture run."""
+    return L.consumer_lag_pivot(consumer_lag(spark, data_dir), prefix_a, prefix_b)
 
 
 def consumer_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +59,10 @@ FROM r WHERE rn = 1
 
 CONSUMER_LAG_PIVOT_SQL = f"""
 WITH l AS ({CONSUMER_LAG_SQL}),
-g AS (SELECT min(consumer_group) FILTER (WHERE consumer_group LIKE 'signals-high-%') AS a,
-             min(consumer_group) FILTER (WHERE consumer_group LIKE 'signals-standard-%') AS b FROM l),
-p AS (SELECT sampled_at, max(total_lag) FILTER (WHERE consumer_group = g.a) AS lag_a,
-             max(total_lag) FILTER (WHERE consumer_group = g.b) AS lag_b
-      FROM l, g WHERE consumer_group IN (g.a, g.b) GROUP BY sampled_at)
-SELECT CAST(row_number() OVER (ORDER BY sampled_at) AS INTEGER) AS position, sampled_at, lag_a, lag_b FROM p
+h AS (SELECT substr(consumer_group, 14) AS run, sampled_at, total_lag AS lag_a FROM l
+      WHERE starts_with(consumer_group, 'signals-high-')),
+s AS (SELECT substr(consumer_group, 18) AS run, sampled_at, total_lag AS lag_b FROM l
+      WHERE starts_with(consumer_group, 'signals-standard-'))
+SELECT run, CAST(row_number() OVER (PARTITION BY run ORDER BY sampled_at) AS INTEGER) AS position, sampled_at, lag_a, lag_b
+FROM h FULL JOIN s USING (run, sampled_at)
 """

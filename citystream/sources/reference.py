@@ -1,7 +1,7 @@
 """Small reference tables: the route schedule file, zone profiles, offset snapshots.
 
 The route file and zone profiles do not grow with telemetry volume, so jobs
-may broadcast them; ``is_small`` guards each broadcast all the same.
+may broadcast them.
 """
 
 from __future__ import annotations
@@ -35,9 +35,6 @@ GROUP_OFFSETS_SCHEMA = T.StructType([
     T.StructField("committed", T.LongType()),
 ])
 
-# Row bound below which a reference table is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def read_route_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route schedule file as landed: line number plus four text columns."""
@@ -74,12 +71,3 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(GROUP_OFFSETS_SCHEMA).parquet(table_path(data_dir, "group_offsets"))
-
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when a reference table has at most ``limit`` rows (safe to broadcast).
-
-    Counting a reference table is cheap; the check keeps a broadcast from
-    silently growing with data that was supposed to stay small.
-    """
-    return df.limit(limit + 1).count() <= limit

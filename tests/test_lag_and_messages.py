@@ -30,6 +30,7 @@ def test_lag_rules(spark):
     got = {(r.sampled_at.strftime("%S"), r.consumer_group): r.total_lag for r in lag.collect()}
     assert got == {("00", "hi"): 10, ("00", "lo"): 0, ("05", "hi"): 20, ("05", "lo"): 100, ("10", "lo"): 100}
     pivot = L.consumer_lag_pivot(lag, "hi", "lo").orderBy("position").collect()
+    assert {r.run for r in pivot} == {""}
     assert [(r.position, r.lag_a, r.lag_b) for r in pivot] == [(1, 10, 0), (2, 20, 100), (3, None, 100)]
     summary = {r.consumer_group: r for r in L.consumer_lag_summary(lag).collect()}
     assert (summary["lo"].samples, summary["lo"].max_lag, summary["lo"].final_lag) == (3, 100, 100)
@@ -38,11 +39,13 @@ def test_lag_rules(spark):
     assert latest[("hi", 2)].lag == -5 and latest[("hi", 1)].lag is None and latest[("hi", 0)].lag == 20
 
 
-def test_pivot_positions_across_partitions(spark):
-    rows = [(f"2026-05-04T00:{m:02d}:{s:02d}Z", g, 0, 100, 50) for m in range(20) for s in (0, 30) for g in ("a", "b")]
-    lag = L.consumer_lag(_offsets(spark, rows))
-    pivot = L.consumer_lag_pivot(lag, "a", "b").orderBy("sampled_at").collect()
-    assert [r.position for r in pivot] == list(range(1, 41))
+def test_pivot_keeps_runs_apart(spark):
+    rows = [(f"2026-05-04T00:{m:02d}:00Z", f"{g}{run}", 0, 100 + run, 50) for m in range(5) for g in ("a-", "b-")
+            for run in (1, 2) if (m, g, run) != (3, "b-", 2)]
+    lag = L.consumer_lag(_offsets(spark, rows + [("2026-05-04T00:00:00Z", "other", 0, 9, 1)]))
+    pivot = L.consumer_lag_pivot(lag, "a-", "b-").orderBy("run", "position").collect()
+    assert [(r.run, r.position, r.lag_a, r.lag_b) for r in pivot] == [
+        (str(run), m + 1, 50 + run, None if (m, run) == (3, 2) else 50 + run) for run in (1, 2) for m in range(5)]
 
 
 def test_message_encoders(spark):

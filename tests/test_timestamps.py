@@ -19,6 +19,7 @@ def test_iso_forms(spark):
         "2026": None, "10:00:00": None, "2026-02-30T00:00:00Z": None, "2026-05-04T24:00:00Z": None,
         "2026-05-04T10:31:60Z": None, "": None, "05/04/2026 10:00": None, "1746352800000": None,
         "2026-5-4": None, "2026-05-04T10:31:28+25:00": None, "soon": None,
+        "2026-05-04T10:31:28\n": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.t for r in df.select("s", iso_instant(F.col("s")).alias("t")).collect()}
