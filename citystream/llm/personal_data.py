@@ -297,7 +297,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"),
+    def count(kind: str):
+        return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(listed("fixed"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
