@@ -48,6 +48,11 @@ def health_advisory_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(health_advisories(spark, data_dir))
 
 
+def advisory_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each zone's unhealthy-air advisory began and ended, its peak and the residents affected."""
+    return A.advisory_episodes(health_advisories(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the air-quality jobs.
 ROLLING_AQI_SQL = f"""
 WITH c AS (SELECT * FROM ({CLEAN_AIR_QUALITY_SQL}) AS a WHERE zone IS NOT NULL),
@@ -76,3 +81,13 @@ SELECT zone, CAST(event_time AS DATE) AS date, CAST(count(*) AS BIGINT) AS readi
        max(aqi) AS max_aqi, CAST(count(*) FILTER (WHERE aqi > 300) AS BIGINT) AS hazardous
 FROM ({CLEAN_AIR_QUALITY_SQL}) AS a WHERE zone IS NOT NULL GROUP BY ALL
 """
+
+ADVISORY_EPISODES_SQL = f"""
+WITH h AS ({HEALTH_ADVISORIES_SQL}),
+b AS (SELECT *, NOT EXISTS (SELECT 1 FROM h AS o WHERE o.zone = h.zone AND o.window_start < h.window_start
+                            AND o.window_end >= h.window_start) AS begins FROM h),
+e AS (SELECT *, sum(begins::INT) OVER (PARTITION BY zone ORDER BY window_start) AS episode FROM b)
+SELECT zone, any_value(zone_name) AS zone_name, any_value(population) AS population, min(window_start) AS started_at,
+       max(window_end) AS ended_at, CAST(count(*) AS BIGINT) AS windows, max(rolling_avg_aqi) AS peak_aqi
+FROM e GROUP BY zone, episode
+"""

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators import energy as E
+from citystream.operators.decode import decode
 from citystream.plans import inputs
+from citystream.sources.messages import SMART_METERS
+from citystream.sources.reference import read_feeder_assignments
+from citystream.sources.staging import stage
 
 
 def decode_smart_meters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,28 @@ def ward_energy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(ward_energy(spark, data_dir))
 
 
+def ward_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ward windows that got readings after they had been archived, with corrected totals."""
+    readings = decode(inputs.messages(spark, data_dir, SMART_METERS), SMART_METERS, ENERGY_FIELDS, keep=["ingested_at"])
+    return E.energy_backfill(stage(E.complete_readings(readings), "backfill-readings"))
+
+
+def write_corrected_archive(archive: DataFrame, backfill: DataFrame, path: str) -> None:
+    """Write the archive with its corrected windows to a new folder, partitioned by ward and date.
+
+    The old archive stays as it is.  Correcting an archive that is already
+    corrected gives the same windows again.
+    """
+    (E.corrected_archive(archive, backfill).repartition("ward_id", "date")
+     .write.partitionBy("ward_id", "date").parquet(path))
+
+
+def feeder_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per feeder and 15-minute window, customers' use apart from the feeder's own meter."""
+    return E.feeder_energy(inputs.smart_meters(spark, data_dir, ["meter_id", *ENERGY_FIELDS]),
+                           read_feeder_assignments(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the energy jobs.
 WARD_ENERGY_SQL = f"""
 WITH meters AS ({inputs.DECODED_SMART_METERS_SQL}),
@@ -73,6 +99,39 @@ FROM w GROUP BY ALL
 
 DECODE_SMART_METERS_SQL = inputs.DECODED_SMART_METERS_SQL
 
+_COMPLETE_SQL = """ward_id IS NOT NULL AND event_time IS NOT NULL AND kwh_reading IS NOT NULL
+              AND power_factor IS NOT NULL AND voltage IS NOT NULL"""
+
+# Late readings by the rule itself: the newest reading among all earlier arrivals, in one global order.
+WARD_ENERGY_BACKFILL_SQL = f"""
+WITH a AS (SELECT DISTINCT msg_partition, msg_offset AS seq, ingested_at FROM smart_meter_msgs),
+m AS (SELECT d.*, a.ingested_at, make_timestamp((epoch_us(event_time) // 900000000) * 900000000) AS window_start
+      FROM ({inputs.DECODED_SMART_METERS_SQL}) AS d JOIN a USING (msg_partition, seq) WHERE {_COMPLETE_SQL}),
+s AS (SELECT *, max(event_time) OVER (ORDER BY ingested_at, msg_partition, seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM m),
+l AS (SELECT *, coalesce(newest - INTERVAL 45 MINUTE >= window_start + INTERVAL 15 MINUTE, false) AS late FROM s)
+SELECT ward_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end, CAST(window_start AS DATE) AS date,
+       sum(kwh_reading) FILTER (WHERE NOT late) AS archived_kwh,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_readings, sum(kwh_reading) FILTER (WHERE late) AS late_kwh,
+       sum(kwh_reading) AS total_kwh_consumed, avg(power_factor) AS avg_power_factor, max(voltage) AS peak_voltage
+FROM l GROUP BY ward_id, window_start HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+FEEDER_ENERGY_SQL = f"""
+WITH m AS (SELECT *, make_timestamp((epoch_us(event_time) // 900000000) * 900000000) AS window_start
+           FROM ({inputs.DECODED_SMART_METERS_SQL}) AS d WHERE {_COMPLETE_SQL}),
+f AS (SELECT m.msg_partition, m.seq, m.window_start, m.kwh_reading,
+             arg_max({{'feeder': a.feeder_id, 'own': a.is_feeder_meter}}, (a.valid_from, a.assignment_id)) AS entry
+      FROM m LEFT JOIN feeder_assignments AS a
+        ON a.meter_id = m.meter_id AND a.valid_from AT TIME ZONE 'UTC' <= m.event_time GROUP BY ALL),
+g AS (SELECT *, entry.feeder AS feeder_id, coalesce(entry.own, false) AS own FROM f)
+SELECT feeder_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
+       CAST(count(*) FILTER (WHERE NOT own) AS BIGINT) AS customer_readings,
+       sum(kwh_reading) FILTER (WHERE NOT own) AS customer_kwh,
+       CAST(count(*) FILTER (WHERE own) AS BIGINT) AS feeder_readings, sum(kwh_reading) FILTER (WHERE own) AS feeder_kwh
+FROM g GROUP BY feeder_id, window_start
+"""
+
 
 def publish_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write typed, de-duplicated meter and signal readings once, as Parquet partitioned by UTC event date.

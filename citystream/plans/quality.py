@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators import quality as Q
 from citystream.operators import validate as V
 from citystream.operators.decode import decode
+from citystream.operators.remediation import recovered_messages, remediate
 from citystream.plans import inputs
 from citystream.plans.inputs import messages
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, TRAFFIC_SIGNALS
+from citystream.sources.staging import stage
+
+# The validated topics and their tables of clean readings.
+CLEAN_TABLES = ((AIR_QUALITY, "air_quality_clean"), (BUS_GPS, "bus_gps_clean"))
 
 
 def decode_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +95,38 @@ def publish_validated(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     and both the clean table and the dead-letter envelopes are written from
     that cache.
     """
-    import os
-    from citystream.operators.validate import with_errors
-    for topic, table in ((AIR_QUALITY, "air_quality_clean"), (BUS_GPS, "bus_gps_clean")):
-        validated = with_errors(messages(spark, data_dir, topic), topic).persist()
+    for topic, table in CLEAN_TABLES:
+        validated = V.with_errors(messages(spark, data_dir, topic), topic).persist()
         Q.clean_from_validated(validated, topic).write.parquet(os.path.join(out_dir, table))
         Q.envelopes_from_validated(validated, topic).write.mode("append").parquet(os.path.join(out_dir, "dlq"))
         validated.unpersist()
 
 
+def _remediated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (remediate(messages(spark, data_dir, AIR_QUALITY), AIR_QUALITY)
+            .unionByName(remediate(messages(spark, data_dir, BUS_GPS), BUS_GPS)))
+
+
+def dlq_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected readings after repairing numbers sent as text and times sent as epoch milliseconds."""
+    return _remediated(spark, data_dir).drop("msg_key", "ingested_at")
+
+
+def publish_remediated(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Append recovered readings to the clean tables that ``publish_validated`` wrote.
+
+    Readings already in a clean table are left out, so a second run adds none
+    again.  The dead-letter table keeps its envelopes as the record of what
+    was rejected; ``dlq_remediation`` tells which of them are still unusable.
+    """
+    remediated = stage(_remediated(spark, data_dir), "remediated")
+    for topic, table in CLEAN_TABLES:
+        path = os.path.join(out_dir, table)
+        known = spark.read.parquet(path).select("msg_partition", "seq")
+        (Q.clean(recovered_messages(remediated, topic), topic).join(known, ["msg_partition", "seq"], "left_anti")
+         .write.mode("append").parquet(path))
+
+
 def write_dlq_report(spark: SparkSession, data_dir: str, path: str, start, end) -> None:
     """Write the error-type report for [start, end) as the remediation CSV."""
     from citystream.sources.sinks import write_dlq_report as write

@@ -36,6 +36,15 @@ GROUP_OFFSETS_SCHEMA = T.StructType([
 ])
 
 
+FEEDER_ASSIGNMENTS_SCHEMA = T.StructType([
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("meter_id", T.StringType()),
+    T.StructField("feeder_id", T.StringType()),
+    T.StructField("is_feeder_meter", T.BooleanType()),
+    T.StructField("valid_from", T.TimestampType()),
+])
+
+
 def read_route_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route schedule file as landed: line number plus four text columns."""
     return spark.read.schema(ROUTE_FILE_SCHEMA).parquet(table_path(data_dir, "route_schedule_file"))
@@ -71,3 +80,8 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(GROUP_OFFSETS_SCHEMA).parquet(table_path(data_dir, "group_offsets"))
+
+
+def read_feeder_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeder supplies each meter, and since when."""
+    return spark.read.schema(FEEDER_ASSIGNMENTS_SCHEMA).parquet(table_path(data_dir, "feeder_assignments"))
