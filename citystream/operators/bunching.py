@@ -1,25 +1,22 @@
-"""Bus pair distances and bus bunching detection.
+"""Bus bunching: two buses of one route close together for five minutes.
 
 Per route, readings are applied in (event_time, seq, msg_partition) order and
 each one replaces its bus's latest position; every pair containing that bus
 is then evaluated against the other bus's latest position.
 
-Pair streams
-    For a set of bus pairs, each reading is joined to the pairs of its bus, so
-    the rows of one pair are exactly the readings of its two buses.  The other
-    bus's latest position is a running max of ``struct(time, seq, partition,
-    lat, lon)`` over that bus's rows, which ``scan.running`` computes in
-    time chunks, so a busy pair is spread over many tasks.
-
 Candidate pairs
     A pair can only alert if it has two readings within 200 m and 90 s of
-    each other (the two positions at a firing deadline).  Readings are keyed
-    by 200 m cells of the sphere's surface coordinates (the straight-line
-    distance never exceeds the great-circle distance) and 90-second buckets,
-    so such readings always share a key.  Only distinct (route, bus, key)
-    rows are joined, never reading pairs, and only candidate pairs are
-    evaluated, each with all of its readings (far evaluations reset the
-    state, so none may be skipped).
+    each other (the two positions at a firing deadline).  Such readings share
+    a cell of space and time.  Only cells that hold several buses go on, and
+    only distinct (cell, bus) rows are joined, never readings.
+
+Hours worth evaluating
+    A candidate pair is evaluated only in hours in which some known position
+    of one bus (its last one from before the hour included) lies near one of
+    the other's.  In any other hour all evaluations are far, and one far row
+    at the first report after a near hour stands for them.  So a reading is
+    compared with the buses around it at that time, not with every bus its
+    own ever met, and one task orders the readings of two buses in one hour.
 
 Bunching state
     A pair's evaluations split into runs of close evaluations separated by
@@ -29,25 +26,31 @@ Bunching state
     before D, otherwise the next evaluation after D re-arms.  So a run has at
     most one alert, at the end of a chain of stale deadlines.  For every
     evaluation the outcome of arming it is precomputed with an as-of lookup
-    (the last evaluation at or before its deadline); the chains are then
-    followed from each run's start, one step per round, over staged tables.
+    (the last evaluation at or before its deadline).  The chains are then
+    shortened by pointer doubling: every round halves the steps left, so a day
+    of stale deadlines takes a handful of rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions.geo import EARTH_RADIUS_METRES, haversine_metres
 from citystream.operators.scan import MAX, SUM, running, time_chunk
-from citystream.sources.staging import stage
+from citystream.sources.staging import Steps
 
 CLOSE_METRES = 200.0
 HOLD_MILLIS = 300_000
 FRESH_MILLIS = 90_000
 DURATION_SECONDS = 300
+HOUR_MILLIS = 3_600_000
 ROUTE_ORDER = ["t_ms", "seq", "msg_partition"]
 PAIR_KEYS = ["route_id", "bus_id_1", "bus_id_2"]
+#: Buses of one cell that a single task pairs with all others there.
+CROWD = 100
 
 ALERT, STALE, CANCEL = "alert", "stale", "cancel"
 
@@ -59,100 +62,113 @@ def route_readings(buses: DataFrame) -> DataFrame:
                     F.unix_millis("event_time").alias("t_ms")))
 
 
-def _salted_pairs(small: DataFrame, large: DataFrame, keys: list[str], fanout: int) -> DataFrame:
-    """Join (keys, bus_id) rows with (keys, other_id) rows, keeping bus_id < other_id.
-
-    A route (or grid cell) with many buses would put all of its pairs in one
-    task.  The larger side is split into ``fanout`` groups by a hash of its
-    bus id and the smaller side (distinct buses) is replicated to every group,
-    so the pairs of one key come from ``fanout`` tasks at the cost of
-    ``fanout`` copies of the smaller side only.
-    """
-    replicated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-    salted = large.withColumn("_salt", F.pmod(F.xxhash64("other_id"), F.lit(fanout)))
-    return (replicated.join(salted, [*keys, "_salt"]).where(F.col("bus_id") < F.col("other_id"))
-            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
-
-
-def all_pairs(readings: DataFrame, fanout: int = 8) -> DataFrame:
-    """Every pair of distinct buses seen on the same route (ids in code-point order)."""
-    buses = readings.select("route_id", "bus_id").distinct()
-    other = buses.select("route_id", F.col("bus_id").alias("other_id"))
-    return _salted_pairs(buses, other, ["route_id"], fanout)
-
-
-def _cell(v: Column, size: float) -> Column:
-    return F.floor(v / F.lit(size)).cast("bigint")
+def _surface(lat: Column, lon: Column) -> list[Column]:
+    """Metres along three axes; two points are never further apart here than along the ground."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [F.lit(EARTH_RADIUS_METRES) * axis
+            for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
 def candidate_pairs(readings: DataFrame, radius_metres: float = CLOSE_METRES,
-                    window_millis: int = FRESH_MILLIS) -> DataFrame:
+                    window_millis: int = FRESH_MILLIS, crowd: int = CROWD) -> DataFrame:
     """Pairs of buses on one route with readings within ``radius_metres`` and ``window_millis``.
 
-    An alert fires only when the two latest positions at the deadline are
-    both at most 90 s old and the last evaluation before it was close, so
-    the pair has two readings within 200 m and 90 s of each other.  Pairs
-    without such readings can never alert, so this filter is exact for the
-    alerts.
-
-    Readings map to cells of 200 m on the sphere's surface coordinates (chord
-    distance never exceeds great-circle distance) and to 90-second buckets.
-    Two such readings differ by at most one cell on every axis, so if each
-    reading emits its cell and the cell below on every axis (16 keys), the
-    two always share a key.  The key bounds how many buses can meet in it, so
-    the self-join needs no salting.
+    Pairs without such readings can never alert, so this filter is exact for
+    the alerts.  Cells are twice as wide as the reach on every axis.  A
+    reading counts in its own cell and, if it lies within reach of the lower
+    border, in the cell below, so two readings within reach share a cell.
+
+    Buses parked at a depot, or all reporting (0, 0), crowd one cell.  Its
+    pairs are made in several tasks: one side is split by a hash of the bus,
+    the other copied to each part.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    x = F.lit(EARTH_RADIUS_METRES) * F.cos(lat) * F.cos(lon)
-    y = F.lit(EARTH_RADIUS_METRES) * F.cos(lat) * F.sin(lon)
-    z = F.lit(EARTH_RADIUS_METRES) * F.sin(lat)
-    keys = readings.select("route_id", "bus_id", _cell(x, radius_metres).alias("kx"),
-                           _cell(y, radius_metres).alias("ky"), _cell(z, radius_metres).alias("kz"),
-                           F.floor(F.col("t_ms") / F.lit(window_millis)).cast("bigint").alias("kt")).distinct()
-    down = F.array(F.lit(0), F.lit(-1))
-    for axis in ("kx", "ky", "kz", "kt"):
-        keys = (keys.select("*", F.explode(down).alias("_step"))
-                .withColumn(axis, F.col(axis) + F.col("_step")).drop("_step"))
-    keys = keys.distinct()
-    other = keys.withColumnRenamed("bus_id", "other_id")
-    near = (keys.join(other, ["route_id", "kx", "ky", "kz", "kt"]).where(F.col("bus_id") < F.col("other_id"))
-            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")))
-    return near.distinct()
-
-
-def pair_evaluations(readings: DataFrame, pairs: DataFrame, chunk_millis: int = 3_600_000) -> DataFrame:
-    """One row per reading and each other bus of a given pair already holding a position.
-
-    Columns: route_id, msg_partition, seq, bus_id_1, bus_id_2, t_ms (the
-    reading), other_t_ms (the other bus's position), distance_metres.
+    cells = readings.select("route_id", "bus_id", *[
+        F.array_distinct(F.array(F.floor(value / (2 * reach)), F.floor((value - reach) / (2 * reach)))).alias(name)
+        for name, value, reach in zip("xyzt", [*_surface(F.col("lat"), F.col("lon")), F.col("t_ms")],
+                                      [radius_metres + 1] * 3 + [window_millis + 1])])
+    for axis in "xyzt":
+        cells = cells.withColumn(axis, F.explode(axis))
+    cell = ["route_id", *"xyzt"]
+    shared = (cells.groupBy(*cell).agg(F.collect_set("bus_id").alias("buses")).where(F.size("buses") > 1)
+              .select(*cell, F.ceil(F.size("buses") / crowd).cast("int").alias("parts"),
+                      F.explode("buses").alias("bus_id")))
+    copied = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    split = shared.select(*cell, F.col("bus_id").alias("other_id"),
+                          F.pmod(F.xxhash64("bus_id"), "parts").cast("int").alias("part"))
+    return (copied.join(split, [*cell, "part"]).where(F.col("bus_id") < F.col("other_id"))
+            .select("route_id", F.col("bus_id").alias("bus_id_1"), F.col("other_id").alias("bus_id_2")).distinct())
+
+
+_CELL_SPAN = 1 << 20
+_NEIGHBOURS = [(x * _CELL_SPAN + y) * _CELL_SPAN + z for x, y, z in product((-1, 0, 1), repeat=3)]
+
+
+def _cell_id(lat: Column, lon: Column, radius_metres: float) -> Column:
+    """One number per cell of space, such that neighbouring cells differ by ``_NEIGHBOURS``."""
+    x, y, z = [F.floor(axis / (radius_metres + 1)).cast("bigint") for axis in _surface(lat, lon)]
+    return (x * _CELL_SPAN + y) * _CELL_SPAN + z
+
+
+def pair_hours(readings: DataFrame, pairs: DataFrame, radius_metres: float = CLOSE_METRES) -> DataFrame:
+    """For each pair and hour in which one of its buses reports: what is known, and whether they can be close.
+
+    Columns: pair keys, hour, before_1 and before_2 (last positions from
+    earlier hours), first_1 and first_2 (first report in the hour), near and
+    was_near (the same for the pair's hour before this one).
     """
-    sides = pairs.select(*PAIR_KEYS, F.explode(F.array(F.lit(1), F.lit(2))).alias("side"))
-    sides = sides.withColumn("bus_id", F.when(F.col("side") == 1, F.col("bus_id_1")).otherwise(F.col("bus_id_2")))
-    stream = readings.join(sides, ["route_id", "bus_id"]).withColumn("_chunk", time_chunk(F.col("t_ms"), chunk_millis))
-    position = F.struct("t_ms", "seq", "msg_partition", "lat", "lon")
-    latest = running(stream, PAIR_KEYS, "_chunk", ROUTE_ORDER, {
-        "_pos_1": (MAX, F.when(F.col("side") == 1, position)),
-        "_pos_2": (MAX, F.when(F.col("side") == 2, position)),
-    })
-    other = F.when(F.col("side") == 1, F.col("_pos_2")).otherwise(F.col("_pos_1"))
-    evaluated = latest.withColumn("_other", other).where(F.col("_other").isNotNull())
-    return evaluated.select(
-        "route_id", "msg_partition", "seq", "bus_id_1", "bus_id_2", "t_ms",
-        F.col("_other.t_ms").alias("other_t_ms"),
-        haversine_metres(F.col("lat"), F.col("lon"), F.col("_other.lat"), F.col("_other.lon"))
-        .alias("distance_metres"))
-
-
-def pair_distances(buses: DataFrame) -> DataFrame:
-    """Distance from each reading to the latest position of every other bus on its route."""
-    readings = stage(route_readings(buses), "pair-distance-readings")
-    evals = pair_evaluations(readings, all_pairs(readings))
-    return evals.select("route_id", "msg_partition", "seq", "bus_id_1", "bus_id_2",
-                        F.timestamp_millis("t_ms").alias("event_time"),
-                        F.timestamp_millis("other_t_ms").alias("other_event_time"), "distance_metres")
-
-
-def arming_outcomes(evals: DataFrame, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
+    position = F.struct(*ROUTE_ORDER, "lat", "lon")
+    hours = (readings.withColumn("hour", time_chunk(F.col("t_ms"), HOUR_MILLIS)).groupBy("route_id", "bus_id", "hour")
+             .agg(F.max(position).alias("last"), F.min("t_ms").alias("first"),
+                  F.collect_set(_cell_id(F.col("lat"), F.col("lon"), radius_metres)).alias("cells")))
+    sides = pairs.select(*PAIR_KEYS, F.posexplode(F.array("bus_id_1", "bus_id_2")).alias("side", "bus_id"))
+    both = hours.join(sides, ["route_id", "bus_id"]).groupBy(*PAIR_KEYS, "hour").agg(*[
+        F.max(F.when(F.col("side") == side - 1, F.col(name))).alias(f"{name}_{side}")
+        for side in (1, 2) for name in ("last", "first", "cells")])
+    in_order = Window.partitionBy(*PAIR_KEYS).orderBy("hour")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    known = both.select("*", *[F.last(f"last_{side}", ignorenulls=True).over(earlier).alias(f"before_{side}")
+                               for side in (1, 2)])
+
+    def places(side: int) -> Column:
+        before = F.col(f"before_{side}")
+        held = F.array_compact(F.array(_cell_id(before["lat"], before["lon"], radius_metres)))
+        return F.concat(F.coalesce(F.col(f"cells_{side}"), F.array().cast("array<bigint>")), held)
+
+    around = F.flatten(F.transform(places(2), lambda c: F.array(*[c + step for step in _NEIGHBOURS])))
+    marked = known.withColumn("near", F.arrays_overlap(places(1), around))
+    return marked.select(*PAIR_KEYS, "hour", "before_1", "before_2", "first_1", "first_2", "near",
+                         F.coalesce(F.lag("near").over(in_order), F.lit(False)).alias("was_near"))
+
+
+def pair_evaluations(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """The evaluations of each pair in its near hours, and one far row where a near hour is left.
+
+    Columns: pair keys, t_ms, seq and msg_partition of the reading, other_t_ms
+    (time of the other bus's position) and distance_metres.
+    """
+    sides = hours.where("near").select(*PAIR_KEYS, "hour", F.inline(F.array(
+        F.struct(F.lit(1).alias("side"), F.col("bus_id_1").alias("bus_id"), F.col("before_2").alias("before")),
+        F.struct(F.lit(2).alias("side"), F.col("bus_id_2").alias("bus_id"), F.col("before_1").alias("before")))))
+    rows = (readings.withColumn("hour", time_chunk(F.col("t_ms"), HOUR_MILLIS))
+            .join(sides, ["route_id", "bus_id", "hour"]))
+    position = F.struct(*ROUTE_ORDER, "lat", "lon")
+    so_far = Window.partitionBy(*PAIR_KEYS, "hour").orderBy(*ROUTE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    latest = [F.max(F.when(F.col("side") == side, position)).over(so_far) for side in (1, 2)]
+    other = F.greatest("before", F.when(F.col("side") == 1, latest[1]).otherwise(latest[0]))
+    near = (rows.withColumn("other", other).where(F.col("other").isNotNull())
+            .select(*PAIR_KEYS, *ROUTE_ORDER, F.col("other.t_ms").alias("other_t_ms"),
+                    haversine_metres(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
+                    .alias("distance_metres")))
+    left_at = F.least("first_1", "first_2")
+    parted = (hours.where(~F.col("near") & F.col("was_near") & F.col("before_1").isNotNull()
+                          & F.col("before_2").isNotNull())
+              .select(*PAIR_KEYS, left_at.alias("t_ms"), F.lit(0).cast("bigint").alias("seq"),
+                      F.lit(0).alias("msg_partition"), left_at.alias("other_t_ms"),
+                      F.lit(float("inf")).alias("distance_metres")))
+    return near.unionByName(parted)
+
+
+def arming_outcomes(evals: DataFrame, steps: Steps, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
                     fresh_millis: int = FRESH_MILLIS, chunk_millis: int = 3_600_000) -> DataFrame:
     """For every close evaluation: what happens if it arms the pair.
 
@@ -168,7 +184,7 @@ def arming_outcomes(evals: DataFrame, close_metres: float = CLOSE_METRES, hold_m
         "g": (SUM, F.lit(1)),
         "_far_n": (SUM, F.col("_far").cast("int")),
     })
-    counted = stage(counted.drop("_chunk"), "bunching-counted")
+    counted = steps.write(counted.drop("_chunk"), "counted")
     close = (counted.where(~F.col("_far"))
              .select(*PAIR_KEYS, F.col("_far_n").alias("run_id"), "g", "t_ms", "seq", "msg_partition",
                      "other_t_ms", "distance_metres"))
@@ -202,39 +218,43 @@ def arming_outcomes(evals: DataFrame, close_metres: float = CLOSE_METRES, hold_m
                         "deadline_ms", outcome.alias("outcome"), next_g.alias("next_g"), "distance_metres")
 
 
-def follow_chains(outcomes: DataFrame) -> DataFrame:
-    """Walk each run from its first evaluation through stale re-arms to its terminal outcome.
+def follow_chains(outcomes: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
+    """The alert at the end of each run's chain of stale deadlines, and the number of rounds it took.
 
-    Each round joins the still-open chains (at most one per run) to the
-    outcome table; rounds end when no chain is open.  Every chain moves
-    strictly forward inside a finite run, so the walk always ends.  The
-    outcome table and each frontier are staged to cut lineage.
+    Every link leads from a stale evaluation to the one that re-arms.  A round
+    lets each link skip to where its target's own link leads, which doubles its
+    reach, until no target has a link.
     """
-    table = stage(outcomes, "bunching-outcomes")
-    keys = [*PAIR_KEYS, "run_id"]
-    frontier = table.where(F.col("is_start"))
-    finished = []
-    while True:
-        finished.append(frontier.where(F.col("outcome") == ALERT))
-        open_chains = frontier.where((F.col("outcome") == STALE) & F.col("next_g").isNotNull())
-        step = stage(open_chains.select(*keys, F.col("next_g").alias("g")), "bunching-chain")
-        if step.isEmpty():
-            break
-        frontier = table.join(step, [*keys, "g"])
-    alerts = finished[0]
-    for part in finished[1:]:
-        alerts = alerts.unionByName(part)
-    return alerts
+    run = [*PAIR_KEYS, "run_id"]
+    links = steps.write(outcomes.where((F.col("outcome") == STALE) & F.col("next_g").isNotNull())
+                        .select(*run, "g", F.col("next_g").alias("to"), F.lit(True).alias("moved")), "links-0")
+    rounds = 0
+    while not links.where("moved").isEmpty():
+        ahead = links.select(*run, F.col("g").alias("to"), F.col("to").alias("further"))
+        skipped = links.drop("moved").join(ahead, [*run, "to"], "left")
+        rounds += 1
+        links = steps.write(skipped.select(*run, "g", F.coalesce("further", "to").alias("to"),
+                                           F.col("further").isNotNull().alias("moved")), f"links-{rounds}")
+        steps.remove(f"links-{rounds - 1}")
+    ends = (outcomes.where("is_start").select(*run, "g").join(links.drop("moved"), [*run, "g"], "left")
+            .select(*run, F.coalesce("to", "g").alias("g")))
+    alerts = steps.write(outcomes.where(F.col("outcome") == ALERT).join(ends, [*run, "g"]), "alerts")
+    steps.remove(f"links-{rounds}")
+    return alerts, rounds
 
 
 def bunching(buses: DataFrame, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
              fresh_millis: int = FRESH_MILLIS) -> DataFrame:
     """Bunching alerts: route, bus pair, deadline time and distance at firing (1 decimal, half-even)."""
-    readings = stage(route_readings(buses), "bunching-readings")
-    evals = stage(pair_evaluations(readings, candidate_pairs(readings, close_metres, fresh_millis)),
-                  "bunching-evaluations")
-    outcomes = arming_outcomes(evals, close_metres, hold_millis, fresh_millis)
-    alerts = follow_chains(outcomes)
+    steps = Steps(buses.sparkSession, "bunching")
+    readings = steps.write(route_readings(buses), "readings")
+    pairs = steps.write(candidate_pairs(readings, close_metres, fresh_millis), "pairs")
+    hours = steps.write(pair_hours(readings, pairs, close_metres), "hours")
+    evals = steps.write(pair_evaluations(readings, hours), "evaluations")
+    steps.remove("readings", "pairs", "hours")
+    outcomes = steps.write(arming_outcomes(evals, steps, close_metres, hold_millis, fresh_millis), "outcomes")
+    steps.remove("evaluations", "counted")
+    alerts, _ = follow_chains(outcomes, steps)
+    steps.remove("outcomes")
     return alerts.select("route_id", "bus_id_1", "bus_id_2", F.timestamp_millis("deadline_ms").alias("event_time"),
                          F.bround("distance_metres", 1).alias("distance_metres"))
-

@@ -12,11 +12,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citystream.functions.timestamps import utc_date
-
 from citystream.operators import quality as Q
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, Topic
@@ -62,7 +60,6 @@ def validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_shares(counts: DataFrame) -> DataFrame:
     """Per window: each type's count and share, plus a TOTAL row."""
-    from pyspark.sql import Window
     per_window = Window.partitionBy("window_start")
     typed = counts.select("window_start", "window_end", "error_type", "count",
                           Q.half_even_percent(F.col("count"), F.sum("count").over(per_window)).alias("percentage"))
@@ -73,59 +70,50 @@ def _window_shares(counts: DataFrame) -> DataFrame:
 
 
 def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                                 watermark: str = "1 hour", max_files_per_trigger: int | None = None) -> StreamRun:
+                                 max_files_per_trigger: int | None = None) -> StreamRun:
     """Count envelopes per 5-minute window of failure time and error type, with shares.
 
-    The counts are streaming state (update mode).  Each micro-batch's changed
-    counts are merged with the latest counts already emitted for the same
-    windows, so every emitted row carries the share of its window's current
-    total; re-running a batch emits the same rows.
+    Each micro-batch appends its envelopes, without their payloads, to a table
+    partitioned by hour, and counts the windows it touched again from that
+    table's distinct rows.  So an envelope counts however late it comes, a
+    repeated message or batch counts once, and the query keeps no state.
     """
     run = run or StreamRun.new(spark, "dlq_distribution_windows")
-    raw = _tagged(spark, data_dir, TOPICS, max_files_per_trigger)
-    raw = (raw.withWatermark("ingested_at", watermark)
-           .dropDuplicates(["_topic", "msg_partition", "msg_offset", "ingested_at"]))
-    envelopes = reduce(DataFrame.unionByName, [
-        Q.envelopes_from_validated(with_errors(raw.where(F.col("_topic") == t.name).drop("_topic"), t), t,
-                                   dedupe=False)
-        for t in TOPICS])
-    # failed_at is ingested_at renamed, so it carries the watermark declared above.
-    counts = (envelopes
-              .groupBy(F.window("failed_at", "5 minutes").alias("w"),
-                       F.coalesce("error_type", F.lit(Q.UNKNOWN)).alias("error_type"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "error_type",
-                      "count"))
-    out = run.path("emitted")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        # The sink is partitioned by window date; only the dates this batch touched are read back.
-        dates = [r[0] for r in changed.select(utc_date("window_start")).distinct().collect()]
-        before = read_or_empty(spark, out, _WINDOW_SCHEMA).where(F.col("window_date").isin(dates))
-        known = (latest_per_key(before.where(F.col("error_type") != Q.TOTAL).drop("window_date"),
-                                ["window_start", "error_type"])
-                 .join(changed.select("window_start").distinct(), "window_start", "left_semi")
-                 .join(changed.select("window_start", "error_type"), ["window_start", "error_type"], "left_anti")
-                 .select("window_start", "window_end", "error_type", "count"))
-        merged = known.unionByName(changed.select("window_start", "window_end", "error_type", "count"))
-        (_window_shares(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("window_date", utc_date("window_start"))
-         .write.mode("append").partitionBy("window_date").parquet(out))
-        changed.unpersist()
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(emit), run)
+    failures, emitted = run.path("failures"), run.path("emitted")
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        envelopes = reduce(DataFrame.unionByName, [
+            Q.envelopes_from_validated(with_errors(batch.where(F.col("_topic") == t.name).drop("_topic"), t), t,
+                                       dedupe=False)
+            for t in TOPICS])
+        new = envelopes.select("original_topic", "msg_partition", "seq", "error_index",
+                               F.coalesce("error_type", F.lit(Q.UNKNOWN)).alias("error_type"),
+                               F.window("failed_at", "5 minutes").alias("w"), F.lit(batch_id).alias("batch_id"),
+                               F.floor(F.unix_seconds("failed_at") / 3600).cast("bigint").alias("hour"))
+        new.write.mode("append").partitionBy("hour").parquet(failures)
+        kept = read_or_empty(spark, failures, new.schema)
+        touched = kept.where(F.col("batch_id") == batch_id).select("hour", "w").distinct().persist()
+        hours = [row.hour for row in touched.select("hour").distinct().collect()]  # so that only these are read
+        counts = (kept.where(F.col("hour").isin(hours)).join(touched, ["hour", "w"], "left_semi")
+                  .drop("batch_id").distinct()
+                  .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "error_type")
+                  .agg(F.count(F.lit(1)).alias("count")))
+        (_window_shares(counts).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(emitted))
+        touched.unpersist()
+
+    run_available(_tagged(spark, data_dir, TOPICS, max_files_per_trigger).writeStream.foreachBatch(recount), run)
     return run
 
 
 _WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, error_type string, count bigint, "
-                  "percentage double, batch_id bigint, window_date date")
+                  "percentage double, batch_id bigint")
 
 
 def dlq_distribution_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts and shares per 5-minute failure window and error type, with TOTAL rows."""
     run = run_dlq_distribution_windows(spark, data_dir)
-    emitted = read_or_empty(spark, run.path("emitted"), _WINDOW_SCHEMA).drop("window_date")
+    emitted = read_or_empty(spark, run.path("emitted"), _WINDOW_SCHEMA)
     return latest_per_key(emitted, ["window_start", "error_type"]).select(
         "window_start", "window_end", "error_type", "count", "percentage")
 

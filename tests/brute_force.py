@@ -37,24 +37,6 @@ def gridlock_alerts(rows, n=3, limit=180.0):
     return sorted(out)
 
 
-def pair_distances(rows):
-    """rows: (route, bus, t_ms, seq, partition, lat, lon); returns evaluation tuples."""
-    out = []
-    by_route = defaultdict(list)
-    for r in rows:
-        by_route[r[0]].append(r)
-    for route, readings in by_route.items():
-        pos = {}
-        for _, bus, t, seq, part, lat, lon in sorted(readings, key=lambda r: (r[2], r[3], r[4])):
-            pos[bus] = (t, lat, lon)
-            for other, (ot, olat, olon) in pos.items():
-                if other == bus:
-                    continue
-                b1, b2 = sorted([bus, other])
-                out.append((route, part, seq, b1, b2, t, ot, haversine(lat, lon, olat, olon)))
-    return out
-
-
 def bunching_alerts(rows, close=200.0, hold=300_000, fresh=90_000):
     """rows: (route, bus, t_ms, seq, partition, lat, lon); returns (route, b1, b2, deadline, distance)."""
     alerts = []

@@ -1,10 +1,11 @@
-"""Bus pair distances and bunching against a row-by-row model of the rules."""
+"""Bus bunching against a row-by-row model of the rules."""
 
 import random
 
 from pyspark.sql import functions as F
 
 from citystream.operators import bunching as B
+from citystream.sources.staging import Steps
 from tests import brute_force as BF
 
 BUS_SCHEMA = "msg_partition int, seq bigint, bus_id string, route_id string, lat double, lon double, t long"
@@ -23,24 +24,41 @@ def _to_model(spark, df):
     return sorted((r.route_id, r.bus_id_1, r.bus_id_2, r.ms, r.distance_metres) for r in rows)
 
 
-def test_distance_unit_cases():
-    assert 110 < BF.haversine(0, 0, 0.001, 0) < 112
+def test_parked_buses_with_rare_reports_take_few_rounds(spark):
+    # Two buses at one stop report every ten minutes for twelve hours, too rarely for fresh positions.
+    rows = [("N9", f"n{i % 2}", T0 + 600_000 * (i // 2), i, 0, 48.2 + 0.0003 * (i % 2), 16.37) for i in range(144)]
+    # Then both report every 20 s.
+    rows += [("N9", f"n{i % 2}", T0 + 600_000 * 72 + 10_000 * i, 144 + i, 0, 48.2 + 0.0003 * (i % 2), 16.37)
+             for i in range(90)]
+    steps = Steps(spark, "test-parked")
+    readings = B.route_readings(_buses(spark, rows))
+    evals = B.pair_evaluations(readings, B.pair_hours(readings, B.candidate_pairs(readings)))
+    alerts, rounds = B.follow_chains(steps.write(B.arming_outcomes(evals, steps), "outcomes"), steps)
+    assert rounds <= 8 and alerts.count() == 1
+    assert _to_model(spark, B.bunching(_buses(spark, rows))) == BF.bunching_alerts(rows)
 
 
-def test_incident_scenario(spark):
-    # Two R101 buses about 55.6 m apart, 13 readings each 30 s apart from T - 6 min, then a far bus at T + 10 min.
-    t = T0
+def test_pair_that_parts_and_meets_hours_later(spark):
     rows, seq = [], 0
-    for i in range(13):
-        for bus, lat in (("BUS-1", 12.9716), ("BUS-2", 12.9721)):
-            rows.append(("R101", bus, t - 360_000 + 30_000 * i, seq, 0, lat, 77.5946))
+    for minute in range(0, 600):
+        for bus in ("p", "q"):
+            # Together in the first and the last hours; in between q drives elsewhere, and p is silent for a while.
+            apart = 0.2 if bus == "q" and 65 <= minute < 430 else 0.0
+            if bus == "p" and 180 <= minute < 300:
+                continue
+            rows.append(("M", bus, T0 + 60_000 * minute, seq, 0, 48.2 + apart, 16.37))
             seq += 1
-    rows.append(("R101", "BUS-3", t + 600_000, seq, 0, 13.0716, 77.6946))
+    readings = B.route_readings(_buses(spark, rows))
+    hours = B.pair_hours(readings, B.candidate_pairs(readings)).collect()
+    assert sum(not h.near for h in hours) >= 4
     got = _to_model(spark, B.bunching(_buses(spark, rows)))
-    assert got == BF.bunching_alerts(rows)
-    assert len(got) == 1
-    route, b1, b2, ms, dist = got[0]
-    assert (route, b1, b2, ms) == ("R101", "BUS-1", "BUS-2", t - 60_000) and abs(dist - 55.6) < 1e-9
+    assert got == BF.bunching_alerts(rows) and len(got) == 2
+
+
+def test_crowded_cell_pairs_every_bus_once(spark):
+    rows = [("Z", f"z{i:02}", T0 + i, i, 0, 0.0, 0.0) for i in range(30)]
+    pairs = B.candidate_pairs(B.route_readings(_buses(spark, rows)), crowd=4).collect()
+    assert len(pairs) == len(set(pairs)) == 30 * 29 // 2
 
 
 def _pair_track(route, a, b, points, start_seq=0):
@@ -101,20 +119,11 @@ def test_random_routes_match_model(spark):
             rows.append((f"R{route}", bus, T0 + t * 1000 + rng.choice([0, 0, 1]), seq, rng.randint(0, 2),
                          12.97 + north[bus] / 111_195.0, 77.59))
             seq += 1
-    buses_df = _buses(spark, rows)
-    got = _to_model(spark, B.bunching(buses_df))
+    got = _to_model(spark, B.bunching(_buses(spark, rows)))
     expected = BF.bunching_alerts(rows)
     assert got == expected
     assert len(expected) > 5
 
-    dist = B.pair_distances(buses_df).select(
-        "route_id", "msg_partition", "seq", "bus_id_1", "bus_id_2", F.unix_millis("event_time").alias("t"),
-        F.unix_millis("other_event_time").alias("ot"), "distance_metres").collect()
-    got_d = sorted((r.route_id, r.msg_partition, r.seq, r.bus_id_1, r.bus_id_2, r.t, r.ot, round(r.distance_metres, 6))
-                   for r in dist)
-    exp_d = sorted((a, b, c, d, e, f, g, round(h, 6)) for a, b, c, d, e, f, g, h in BF.pair_distances(rows))
-    assert got_d == exp_d
-
 
 def test_candidate_pairs_keep_every_close_pair(spark):
     rng = random.Random(9)
