@@ -14,7 +14,7 @@ state store and is checkpointed with the query, so a restart resumes with it.
   the last offset applied, so a replayed or copied message is skipped; the
   counter of each row is its distance from the last reset, computed with
   numpy.
-* Bus bunching keeps, per route, each bus's latest position, the pairs that
+* Bus bunching keeps, per route and pair of bus classes, each bus's latest position, the pairs that
   are armed or alerted (idle pairs hold no state) and the readings not yet
   behind the 30-second watermark.  When the watermark passes, buffered
   readings and due deadlines are applied in event-time order (a deadline
@@ -23,7 +23,7 @@ state store and is checkpointed with the query, so a restart resumes with it.
 
 from __future__ import annotations
 
-import math
+import heapq
 from collections.abc import Iterator
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -129,12 +129,12 @@ class GridlockProcessor(StatefulProcessor):
         pass
 
 
-def _haversine(lat1, lon1, lat2, lon2) -> float:
-    p1, p2 = math.radians(lat1), math.radians(lat2)
-    a = (math.sin(math.radians(lat2 - lat1) / 2) ** 2
-         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
-    a = min(max(a, 0.0), 1.0)
-    return 2 * EARTH_RADIUS_METRES * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+def _haversine(lat: float, lon: float, lats: np.ndarray, lons: np.ndarray) -> np.ndarray:
+    """Great-circle distances in metres from one point to many."""
+    p1, p2 = np.radians(lat), np.radians(lats)
+    h = np.sin(np.radians(lats - lat) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lons - lon) / 2) ** 2
+    h = np.clip(h, 0.0, 1.0)
+    return 2 * EARTH_RADIUS_METRES * np.arctan2(np.sqrt(h), np.sqrt(1 - h))
 
 
 def _round_half_even(x: float, places: int = 1) -> float:
@@ -142,10 +142,103 @@ def _round_half_even(x: float, places: int = 1) -> float:
 
 
 ARMED, ALERTED = 1, 2
+#: The buses of a route are split into this many classes (see ``by_class_pair``).
+BUS_CLASSES = 4
+
+
+def by_class_pair(readings: DataFrame, classes: int = BUS_CLASSES) -> DataFrame:
+    """Split each route's buses into classes and send a reading to every pair of classes that holds its own.
+
+    Two buses of different classes meet in the group of these two classes, and
+    two of one class in the group of that class with itself, so each bus pair
+    belongs to one group and a busy route is spread over many tasks.  A reading
+    is copied ``classes`` times.  Adds low_class, high_class and bus_class.
+    """
+    return (readings.withColumn("bus_class", F.pmod(F.xxhash64("bus_id"), F.lit(classes)).cast("int"))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
+            .withColumn("low_class", F.least("bus_class", "met")).withColumn("high_class", F.greatest("bus_class", "met"))
+            .drop("met"))
+
+
+class _Fleet:
+    """Latest positions of a group's buses, as arrays, and the pairs that are armed or alerted."""
+
+    def __init__(self, positions: dict, pairs: dict, same_class: bool):
+        self.row = {bus: i for i, bus in enumerate(positions)}
+        self.buses = list(positions)
+        size = max(16, 2 * len(positions))
+        self.times, self.classes = np.zeros(size, "int64"), np.full(size, -1)
+        self.lats, self.lons = np.zeros(size), np.zeros(size)
+        for bus, (t, lat, lon, bus_class) in positions.items():
+            self._put(self.row[bus], t, lat, lon, bus_class)
+        self.same_class = same_class
+        self.pairs = pairs
+        self.partners: dict[str, set] = {}
+        for one, other in pairs:
+            self.partners.setdefault(one, set()).add(other)
+            self.partners.setdefault(other, set()).add(one)
+        self.deadlines = [(deadline, pair) for pair, (state, deadline) in pairs.items() if state == ARMED]
+        heapq.heapify(self.deadlines)
+
+    def _put(self, i: int, t: int, lat: float, lon: float, bus_class: int) -> None:
+        self.times[i], self.lats[i], self.lons[i], self.classes[i] = t, lat, lon, bus_class
+
+    def _forget(self, pair: tuple) -> None:
+        del self.pairs[pair]
+        self.partners[pair[0]].discard(pair[1])
+        self.partners[pair[1]].discard(pair[0])
+
+    def move(self, bus: str, t: int, lat: float, lon: float, bus_class: int, close: float, hold: int) -> None:
+        """Apply one reading: arm the pairs that are close and idle, forget those that are not close."""
+        if bus not in self.row:
+            self.row[bus] = len(self.buses)
+            self.buses.append(bus)
+            if len(self.buses) > len(self.times):
+                for name in ("times", "classes", "lats", "lons"):
+                    old = getattr(self, name)
+                    setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
+        mine, n = self.row[bus], len(self.buses)
+        self._put(mine, t, lat, lon, bus_class)
+        near = _haversine(lat, lon, self.lats[:n], self.lons[:n]) <= close
+        if not self.same_class:
+            near &= self.classes[:n] != bus_class
+        near[mine] = False
+        for other in [o for o in self.partners.get(bus, ()) if not near[self.row[o]]]:
+            self._forget(_pair(bus, other))
+        for i in np.flatnonzero(near):
+            pair = _pair(bus, self.buses[i])
+            if pair not in self.pairs:
+                deadline = max(t, int(self.times[i])) + hold
+                self.pairs[pair] = (ARMED, deadline)
+                self.partners.setdefault(pair[0], set()).add(pair[1])
+                self.partners.setdefault(pair[1], set()).add(pair[0])
+                heapq.heappush(self.deadlines, (deadline, pair))
+
+    def fire(self, before: int, fresh: int) -> Iterator[tuple]:
+        """Alerts of the deadlines earlier than ``before``, as (bus, bus, deadline, distance)."""
+        while self.deadlines and self.deadlines[0][0] < before:
+            deadline, pair = heapq.heappop(self.deadlines)
+            if self.pairs.get(pair) != (ARMED, deadline):
+                continue  # the buses parted in the meantime
+            i, j = self.row[pair[0]], self.row[pair[1]]
+            if min(self.times[i], self.times[j]) >= deadline - fresh:
+                distance = _haversine(self.lats[i], self.lons[i], self.lats[j:j + 1], self.lons[j:j + 1])[0]
+                self.pairs[pair] = (ALERTED, 0)
+                yield *pair, deadline, _round_half_even(float(distance))
+            else:
+                self._forget(pair)
+
+    def positions(self) -> Iterator[tuple]:
+        for i, bus in enumerate(self.buses):
+            yield bus, (int(self.times[i]), float(self.lats[i]), float(self.lons[i]), int(self.classes[i]))
+
+
+def _pair(one: str, other: str) -> tuple[str, str]:
+    return (one, other) if one < other else (other, one)
 
 
 class BusBunchingProcessor(StatefulProcessor):
-    """Per route: apply readings and deadlines in event-time order once the watermark passes them."""
+    """Per route and pair of bus classes: apply readings and deadlines in event-time order behind the watermark."""
 
     def __init__(self, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
                  fresh_millis: int = FRESH_MILLIS):
@@ -155,76 +248,49 @@ class BusBunchingProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.positions = handle.getMapState("positions", "bus_id string",
-                                            "t_ms long, seq long, msg_partition int, lat double, lon double")
+        self.positions = handle.getMapState("positions", "bus_id string", "t_ms long, lat double, lon double, bus_class int")
         self.pairs = handle.getMapState("pairs", "bus_id_1 string, bus_id_2 string", "state int, deadline long")
-        self.pending = handle.getListState("pending", "bus_id string, t_ms long, seq long, msg_partition int, "
-                                                      "lat double, lon double")
+        self.pending = handle.getListState("pending", "t_ms long, seq long, msg_partition int, bus_id string, "
+                                                      "lat double, lon double, bus_class int")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        buffered = [(r.bus_id, int(r.t_ms), int(r.seq), int(r.msg_partition), float(r.lat), float(r.lon))
-                    for r in pdf.itertuples(index=False)]
-        self.pending.appendList(buffered)
+        for pdf in rows:
+            self.pending.appendList([
+                (int(r.t_ms), int(r.seq), int(r.msg_partition), r.bus_id, float(r.lat), float(r.lon), int(r.bus_class))
+                for r in pdf.itertuples(index=False)])
         yield from self._advance(key, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         yield from self._advance(key, timerValues.getCurrentWatermarkInMs())
 
     def _advance(self, key, watermark: int) -> Iterator[pd.DataFrame]:
-        route = key[0]
-        pending = sorted(self.pending.get(), key=lambda r: (r[1], r[2], r[3])) if self.pending.exists() else []
-        due = [r for r in pending if r[1] <= watermark]
-        later = [r for r in pending if r[1] > watermark]
-        positions = {k[0]: v for k, v in self.positions.iterator()} if self.positions.exists() else {}
-        pairs = {k: list(v) for k, v in self.pairs.iterator()} if self.pairs.exists() else {}
-        alerts = []
-
-        def fire(limit: int, inclusive: bool) -> None:
-            while True:
-                armed = [(v[1], k) for k, v in pairs.items()
-                         if v[0] == ARMED and (v[1] <= limit if inclusive else v[1] < limit)]
-                if not armed:
-                    return
-                deadline, pair = min(armed)
-                a, b = positions[pair[0]], positions[pair[1]]
-                if min(a[0], b[0]) >= deadline - self.fresh_millis:
-                    dist = _haversine(a[3], a[4], b[3], b[4])
-                    alerts.append((route, pair[0], pair[1], deadline, _round_half_even(dist)))
-                    pairs[pair] = [ALERTED, 0]
-                else:
-                    del pairs[pair]
-
-        for bus, t, seq, part, lat, lon in due:
-            fire(t, inclusive=False)
-            positions[bus] = (t, seq, part, lat, lon)
-            for other, pos in positions.items():
-                if other == bus:
-                    continue
-                pair = (bus, other) if bus < other else (other, bus)
-                if _haversine(lat, lon, pos[3], pos[4]) <= self.close_metres:
-                    if pair not in pairs:
-                        pairs[pair] = [ARMED, max(t, pos[0]) + self.hold_millis]
-                else:
-                    pairs.pop(pair, None)
-        fire(watermark, inclusive=True)
+        route, low_class, high_class = key
+        pending = sorted(self.pending.get()) if self.pending.exists() else []
+        known = {k[0]: tuple(v) for k, v in self.positions.iterator()} if self.positions.exists() else {}
+        pairs = {tuple(k): tuple(v) for k, v in self.pairs.iterator()} if self.pairs.exists() else {}
+        fleet = _Fleet(known, pairs, same_class=low_class == high_class)
+        alerts, later = [], [r for r in pending if r[0] > watermark]
+        for t, _, _, bus, lat, lon, bus_class in pending[:len(pending) - len(later)]:
+            alerts.extend(fleet.fire(t, self.fresh_millis))
+            fleet.move(bus, t, lat, lon, bus_class, self.close_metres, self.hold_millis)
+        alerts.extend(fleet.fire(watermark + 1, self.fresh_millis))
 
         self.positions.clear()
-        for bus, pos in positions.items():
-            self.positions.updateValue((bus,), pos)
+        for bus, position in fleet.positions():
+            self.positions.updateValue((bus,), position)
         self.pairs.clear()
-        for pair, value in pairs.items():
-            self.pairs.updateValue(pair, tuple(value))
+        for pair, value in fleet.pairs.items():
+            self.pairs.updateValue(pair, value)
         self.pending.clear()
         if later:
             self.pending.put(later)
-        upcoming = [r[1] for r in later] + [v[1] for v in pairs.values() if v[0] == ARMED]
+        upcoming = [r[0] for r in later] + [deadline for state, deadline in fleet.pairs.values() if state == ARMED]
         for timer in self.handle.listTimers():
             self.handle.deleteTimer(timer)
         if upcoming:
             self.handle.registerTimer(min(upcoming))
-        yield pd.DataFrame(alerts, columns=["route_id", "bus_id_1", "bus_id_2", "deadline_ms", "distance_metres"]
-                           ).assign(event_time=lambda d: _utc(d["deadline_ms"]))[
+        found = pd.DataFrame(alerts, columns=["bus_id_1", "bus_id_2", "deadline_ms", "distance_metres"])
+        yield found.assign(route_id=route, event_time=_utc(found["deadline_ms"]))[
             ["route_id", "bus_id_1", "bus_id_2", "event_time", "distance_metres"]]
 
     def close(self) -> None:
@@ -252,7 +318,8 @@ def gridlock_alert_stream(spark: SparkSession, data_dir: str, max_files: int | N
         timeMode="None")
 
 
-def bunching_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def bunching_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                          classes: int = BUS_CLASSES) -> DataFrame:
     validated = with_errors(stream_landed(spark, data_dir, BUS_GPS, max_files), BUS_GPS)
     clean = validated.where(F.size("errors") == 0).select(*decoded_columns(BUS_GPS, ["bus_id", "route_id",
                                                                                       "lat", "lon"]))
@@ -260,18 +327,22 @@ def bunching_alert_stream(spark: SparkSession, data_dir: str, max_files: int | N
             .withWatermark("event_time", BUS_WATERMARK)
             .select("route_id", "bus_id", "msg_partition", "seq", "lat", "lon", "event_time",
                     F.unix_millis("event_time").alias("t_ms")))
-    return rows.groupBy("route_id").transformWithStateInPandas(
+    return by_class_pair(rows, classes).groupBy("route_id", "low_class", "high_class").transformWithStateInPandas(
         statefulProcessor=BusBunchingProcessor(), outputStructType=BUNCHING_OUTPUT, outputMode="Append",
         timeMode="EventTime")
 
 
-def run_alerts(spark: SparkSession, stream: DataFrame, job: str, run: StreamRun | None = None) -> StreamRun:
+def run_alerts(spark: SparkSession, stream: DataFrame, job: str, run: StreamRun | None = None,
+               copies: int = 1) -> StreamRun:
     """Run a detector stream on available input, appending its alerts as Parquet; return the run record.
 
     The run record holds the micro-batch count and the rows dropped by the
-    watermark (bunching only; the other detectors keep late rows).
+    watermark (bunching only; the other detectors keep late rows).  ``copies``
+    is how often the stream holds each reading, so that a dropped one counts
+    once.
     """
     run = run or StreamRun.new(spark, job)
+    run.copies = copies
     run_available(stream.writeStream.format("parquet").option("path", run.path("alerts")), run,
                   start_conf=STATE_STORE)
     return run
@@ -291,7 +362,7 @@ def gridlock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_bunching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bunching alerts of the continuous detector, up to the 30-second bus watermark."""
-    run = run_alerts(spark, bunching_alert_stream(spark, data_dir), "bus_bunching_stream")
+    run = run_alerts(spark, bunching_alert_stream(spark, data_dir), "bus_bunching_stream", copies=BUS_CLASSES)
     return read_or_empty(spark, run.path("alerts"), BUNCHING_OUTPUT)
 
 
@@ -311,6 +382,7 @@ def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun
     """
     from citystream.operators.incidents import incident_feed, incident_messages
     run = run or StreamRun.new(spark, "incident_feed_stream")
+    run.copies = BUS_CLASSES  # only the bus readings can be dropped
     feed = incident_feed(aqi_alert_stream(spark, data_dir, max_files_per_trigger),
                          gridlock_alert_stream(spark, data_dir, max_files_per_trigger),
                          bunching_alert_stream(spark, data_dir, max_files_per_trigger))

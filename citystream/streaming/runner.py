@@ -27,6 +27,7 @@ class StreamRun:
     dropped_by_watermark: int = 0
     batches: int = 0
     progress: list = field(default_factory=list)
+    copies: int = 1  # rows that the query's state holds for each reading
 
     @classmethod
     def new(cls, spark: SparkSession, job: str) -> "StreamRun":
@@ -46,6 +47,7 @@ class StreamRun:
             self.batches += 1
             for op in p.get("stateOperators", []) or []:
                 dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        dropped //= self.copies
         self.dropped_by_watermark += dropped
         log.info("%s: %d micro-batches, %d rows dropped by the watermark", self.folder, self.batches, dropped)
 

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from citystream.plans import energy as PE
@@ -139,7 +140,8 @@ def test_detectors_stream_in_micro_batches(spark):
         assert expected.count() > 0
 
 
-def test_bunching_stream_in_micro_batches(spark):
+@pytest.mark.parametrize("classes", [1, 4])
+def test_bunching_stream_in_micro_batches(spark, classes):
     folder = tempfile.mkdtemp(prefix="run-")
     rng = random.Random(4)
     rows, offset = [], 0
@@ -154,16 +156,20 @@ def test_bunching_stream_in_micro_batches(spark):
             rows.append((offset, route % 3, f"R{route}", payload, t))
             offset += 1
     rows.sort(key=lambda r: r[4])
-    write_landed(folder, "bus_gps_msgs", chunks(rows, 5))
+    complete = tempfile.mkdtemp(prefix="run-")
+    write_landed(complete, "bus_gps_msgs", [rows])
     watermark = max(r[4] for r in rows) - timedelta(seconds=30)
     expected = spark.createDataFrame(
-        PI.bus_bunching(spark, folder).where(F.col("event_time") <= F.lit(watermark)).collect(), SD.BUNCHING_OUTPUT)
+        PI.bus_bunching(spark, complete).where(F.col("event_time") <= F.lit(watermark)).collect(), SD.BUNCHING_OUTPUT)
+    batches = chunks(rows, 5)
     # A reading ten minutes behind the watermark arrives last; the stream drops and counts it.
-    late = rows[-1][4] - timedelta(minutes=10)
-    late_payload = dict(rows[0][3], timestamp=iso(late))
-    write_landed(folder, "bus_gps_msgs", [[(offset, 0, "R0", late_payload, rows[-1][4])]], first=5)
-    run = SD.run_alerts(spark, SD.bunching_alert_stream(spark, folder, 1), "bunching-test")
-    assert run.dropped_by_watermark >= 1
+    late_payload = dict(rows[0][3], timestamp=iso(rows[-1][4] - timedelta(minutes=10)))
+    batches.append([(offset, 0, "R0", late_payload, rows[-1][4])])
+    run = StreamRun.new(spark, "bunching-test")
+    for first, landed in ((0, batches[:3]), (3, batches[3:])):  # the second run resumes from the first one's state
+        write_landed(folder, "bus_gps_msgs", landed, first=first)
+        SD.run_alerts(spark, SD.bunching_alert_stream(spark, folder, 1, classes), "bunching-test", run, copies=classes)
+    assert run.dropped_by_watermark == 1
     live = read_or_empty(spark, run.path("alerts"), SD.BUNCHING_OUTPUT).distinct()
     assert run.batches >= 5 and expected.count() > 0
     assert live.exceptAll(expected).count() == 0 and expected.exceptAll(live).count() == 0
