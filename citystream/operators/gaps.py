@@ -1,21 +1,17 @@
 """Reporting gaps per device: how long each sensor, bus, junction or meter went silent.
 
-In event-time order a device's previous reading is the latest of its earlier
-readings, so the gap before each reading is its time minus the running max of
-earlier times.  The running max is the chunked prefix scan of
-``scan.running`` (hour chunks of event time), so a device that sends a large
-share of all readings is still spread over many tasks.
+Gaps inside an hour come from the readings of that hour, gaps across hours
+from each hour's first and last reading.  So a device that sends a large share
+of all readings is spread over many tasks, and only one row per device and
+hour goes further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citystream.operators.scan import MAX, running, time_chunk
-from citystream.sources.staging import stage
-
-EVENT_ORDER = ["t_us", "seq", "msg_partition"]
+from citystream.operators.scan import time_chunk
 
 
 def device_readings(decoded: DataFrame, topic: str, id_field: str) -> DataFrame:
@@ -31,16 +27,20 @@ def reporting_gaps(rows: DataFrame) -> DataFrame:
     The gap is null for a device with one reading; among equal largest gaps
     the earliest one is reported.  Rows of all topics are scanned together.
     """
-    rows = stage(rows.withColumn("_chunk", time_chunk(F.floor(F.col("t_us") / 1000))), "reporting-gaps-input")
-    scanned = running(rows, ["topic", "device_id"], "_chunk", EVENT_ORDER, {"_prev_us": (MAX, F.col("t_us"))},
-                      inclusive=False)
-    gap = F.col("t_us") - F.col("_prev_us")
-    return (scanned.groupBy("topic", "device_id")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.min("t_us").alias("_first"), F.max("t_us").alias("_last"),
-                 F.max(gap).alias("_gap"),
-                 F.max_by("_prev_us", F.struct(gap, -F.col("_prev_us"))).alias("_gap_start"))
-            .select("topic", "device_id", "readings",
-                    F.timestamp_micros("_first").alias("first_seen"), F.timestamp_micros("_last").alias("last_seen"),
-                    (F.col("_gap") / F.lit(1e6)).alias("max_gap_seconds"),
-                    F.timestamp_micros("_gap_start").alias("max_gap_start")))
+    device = ["topic", "device_id"]
+
+    def gap(since: Column, until: str) -> Column:
+        return F.when(since.isNotNull(), F.struct((F.col(until) - since).alias("us"), (-since).alias("start")))
+
+    hourly = rows.withColumn("hour", time_chunk(F.floor(F.col("t_us") / 1000)))
+    before = F.lag("t_us").over(Window.partitionBy(*device, "hour").orderBy("t_us"))
+    hours = (hourly.withColumn("gap", gap(before, "t_us")).groupBy(*device, "hour")
+             .agg(F.count(F.lit(1)).alias("readings"), F.min("t_us").alias("first"), F.max("t_us").alias("last"),
+                  F.max("gap").alias("gap")))
+    hour_before = F.lag("last").over(Window.partitionBy(*device).orderBy("hour"))
+    return (hours.withColumn("gap", F.greatest("gap", gap(hour_before, "first"))).groupBy(*device)
+            .agg(F.sum("readings").alias("readings"), F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.max("gap").alias("gap"))
+            .select(*device, "readings", F.timestamp_micros("first").alias("first_seen"),
+                    F.timestamp_micros("last").alias("last_seen"), (F.col("gap.us") / 1e6).alias("max_gap_seconds"),
+                    F.timestamp_micros(-F.col("gap.start")).alias("max_gap_start")))

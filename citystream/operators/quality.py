@@ -70,6 +70,14 @@ def dlq_envelopes(messages: DataFrame, topic: Topic) -> DataFrame:
     return envelopes_from_validated(with_errors(messages, topic), topic)
 
 
+def failures(messages: DataFrame, topic: Topic) -> DataFrame:
+    """Error type and time of every dead-letter envelope, without the payloads that reports do not need."""
+    rejected = (with_errors(messages, topic).where(F.size("errors") > 0)
+                .select("msg_partition", "msg_offset", "ingested_at", F.col("errors.error_type").alias("types"))
+                .distinct())
+    return rejected.select(F.explode("types").alias("error_type"), F.col("ingested_at").alias("failed_at"))
+
+
 def reconciliation(messages: DataFrame, topic: Topic) -> DataFrame:
     """Messages in, valid, rejected and dead-letter rows of one topic, as one row."""
     per_message = (with_errors(messages, topic)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citystream.operators import energy as E
 from citystream.operators.decode import decode
@@ -146,7 +147,8 @@ def publish_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     for name, decoded in (("smart_meters", inputs.smart_meters(spark, data_dir)),
                           ("traffic_signals", inputs.traffic_signals(spark, data_dir))):
         dated = decoded.withColumn("date", utc_date("event_time"))
-        dated.repartition("date").write.partitionBy("date").parquet(os.path.join(out_dir, name))
+        # A day is split by message offset, so that no task writes all of it.
+        dated.repartition("date", F.shiftright("seq", 20)).write.partitionBy("date").parquet(os.path.join(out_dir, name))
 
 
 def meter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,9 @@ def dlq_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dlq_distribution(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Error-type split of the dead-letter table in [start, end), with a TOTAL row."""
-    return Q.dlq_distribution(dlq_envelopes(spark, data_dir), start, end)
+    failures = (Q.failures(messages(spark, data_dir, AIR_QUALITY), AIR_QUALITY)
+                .unionByName(Q.failures(messages(spark, data_dir, BUS_GPS), BUS_GPS)))
+    return Q.dlq_distribution(failures, start, end)
 
 
 def validation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from citystream.operators.quality import decoded_columns
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import AIR_QUALITY
 from citystream.sources.reference import read_zone_profile
-from citystream.sources.streams import stream_landed
+from citystream.sources.streams import Source, stream_landed
 from citystream.streaming.runner import StreamRun, append_batch, latest_per_key, run_available
 
 WATERMARK = "20 minutes"
@@ -38,7 +38,7 @@ def rolling_windows(air_stream: DataFrame, watermark: str = WATERMARK) -> DataFr
 
 
 def run_health_advisories_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                                 max_files_per_trigger: int | None = None) -> StreamRun:
+                                 max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
     run = run or StreamRun.new(spark, "health_advisories_stream")
     zones = A.zone_profiles(read_zone_profile(spark, data_dir))
     write_rows = append_batch(run.path("emitted"))
@@ -49,7 +49,7 @@ def run_health_advisories_stream(spark: SparkSession, data_dir: str, run: Stream
         health_advisory_messages(advisories).write.mode("append").json(run.path("messages"))
         advisories.unpersist()
 
-    windows = rolling_windows(stream_landed(spark, data_dir, AIR_QUALITY, max_files_per_trigger))
+    windows = rolling_windows(stream_landed(spark, data_dir, AIR_QUALITY, max_files_per_trigger, source))
     run_available(windows.writeStream.outputMode("update").foreachBatch(emit), run)
     return run
 

@@ -40,7 +40,7 @@ from citystream.operators.quality import decoded_columns
 from citystream.operators.validate import with_errors
 from citystream.operators.detectors import AQI_THRESHOLD, RUN_LENGTH, WAIT_LIMIT_SEC
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, TRAFFIC_SIGNALS
-from citystream.sources.streams import stream_landed
+from citystream.sources.streams import Source, stream_landed
 from citystream.streaming.air import clean_air_rows
 from citystream.streaming.runner import StreamRun, read_or_empty, run_available
 
@@ -248,7 +248,8 @@ class BusBunchingProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.positions = handle.getMapState("positions", "bus_id string", "t_ms long, lat double, lon double, bus_class int")
+        self.positions = handle.getMapState("positions", "bus_id string",
+                                            "t_ms long, lat double, lon double, bus_class int")
         self.pairs = handle.getMapState("pairs", "bus_id_1 string, bus_id_2 string", "state int, deadline long")
         self.pending = handle.getListState("pending", "t_ms long, seq long, msg_partition int, bus_id string, "
                                                       "lat double, lon double, bus_class int")
@@ -297,8 +298,9 @@ class BusBunchingProcessor(StatefulProcessor):
         pass
 
 
-def aqi_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    air = clean_air_rows(stream_landed(spark, data_dir, AIR_QUALITY, max_files), ["sensor_id", "zone", "aqi"])
+def aqi_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                     source: Source | None = None) -> DataFrame:
+    air = clean_air_rows(stream_landed(spark, data_dir, AIR_QUALITY, max_files, source), ["sensor_id", "zone", "aqi"])
     rows = (air.where(F.col("sensor_id").isNotNull() & (F.col("aqi") > F.lit(AQI_THRESHOLD)))
             .select("msg_partition", "seq", "sensor_id", "zone", "aqi", F.unix_millis("event_time").alias("t_ms")))
     return rows.groupBy("sensor_id").transformWithStateInPandas(
@@ -306,8 +308,9 @@ def aqi_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None =
         timeMode="None")
 
 
-def gridlock_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    signals = decode_rows(stream_landed(spark, data_dir, TRAFFIC_SIGNALS, max_files), TRAFFIC_SIGNALS,
+def gridlock_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                          source: Source | None = None) -> DataFrame:
+    signals = decode_rows(stream_landed(spark, data_dir, TRAFFIC_SIGNALS, max_files, source), TRAFFIC_SIGNALS,
                           ["junction_id", "zone", "avg_wait_sec"])
     rows = (signals.where(F.col("junction_id").isNotNull() & F.col("avg_wait_sec").isNotNull()
                           & F.col("event_time").isNotNull())
@@ -319,8 +322,8 @@ def gridlock_alert_stream(spark: SparkSession, data_dir: str, max_files: int | N
 
 
 def bunching_alert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None,
-                          classes: int = BUS_CLASSES) -> DataFrame:
-    validated = with_errors(stream_landed(spark, data_dir, BUS_GPS, max_files), BUS_GPS)
+                          classes: int = BUS_CLASSES, source: Source | None = None) -> DataFrame:
+    validated = with_errors(stream_landed(spark, data_dir, BUS_GPS, max_files, source), BUS_GPS)
     clean = validated.where(F.size("errors") == 0).select(*decoded_columns(BUS_GPS, ["bus_id", "route_id",
                                                                                       "lat", "lon"]))
     rows = (clean.where(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull())
@@ -373,7 +376,7 @@ INCIDENT_SCHEMA = ("incident_type string, entity_id string, zone string, event_t
 
 
 def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamRun:
+                             max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
     """All three detectors as one streaming query writing one incident feed.
 
     Only the bus input carries a watermark, so quiet air or traffic inputs
@@ -383,9 +386,9 @@ def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun
     from citystream.operators.incidents import incident_feed, incident_messages
     run = run or StreamRun.new(spark, "incident_feed_stream")
     run.copies = BUS_CLASSES  # only the bus readings can be dropped
-    feed = incident_feed(aqi_alert_stream(spark, data_dir, max_files_per_trigger),
-                         gridlock_alert_stream(spark, data_dir, max_files_per_trigger),
-                         bunching_alert_stream(spark, data_dir, max_files_per_trigger))
+    feed = incident_feed(aqi_alert_stream(spark, data_dir, max_files_per_trigger, source),
+                         gridlock_alert_stream(spark, data_dir, max_files_per_trigger, source),
+                         bunching_alert_stream(spark, data_dir, max_files_per_trigger, source=source))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

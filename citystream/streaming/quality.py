@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from citystream.operators import quality as Q
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, Topic
-from citystream.sources.streams import stream_landed
+from citystream.sources.streams import Source, stream_landed
 from citystream.streaming.runner import StreamRun, latest_per_key, read_or_empty, run_available
 
 DLQ_SCHEMA = ("original_topic string, msg_partition int, seq bigint, error_index int, original_key string, "
@@ -26,8 +26,9 @@ DLQ_SCHEMA = ("original_topic string, msg_partition int, seq bigint, error_index
 TOPICS = [AIR_QUALITY, BUS_GPS]
 
 
-def _tagged(spark: SparkSession, data_dir: str, topics: list[Topic], max_files: int | None) -> DataFrame:
-    streams = [stream_landed(spark, data_dir, t, max_files).withColumn("_topic", F.lit(t.name)) for t in topics]
+def _tagged(spark: SparkSession, data_dir: str, topics: list[Topic], max_files: int | None,
+            source: Source | None = None) -> DataFrame:
+    streams = [stream_landed(spark, data_dir, t, max_files, source).withColumn("_topic", F.lit(t.name)) for t in topics]
     return reduce(DataFrame.unionByName, streams)
 
 
@@ -36,7 +37,7 @@ def clean_table(run: StreamRun, topic: Topic) -> str:
 
 
 def run_validation_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamRun:
+                          max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
     run = run or StreamRun.new(spark, "validation_stream")
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +49,7 @@ def run_validation_stream(spark: SparkSession, data_dir: str, run: StreamRun | N
             validated.unpersist()
         batch.unpersist()
 
-    run_available(_tagged(spark, data_dir, TOPICS, max_files_per_trigger).writeStream.foreachBatch(route), run)
+    run_available(_tagged(spark, data_dir, TOPICS, max_files_per_trigger, source).writeStream.foreachBatch(route), run)
     return run
 
 
@@ -70,7 +71,7 @@ def _window_shares(counts: DataFrame) -> DataFrame:
 
 
 def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                                 max_files_per_trigger: int | None = None) -> StreamRun:
+                                 max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
     """Count envelopes per 5-minute window of failure time and error type, with shares.
 
     Each micro-batch appends its envelopes, without their payloads, to a table
@@ -102,7 +103,7 @@ def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: Stream
          .write.mode("append").parquet(emitted))
         touched.unpersist()
 
-    run_available(_tagged(spark, data_dir, TOPICS, max_files_per_trigger).writeStream.foreachBatch(recount), run)
+    run_available(_tagged(spark, data_dir, TOPICS, max_files_per_trigger, source).writeStream.foreachBatch(recount), run)
     return run
 
 

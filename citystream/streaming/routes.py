@@ -20,7 +20,7 @@ from citystream.operators.quality import decoded_columns
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import BUS_GPS, ROUTE_SCHEDULE
 from citystream.sources.reference import read_route_file
-from citystream.sources.streams import stream_landed
+from citystream.sources.streams import Source, stream_landed
 from citystream.streaming.runner import StreamRun, run_available
 
 TABLE_COLUMNS = ["route_key", "route_name", "terminal", "scheduled_arrival_time", "source", "seq", "msg_partition"]
@@ -74,7 +74,7 @@ def seed_table(file_table: DataFrame) -> DataFrame:
 
 
 def run_route_table_merge(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamRun:
+                          max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
     run = run or StreamRun.new(spark, "route_table_merge_stream")
     if _latest_version(spark, run) is None:
         seed_table(R.route_file_table(read_route_file(spark, data_dir))).write.parquet(_version_path(run, 0))
@@ -91,7 +91,7 @@ def run_route_table_merge(spark: SparkSession, data_dir: str, run: StreamRun | N
         while len(written) > 2:
             _remove(spark, written.pop(0))
 
-    stream = stream_landed(spark, data_dir, ROUTE_SCHEDULE, max_files_per_trigger)
+    stream = stream_landed(spark, data_dir, ROUTE_SCHEDULE, max_files_per_trigger, source)
     run_available(stream.writeStream.foreachBatch(upsert), run)
     return run
 
@@ -107,7 +107,7 @@ def route_table_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_enrichment_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                          max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int | None = None, source: Source | None = None,
                           route_table: StreamRun | None = None) -> StreamRun:
     """Enrich each bus micro-batch with the route table as it is when the batch is processed.
 
@@ -130,7 +130,7 @@ def run_enrichment_stream(spark: SparkSession, data_dir: str, run: StreamRun | N
         (En.enrich(clean, routes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(run.path("enriched")))
 
-    stream = stream_landed(spark, data_dir, BUS_GPS, max_files_per_trigger)
+    stream = stream_landed(spark, data_dir, BUS_GPS, max_files_per_trigger, source)
     run_available(stream.writeStream.foreachBatch(enrich), run)
     return run
 

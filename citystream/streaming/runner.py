@@ -27,6 +27,7 @@ class StreamRun:
     dropped_by_watermark: int = 0
     batches: int = 0
     progress: list = field(default_factory=list)
+    trigger: dict = field(default_factory=lambda: {"availableNow": True})  # or {"processingTime": "10 seconds"}
     copies: int = 1  # rows that the query's state holds for each reading
 
     @classmethod
@@ -57,7 +58,10 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def run_available(writer, run: StreamRun, name: str = "query", state_partitions: int | None = None,
                   start_conf: dict[str, str] | None = None):
-    """Start a configured ``DataStreamWriter`` on all available input and wait for it to finish.
+    """Start a configured ``DataStreamWriter`` with the run's trigger and wait for it to finish.
+
+    The default trigger takes all available input and stops; with another one
+    the query runs until it is stopped.
 
     A stateful query fixes its number of state partitions (and its state
     store) when it first starts, and keeps them across restarts from the
@@ -74,7 +78,7 @@ def run_available(writer, run: StreamRun, name: str = "query", state_partitions:
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        query = writer.option("checkpointLocation", run.checkpoint(name)).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", run.checkpoint(name)).trigger(**run.trigger).start()
     finally:
         for key, value in previous.items():
             if value is None:

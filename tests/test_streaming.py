@@ -15,6 +15,7 @@ from citystream.plans import energy as PE
 from citystream.plans import incidents as PI
 from citystream.plans import quality as PQ
 from citystream.plans import routes as PR
+from citystream.sources.messages import MESSAGE_SCHEMA
 from citystream.streaming import detectors as SD
 from citystream.streaming import energy as SE
 from citystream.streaming import quality as SQ
@@ -272,3 +273,20 @@ def test_enrichment_stream_reads_merged_route_table(spark):
     rows = {r.bus_id: r for r in spark.read.parquet(run.path("enriched")).collect()}
     assert rows["B1"].route_name == "updated" and rows["B1"].schedule_match
     assert not rows["B2"].schedule_match and rows["B2"].route_name is None
+
+
+def test_job_reads_the_given_stream(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    reading = {"meter_id": "M", "ward_id": "W", "kwh_reading": 2.5, "voltage": 230, "power_factor": 1, "timestamp": iso(T0)}
+    write_landed(folder, "elsewhere", [[(0, 0, "M", reading, T0)]])
+    asked = []
+
+    def live(topic):
+        asked.append(topic.name)
+        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(os.path.join(folder, "elsewhere.parquet"))
+
+    run = StreamRun.new(spark, "source-test")
+    run.trigger = {"once": True}
+    SE.run_ward_energy_stream(spark, "unused", run, source=live)
+    assert asked == ["city.smart_meters"]
+    assert [r.total_kwh_consumed for r in spark.read.parquet(run.path("emitted")).collect()] == [2.5]
