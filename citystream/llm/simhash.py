@@ -162,29 +162,40 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def labelled_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with the smallest ``doc_id`` that has it (``first``) and its group's ``label``.
+
+    The label is the group's smallest fingerprint, so no two groups share it.
+    """
+    firsts = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
+    labels = connected(fingerprint_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
+    return firsts.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+
+
 def near_duplicate_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """``prints`` (``doc_id, fingerprint`` and any others) with ``component_id``.
 
     That is the smallest ``doc_id`` that can be reached over links, the
     document's own included.
     """
-    firsts = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    labels = connected(fingerprint_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
-    labelled = firsts.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    labelled = labelled_fingerprints(prints, max_distance)
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     members = labelled.join(smallest, "label").select("fingerprint", "component_id")
     return prints.drop("component_id").join(members, "fingerprint", "left")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest ``doc_id``."""
+    """``docs`` with one document of each group: that with the smallest ``doc_id``.
+
+    Documents without a ``doc_id``, or with a repeated one, are told apart by their text.
+    """
     row = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")),
                       F.md5(text_or_empty(F.col("text"))))
     prints = stage(with_fingerprints(docs.select("doc_id", "text"), words_per_shingle)
                    .select("doc_id", "fingerprint", row.alias("__row")), "simhash")
-    groups = near_duplicate_groups(prints, max_distance)
-    staying = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
-                                                 .alias("first")).select("first.__row")
+    labels = labelled_fingerprints(prints, max_distance).select("fingerprint", "label")
+    staying = (prints.join(labels, "fingerprint").groupBy("label")
+               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row"))
     one_copy = Window.partitionBy("__row").orderBy("__row")
     return (docs.withColumn("__row", row).join(staying, "__row", "left_semi")
             .withColumn("__copy", F.row_number().over(one_copy)).filter("__copy = 1")

@@ -101,3 +101,12 @@ def test_near_duplicate_filter(corpus):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 9]
+
+
+def test_near_duplicate_filter_keeps_unrelated_texts_with_missing_or_repeated_ids(corpus):
+    missing = ["rain fell on the harbour", "seven green bicycles", "prices rose again in March"]
+    repeated = ["a quiet street at night", "copper wires and glass"]
+    docs = corpus([*((None, t) for t in missing), (None, missing[0]), *((7, t) for t in repeated), (7, repeated[1])])
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [*((0, t) for t in missing), *((7, t) for t in repeated)])
