@@ -2,14 +2,15 @@
 
 The patterns find e-mail and IP addresses, card and phone numbers in their usual
 forms.  The random field adds what they miss.  It cuts the surroundings of digits,
-``@`` signs and access keys into segments, each either one ordinary token or a
-whole entity of at most ``ENTITY_TOKENS`` tokens.  Features look at a candidate as
+``@`` signs, access keys and named values (``password=...``) into segments, each either
+one ordinary token or a whole entity of at most ``ENTITY_TOKENS`` tokens.  Features look at a candidate as
 a whole (checksums, digit counts, what stands before it), and dynamic programming
 over all segmentations picks boundaries and kinds together.
 
 Its weights are fitted here, on windows from the corpus in which the patterns and
 the usual ways to write credentials mark the entities.  A corpus without any gives a
-field that adds nothing.  Spans of the patterns always stay; added spans never
+field that adds nothing.  Credentials written in a usual way are always found, however
+rare their form is in the corpus.  Spans of the patterns always stay; added spans never
 overlap them.  Positions are code points, ends exclusive.  A null text is empty.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -96,8 +97,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 _TRIGGER = re.compile("[0-9@]+|(?:AKIA|ASIA)[A-Z]{16}")
 _TOKEN = re.compile(r"\w+|\s+|[^\w\s]")
-_CREDENTIAL = re.compile(r"""(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b)\s{0,3}[=:]\s{0,3}["']?([\w+/-]{8,80})"""
-                         r"""|\b((?:AKIA|ASIA)[0-9A-Z]{16})\b""")
+#: Names of credentials, and a name with the signs up to its value.
+_NAMES = "password|passwd|pwd|token|secret|api_?key"
+_NAMED = rf"""(?ai:{_NAMES})["']?\s{{0,3}}[=:]\s{{0,3}}["']?"""
+_VALUE = re.compile(_NAMED + r"([\w+/-]+)")
+_CREDENTIAL = re.compile(_NAMED + r"([\w+/-]{8,})|\b((?:AKIA|ASIA)[0-9A-Z]{16})\b")
 _KEYWORD = re.compile(r"(?i:password|passwd|pwd|token|secret|key|login|auth|bearer)\W{1,6}$")
 _MAIL_SHAPE = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 _QUAD = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
@@ -108,13 +112,22 @@ _FEATURES = ("any", "mail shape", "has @", "address", "quad", "checksum", "plus"
 _DIGIT_STEPS, _LENGTH_STEPS = (1, 4, 8, 10, 12, 14, 20), (6, 12, 16, 24, 40)
 
 
+def names_credentials(text: str) -> bool:
+    """Whether a credential's name may be in the text; much faster than the patterns."""
+    lower = text.lower()
+    return any(name in lower for name in ("password", "passwd", "pwd", "token", "secret", "api"))
+
+
 def windows(text: str) -> list[tuple[int, int]]:
-    """Stretches of text around digits and ``@`` signs; nearby ones are one stretch."""
+    """Stretches of text around digits, ``@`` signs and named values; nearby ones are one stretch."""
     found: list[tuple[int, int]] = []
-    for trigger in _TRIGGER.finditer(text):
-        start, end = max(0, trigger.start() - AROUND), trigger.end() + AROUND
+    triggers = [m.span() for m in _TRIGGER.finditer(text)]
+    if names_credentials(text):
+        triggers = sorted(triggers + [m.span() for m in _VALUE.finditer(text)])
+    for first, last in triggers:
+        start, end = max(0, first - AROUND), last + AROUND
         if found and start <= found[-1][1]:
-            found[-1] = found[-1][0], end
+            found[-1] = found[-1][0], max(end, found[-1][1])
         else:
             found.append((start, end))
     return found
@@ -144,10 +157,11 @@ class Window(NamedTuple):
 
 def read_window(text: str, start: int, end: int) -> Window:
     tokens = [(m.start(), m.end()) for m in _TOKEN.finditer(text, start, min(end, len(text)))]
-    # per token: may an entity begin or end here, does it hold a digit or @, does it break the line
+    named = {m.start(1) for m in _VALUE.finditer(text, start, min(end, len(text)))}
+    # per token: may an entity begin or end here, does it hold a digit or @ or begin a named value, does it break the line
     opens = [text[a].isalnum() or text[a] in "+(" for a, _ in tokens]
     closes = [text[b - 1].isalnum() for _, b in tokens]
-    marked = [bool(_TRIGGER.search(text, a, b)) for a, b in tokens]
+    marked = [a in named or bool(_TRIGGER.search(text, a, b)) for a, b in tokens]
     breaks = ["\n" in text[a:b] for a, b in tokens]
     ending: list[list] = [[] for _ in tokens]
     for last, (_, b) in enumerate(tokens):
@@ -214,9 +228,14 @@ def gradient(window: Window, truth: set[Span], weights: np.ndarray) -> np.ndarra
     return change
 
 
+def credential_spans(text: str) -> set[Span]:
+    """Credentials written in a usual way: a value after its name, or an access key."""
+    return {Span(m.start(m.lastindex), 4, m.end(m.lastindex)) for m in _CREDENTIAL.finditer(text)}
+
+
 def marked_spans(text: str) -> set[Span]:
     """Entities that the patterns and the usual ways to write credentials mark in a text."""
-    secrets = {Span(m.start(m.lastindex), 4, m.end(m.lastindex)) for m in _CREDENTIAL.finditer(text)}
+    secrets = credential_spans(text)
     return secrets | {s for s in pattern_spans(text) if not any(s.start < o.end and o.start < s.end for o in secrets)}
 
 
@@ -240,20 +259,28 @@ def sample_windows(docs: DataFrame) -> list[str]:
     def cut(texts: pd.Series) -> pd.Series:
         return pd.Series([[t[a:b] for a, b in windows(t)] for t in texts], dtype=object)
 
-    found = (docs.filter(F.col("text").rlike(_TRIGGER.pattern)).select(F.explode(cut("text")).alias("window"))
+    found = (docs.filter(F.col("text").rlike(f"{_TRIGGER.pattern}|(?i:{_NAMES})")).select(F.explode(cut("text")).alias("window"))
              .filter(F.length("window") <= 8 * AROUND).distinct())
     return [row["window"] for row in found.orderBy(F.xxhash64("window"), "window").limit(FITTED_WINDOWS).collect()]
 
 
 def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
-    """Spans of the patterns, and these together with the spans that the field adds."""
+    """Spans of the patterns, and these together with the credentials and the spans that the field adds."""
     found = windows(text)
     if not found:
         return [], []
     fixed = pattern_spans(text)
-    added = [s for start, end in found for s in best_spans(read_window(text, start, end), weights)
-             if not any(s.start < o.end and o.start < s.end for o in fixed)]
-    return fixed, sorted(fixed + added)
+
+    def added(spans: Iterable[Span]) -> list[Span]:
+        return [s for s in spans if not any(s.start < o.end and o.start < s.end for o in fixed)]
+
+    def outside(spans: list[Span], others: list[Span]) -> list[Span]:
+        return [s for s in spans if not any(o.start <= s.start and s.end <= o.end for o in others)]
+
+    guessed = added(s for start, end in found for s in best_spans(read_window(text, start, end), weights))
+    # Of a credential and a guess, the longer one stays.
+    secrets = outside(added(credential_spans(text)), guessed)
+    return fixed, sorted(fixed + secrets + outside(guessed, secrets))
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
