@@ -39,7 +39,9 @@ from citystream.sources.staging import stage
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of words that each Python worker remembers, about.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
+#: Characters of text after which the new words met so far are aligned together.
+TOGETHER = 500_000
 #: The most common pairs of ids, whose counts are sent to every task.
 COMMON_PAIRS = 1_000_000
 #: Pairs that a counting task holds before it merges equal ones, and before it passes them on.
@@ -214,25 +216,32 @@ class Aligner:
     def __init__(self, first: TokenSide, second: TokenSide):
         self._sides, self._known, self._held = (first, second), {}, 0
 
-    def align(self, texts: Iterable[str]) -> pd.DataFrame:
+    def align(self, texts: Iterable[str | None]) -> pd.DataFrame:
         """``n_first, n_second, n_groups, groups, links`` of each text."""
-        cut = [_WORDS.findall(" " + text) if text else [] for text in texts]
+        rows, cut, size = [], [], 0
+        for text in texts:
+            cut.append(_WORDS.findall(" " + text) if text else [])
+            size += len(text or "")
+            if size > TOGETHER:
+                rows += self._join(cut)
+                cut, size = [], 0
+        return pd.DataFrame([*rows, *self._join(cut)], columns=["n_first", "n_second", "n_groups", "groups", "links"])
+
+    def _join(self, texts: list[list[str]]) -> Iterator[tuple[int, int, int, str, bytes]]:
         if self._held > REMEMBERED:
             self._known, self._held = {}, 0
-        new = list(set().union(*cut).difference(self._known))
+        new = list(set().union(*texts).difference(self._known))
         self._known.update(zip(new, align_words(new, *self._sides)))
         self._held += sum(map(len, new))
-        rows = []
-        for words in cut:
+        for words in texts:
             found = list(map(self._known.__getitem__, words))
             if not found or None in found:
-                rows.append((0, 0, 0, "", b""))
+                yield 0, 0, 0, "", b""
                 continue
             sizes, groups, links = zip(*found)
             n_first, groups, links = sum(sizes), b"".join(groups), b"".join(links)
             n_groups = groups.count(b";")
-            rows.append((n_first, len(links) // 8 + n_groups - n_first, n_groups, groups[:-1].decode(), links))
-        return pd.DataFrame(rows, columns=["n_first", "n_second", "n_groups", "groups", "links"])
+            yield n_first, len(links) // 8 + n_groups - n_first, n_groups, groups[:-1].decode(), links
 
 
 _ALIGNERS: dict[int, Aligner] = {}
