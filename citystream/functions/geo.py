@@ -21,12 +21,3 @@ def haversine_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
     a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
     return F.lit(2 * EARTH_RADIUS_METRES) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
-
-
-def pair_first(a: Column, b: Column) -> Column:
-    """The smaller of two ids in code-point order: pairs are unordered."""
-    return F.least(a, b)
-
-
-def pair_second(a: Column, b: Column) -> Column:
-    return F.greatest(a, b)

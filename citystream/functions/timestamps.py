@@ -41,11 +41,6 @@ def is_iso_text(text: Column) -> Column:
     return iso_instant(text).isNotNull()
 
 
-def truncate_millis(ts: Column) -> Column:
-    """Drop sub-millisecond digits, as detectors compare times in whole milliseconds."""
-    return F.timestamp_millis(F.unix_millis(ts))
-
-
 def iso_seconds_text(ts: Column) -> Column:
     """UTC text to the second, e.g. 2026-05-04T11:30:00Z."""
     return F.date_format(_utc_wall(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")

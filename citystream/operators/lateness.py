@@ -4,8 +4,8 @@ A streaming job's watermark is the largest event time seen so far minus a
 delay.  In arrival order (ingested_at, then msg_partition, then seq) a row is
 late when its event time is earlier than the watermark formed by the rows
 that arrived before it.  The running maximum over the whole topic is computed
-with the chunked prefix scan, chunked by second of arrival, so the topic is
-never one task.
+with the chunked prefix scan over equal parts of the arrival order, so neither
+a topic nor a bulk load with one arrival time is ever one task.
 """
 
 from __future__ import annotations
@@ -27,16 +27,17 @@ def arrivals(decoded: DataFrame, topic: str, delay_seconds: float) -> DataFrame:
                     F.lit(int(delay_seconds * 1_000_000)).alias("delay_us")))
 
 
-def late_rows(rows: DataFrame, chunk_millis: int = 1000, outer_chunk_bits: int = 12) -> DataFrame:
+def late_rows(rows: DataFrame, chunk_bits: int = 18, outer_chunk_bits: int = 12) -> DataFrame:
     """Per topic of ``arrivals`` rows: rows, late rows and the largest miss in seconds (0 when none).
 
-    Rows of all topics are scanned together, keyed by topic.  They are
-    chunked by arrival time (``chunk_millis``), and chunk prefixes by groups
-    of ``2^outer_chunk_bits`` chunks, so neither level is one task per topic.
+    Rows of all topics are scanned together, keyed by topic.  They are sorted
+    into ranges whose borders Spark takes from a sample, and numbered; chunks
+    hold at most ``2^chunk_bits`` numbers, and chunk prefixes are computed by
+    groups of ``2^outer_chunk_bits`` chunks.
     """
-    rows = rows.withColumn("_chunk", F.floor(F.unix_micros("ingested_at") / F.lit(chunk_millis * 1000))
-                           .cast("bigint"))
-    rows = stage(rows, "lateness-input")
+    order = ["topic", *ARRIVAL_ORDER]
+    rows = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .withColumn("_chunk", F.shiftright(F.monotonically_increasing_id(), chunk_bits)), "lateness-input")
     scanned = running(rows, ["topic"], "_chunk", ARRIVAL_ORDER, {"_max_before": (MAX, F.col("t_us"))},
                       inclusive=False, outer_chunk_bits=outer_chunk_bits)
     miss_us = F.col("_max_before") - F.col("delay_us") - F.col("t_us")

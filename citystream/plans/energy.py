@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citystream.operators import energy as E
 from citystream.operators.decode import decode
 from citystream.plans import inputs
+from citystream.sources.archive import write_corrections
 from citystream.sources.messages import SMART_METERS
 from citystream.sources.reference import read_feeder_assignments
 from citystream.sources.staging import stage
@@ -53,14 +54,12 @@ def ward_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.energy_backfill(stage(E.complete_readings(readings), "backfill-readings"))
 
 
-def write_corrected_archive(archive: DataFrame, backfill: DataFrame, path: str) -> None:
-    """Write the archive with its corrected windows to a new folder, partitioned by ward and date.
+def correct_archive(spark: SparkSession, data_dir: str, corrections: str) -> None:
+    """Correct the archived windows that got late readings; ``read_archive`` then shows them so.
 
-    The old archive stays as it is.  Correcting an archive that is already
-    corrected gives the same windows again.
+    Only partitions of the wards and dates concerned get new files in the folder ``corrections``.
     """
-    (E.corrected_archive(archive, backfill).repartition("ward_id", "date")
-     .write.partitionBy("ward_id", "date").parquet(path))
+    write_corrections(ward_energy_backfill(spark, data_dir), corrections)
 
 
 def feeder_energy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 MESSAGE_ID = ["msg_partition", "msg_offset"]
 
 
@@ -47,17 +48,17 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def read_messages(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
-    """The landed messages of a topic, as stored (copies included)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, topic.table))
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept objects with a repeated key, as other parsers do; the last value counts.
 
+    Such a payload is a JSON object, so it must not be rejected.  This changes
+    the setting of the whole session, unless the session has one of its own.
+    """
+    if spark.conf.get(REPEATED_KEYS_CONF, "false") == "false":
+        spark.conf.set(REPEATED_KEYS_CONF, "true")
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Drop landed copies: one row per (msg_partition, msg_offset).
 
-    Rows equal in message id are identical copies, so a ``distinct`` over the
-    whole row removes exactly the copies.  It runs as a hash aggregate that
-    combines map-side; its shuffle is keyed by rows that are close to unique,
-    so no single task ever receives a hot key.
-    """
-    return messages.distinct()
+def read_messages(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
+    """The landed messages of a topic, as stored (copies included)."""
+    accept_repeated_keys(spark)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, topic.table))

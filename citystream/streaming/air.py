@@ -18,6 +18,7 @@ from citystream.operators.quality import decoded_columns
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import AIR_QUALITY
 from citystream.sources.reference import read_zone_profile
+from citystream.sources.sinks import MessageSink, folder_sink
 from citystream.sources.streams import Source, stream_landed
 from citystream.streaming.runner import StreamRun, append_batch, latest_per_key, run_available
 
@@ -38,15 +39,18 @@ def rolling_windows(air_stream: DataFrame, watermark: str = WATERMARK) -> DataFr
 
 
 def run_health_advisories_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                                 max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
+                                 max_files_per_trigger: int | None = None, source: Source | None = None,
+                                 sink: MessageSink | None = None) -> StreamRun:
+    """Advisories go to ``sink``, by default a folder of the run, and as rows to the run's ``emitted`` table."""
     run = run or StreamRun.new(spark, "health_advisories_stream")
+    sink = sink or folder_sink(run.path("messages"))
     zones = A.zone_profiles(read_zone_profile(spark, data_dir))
     write_rows = append_batch(run.path("emitted"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         advisories = A.health_advisories(batch, zones, checked=True).persist()
         write_rows(advisories, batch_id)
-        health_advisory_messages(advisories).write.mode("append").json(run.path("messages"))
+        sink(health_advisory_messages(advisories), batch_id)
         advisories.unpersist()
 
     windows = rolling_windows(stream_landed(spark, data_dir, AIR_QUALITY, max_files_per_trigger, source))

@@ -14,9 +14,10 @@ state store and is checkpointed with the query, so a restart resumes with it.
   the last offset applied, so a replayed or copied message is skipped; the
   counter of each row is its distance from the last reset, computed with
   numpy.
-* Bus bunching keeps, per route and pair of bus classes, each bus's latest position, the pairs that
-  are armed or alerted (idle pairs hold no state) and the readings not yet
-  behind the 30-second watermark.  When the watermark passes, buffered
+* Bus bunching keeps, per route and pair of bus classes, each bus's latest position in a grid of cells,
+  the pairs that are armed or alerted (idle pairs hold no state) and the readings not yet
+  behind the 30-second watermark.  A reading reads and writes only the cells around the bus
+  and its pairs.  When the watermark passes, buffered
   readings and due deadlines are applied in event-time order (a deadline
   after the readings at its own time), exactly as the batch detector does.
 """
@@ -36,10 +37,12 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from citystream.functions.geo import EARTH_RADIUS_METRES
 from citystream.operators.bunching import CLOSE_METRES, FRESH_MILLIS, HOLD_MILLIS
 from citystream.operators.decode import decode_rows
+from citystream.operators.messages import row_messages
 from citystream.operators.quality import decoded_columns
 from citystream.operators.validate import with_errors
 from citystream.operators.detectors import AQI_THRESHOLD, RUN_LENGTH, WAIT_LIMIT_SEC
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, TRAFFIC_SIGNALS
+from citystream.sources.sinks import MessageSink, folder_sink
 from citystream.sources.streams import Source, stream_landed
 from citystream.streaming.air import clean_air_rows
 from citystream.streaming.runner import StreamRun, read_or_empty, run_available
@@ -47,6 +50,8 @@ from citystream.streaming.runner import StreamRun, read_or_empty, run_available
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BUS_WATERMARK = "30 seconds"
 
+#: What an alert is about.
+ENTITIES = {"sensor_id", "junction_id", "route_id"}
 AQI_OUTPUT = "msg_partition int, seq bigint, sensor_id string, zone string, event_time timestamp, aqi double"
 GRIDLOCK_OUTPUT = ("msg_partition int, seq bigint, junction_id string, zone string, event_time timestamp, "
                    "avg_wait_sec double")
@@ -160,77 +165,126 @@ def by_class_pair(readings: DataFrame, classes: int = BUS_CLASSES) -> DataFrame:
             .drop("met"))
 
 
+#: Rows of grid cells per degree of latitude: cells are about 222 m high, more than the distance that counts as close.
+CELL_ROWS = 500
+
+
+def _columns(row: int) -> int:
+    """Cells in one row of the grid around the earth, none narrower than they are high."""
+    widest = min(90.0, max(abs(row), abs(row + 1)) / CELL_ROWS)
+    return max(1, int(360 * CELL_ROWS * np.cos(np.radians(widest))))
+
+
+def _cell(lat: float, lon: float, up: int = 0) -> tuple[int, int]:
+    """The cell of a position, or the one that lies ``up`` rows from it at the same longitude."""
+    row = int(np.floor(lat * CELL_ROWS)) + up
+    return row, int((lon + 180) % 360 / 360 * _columns(row))
+
+
+def _cells_around(lat: float, lon: float) -> set[tuple[int, int]]:
+    """The cells that hold every position within one cell's height."""
+    near = [_cell(lat, lon, up) for up in (-1, 0, 1)]
+    return {(row, (column + step) % _columns(row)) for row, column in near for step in (-1, 0, 1)}
+
+
+class _Entries:
+    """A map state of which single entries are read when they are needed and written back when they changed."""
+
+    def __init__(self, state):
+        self._state, self._is_empty = state, not state.exists()
+        self._known: dict[tuple, tuple | None] = {}
+        self._changed: set[tuple] = set()
+
+    def get(self, *key) -> tuple | None:
+        if key not in self._known:
+            found = None if self._is_empty or not self._state.containsKey(key) else self._state.getValue(key)
+            self._known[key] = found and tuple(found)
+        return self._known[key]
+
+    def put(self, key: tuple, value: tuple | None) -> None:
+        self._known[key] = value
+        self._changed.add(key)
+
+    def write_back(self) -> None:
+        for key in self._changed:
+            if self._known[key] is not None:
+                self._state.updateValue(key, self._known[key])
+            elif not self._is_empty and self._state.containsKey(key):
+                self._state.removeKey(key)
+
+
 class _Fleet:
-    """Latest positions of a group's buses, as arrays, and the pairs that are armed or alerted."""
-
-    def __init__(self, positions: dict, pairs: dict, same_class: bool):
-        self.row = {bus: i for i, bus in enumerate(positions)}
-        self.buses = list(positions)
-        size = max(16, 2 * len(positions))
-        self.times, self.classes = np.zeros(size, "int64"), np.full(size, -1)
-        self.lats, self.lons = np.zeros(size), np.zeros(size)
-        for bus, (t, lat, lon, bus_class) in positions.items():
-            self._put(self.row[bus], t, lat, lon, bus_class)
-        self.same_class = same_class
-        self.pairs = pairs
-        self.partners: dict[str, set] = {}
-        for one, other in pairs:
-            self.partners.setdefault(one, set()).add(other)
-            self.partners.setdefault(other, set()).add(one)
-        self.deadlines = [(deadline, pair) for pair, (state, deadline) in pairs.items() if state == ARMED]
+    """Latest positions of a group's buses, by grid cell, and the pairs that are armed or alerted.
+
+    Only the surroundings of the buses that move are read and written.
+    """
+
+    def __init__(self, cells: _Entries, places: _Entries, partners: _Entries, deadlines: list[tuple], same_class: bool):
+        self.cells, self.places, self.partners, self.same_class = cells, places, partners, same_class
+        self.deadlines = deadlines
         heapq.heapify(self.deadlines)
 
-    def _put(self, i: int, t: int, lat: float, lon: float, bus_class: int) -> None:
-        self.times[i], self.lats[i], self.lons[i], self.classes[i] = t, lat, lon, bus_class
+    def _buses(self, cell: tuple) -> dict[str, tuple]:
+        """Time, latitude, longitude and class of each bus in a cell."""
+        found = self.cells.get(*cell)
+        return {bus: tuple(rest) for bus, *rest in found[0]} if found else {}
+
+    def _put_buses(self, cell: tuple, buses: dict[str, tuple]) -> None:
+        self.cells.put(cell, ([(bus, *rest) for bus, rest in buses.items()],) if buses else None)
+
+    def _partners(self, bus: str) -> dict[str, tuple]:
+        """State and deadline of each pair that a bus is in."""
+        found = self.partners.get(bus)
+        return {other: tuple(rest) for other, *rest in found[0]} if found else {}
 
-    def _forget(self, pair: tuple) -> None:
-        del self.pairs[pair]
-        self.partners[pair[0]].discard(pair[1])
-        self.partners[pair[1]].discard(pair[0])
+    def _put_pair(self, one: str, other: str, value: tuple | None) -> None:
+        for bus, partner in ((one, other), (other, one)):
+            pairs = {name: rest for name, rest in self._partners(bus).items() if name != partner}
+            if value:
+                pairs[partner] = value
+            self.partners.put((bus,), ([(name, *rest) for name, rest in pairs.items()],) if pairs else None)
+
+    def _position(self, bus: str) -> tuple:
+        return self._buses(self.places.get(bus))[bus]
 
     def move(self, bus: str, t: int, lat: float, lon: float, bus_class: int, close: float, hold: int) -> None:
         """Apply one reading: arm the pairs that are close and idle, forget those that are not close."""
-        if bus not in self.row:
-            self.row[bus] = len(self.buses)
-            self.buses.append(bus)
-            if len(self.buses) > len(self.times):
-                for name in ("times", "classes", "lats", "lons"):
-                    old = getattr(self, name)
-                    setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
-        mine, n = self.row[bus], len(self.buses)
-        self._put(mine, t, lat, lon, bus_class)
-        near = _haversine(lat, lon, self.lats[:n], self.lons[:n]) <= close
-        if not self.same_class:
-            near &= self.classes[:n] != bus_class
-        near[mine] = False
-        for other in [o for o in self.partners.get(bus, ()) if not near[self.row[o]]]:
-            self._forget(_pair(bus, other))
-        for i in np.flatnonzero(near):
-            pair = _pair(bus, self.buses[i])
-            if pair not in self.pairs:
-                deadline = max(t, int(self.times[i])) + hold
-                self.pairs[pair] = (ARMED, deadline)
-                self.partners.setdefault(pair[0], set()).add(pair[1])
-                self.partners.setdefault(pair[1], set()).add(pair[0])
-                heapq.heappush(self.deadlines, (deadline, pair))
+        before, cell = self.places.get(bus), _cell(lat, lon)
+        if before and before != cell:
+            self._put_buses(before, {name: rest for name, rest in self._buses(before).items() if name != bus})
+        self._put_buses(cell, self._buses(cell) | {bus: (t, lat, lon, bus_class)})
+        if before != cell:
+            self.places.put((bus,), cell)
+        around = {name: rest for area in _cells_around(lat, lon) for name, rest in self._buses(area).items()
+                  if name != bus and (self.same_class or rest[3] != bus_class)}
+        distances = _haversine(lat, lon, np.array([rest[1] for rest in around.values()]),
+                               np.array([rest[2] for rest in around.values()])) if around else ()
+        near = {name: around[name][0] for name, distance in zip(around, distances) if distance <= close}
+        partners = self._partners(bus)
+        for other in partners.keys() - near.keys():
+            self._put_pair(bus, other, None)
+        for other in near.keys() - partners.keys():
+            deadline = max(t, near[other]) + hold
+            self._put_pair(bus, other, (ARMED, deadline))
+            heapq.heappush(self.deadlines, (deadline, *_pair(bus, other)))
 
     def fire(self, before: int, fresh: int) -> Iterator[tuple]:
         """Alerts of the deadlines earlier than ``before``, as (bus, bus, deadline, distance)."""
         while self.deadlines and self.deadlines[0][0] < before:
-            deadline, pair = heapq.heappop(self.deadlines)
-            if self.pairs.get(pair) != (ARMED, deadline):
+            deadline, one, other = heapq.heappop(self.deadlines)
+            if self._partners(one).get(other) != (ARMED, deadline):
                 continue  # the buses parted in the meantime
-            i, j = self.row[pair[0]], self.row[pair[1]]
-            if min(self.times[i], self.times[j]) >= deadline - fresh:
-                distance = _haversine(self.lats[i], self.lons[i], self.lats[j:j + 1], self.lons[j:j + 1])[0]
-                self.pairs[pair] = (ALERTED, 0)
-                yield *pair, deadline, _round_half_even(float(distance))
+            (t, lat, lon, _), (other_t, other_lat, other_lon, _) = self._position(one), self._position(other)
+            if min(t, other_t) >= deadline - fresh:
+                distance = _haversine(lat, lon, np.array([other_lat]), np.array([other_lon]))[0]
+                self._put_pair(one, other, (ALERTED, 0))
+                yield one, other, deadline, _round_half_even(float(distance))
             else:
-                self._forget(pair)
+                self._put_pair(one, other, None)
 
-    def positions(self) -> Iterator[tuple]:
-        for i, bus in enumerate(self.buses):
-            yield bus, (int(self.times[i]), float(self.lats[i]), float(self.lons[i]), int(self.classes[i]))
+    def write_back(self) -> None:
+        for entries in (self.cells, self.places, self.partners):
+            entries.write_back()
 
 
 def _pair(one: str, other: str) -> tuple[str, str]:
@@ -248,9 +302,12 @@ class BusBunchingProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.positions = handle.getMapState("positions", "bus_id string",
-                                            "t_ms long, lat double, lon double, bus_class int")
-        self.pairs = handle.getMapState("pairs", "bus_id_1 string, bus_id_2 string", "state int, deadline long")
+        self.cells = handle.getMapState("cells", "row int, column int", "buses array<struct<bus_id:string,t_ms:bigint,"
+                                        "lat:double,lon:double,bus_class:int>>")
+        self.places = handle.getMapState("places", "bus_id string", "row int, column int")
+        self.partners = handle.getMapState("partners", "bus_id string",
+                                           "others array<struct<bus_id:string,state:int,deadline:bigint>>")
+        self.deadlines = handle.getListState("deadlines", "deadline long, bus_id_1 string, bus_id_2 string")
         self.pending = handle.getListState("pending", "t_ms long, seq long, msg_partition int, bus_id string, "
                                                       "lat double, lon double, bus_class int")
 
@@ -267,25 +324,22 @@ class BusBunchingProcessor(StatefulProcessor):
     def _advance(self, key, watermark: int) -> Iterator[pd.DataFrame]:
         route, low_class, high_class = key
         pending = sorted(self.pending.get()) if self.pending.exists() else []
-        known = {k[0]: tuple(v) for k, v in self.positions.iterator()} if self.positions.exists() else {}
-        pairs = {tuple(k): tuple(v) for k, v in self.pairs.iterator()} if self.pairs.exists() else {}
-        fleet = _Fleet(known, pairs, same_class=low_class == high_class)
+        armed = list(map(tuple, self.deadlines.get())) if self.deadlines.exists() else []
+        fleet = _Fleet(_Entries(self.cells), _Entries(self.places), _Entries(self.partners), armed.copy(),
+                       same_class=low_class == high_class)
         alerts, later = [], [r for r in pending if r[0] > watermark]
         for t, _, _, bus, lat, lon, bus_class in pending[:len(pending) - len(later)]:
             alerts.extend(fleet.fire(t, self.fresh_millis))
             fleet.move(bus, t, lat, lon, bus_class, self.close_metres, self.hold_millis)
         alerts.extend(fleet.fire(watermark + 1, self.fresh_millis))
 
-        self.positions.clear()
-        for bus, position in fleet.positions():
-            self.positions.updateValue((bus,), position)
-        self.pairs.clear()
-        for pair, value in fleet.pairs.items():
-            self.pairs.updateValue(pair, value)
-        self.pending.clear()
-        if later:
-            self.pending.put(later)
-        upcoming = [r[0] for r in later] + [deadline for state, deadline in fleet.pairs.values() if state == ARMED]
+        fleet.write_back()
+        for state, held, now in ((self.deadlines, armed, fleet.deadlines), (self.pending, pending, later)):
+            if sorted(held) != sorted(now):
+                state.clear()
+                if now:
+                    state.put(now)
+        upcoming = [r[0] for r in later + fleet.deadlines]
         for timer in self.handle.listTimers():
             self.handle.deleteTimer(timer)
         if upcoming:
@@ -336,18 +390,28 @@ def bunching_alert_stream(spark: SparkSession, data_dir: str, max_files: int | N
 
 
 def run_alerts(spark: SparkSession, stream: DataFrame, job: str, run: StreamRun | None = None,
-               copies: int = 1) -> StreamRun:
+               copies: int = 1, sink: MessageSink | None = None) -> StreamRun:
     """Run a detector stream on available input, appending its alerts as Parquet; return the run record.
 
     The run record holds the micro-batch count and the rows dropped by the
     watermark (bunching only; the other detectors keep late rows).  ``copies``
     is how often the stream holds each reading, so that a dropped one counts
-    once.
+    once.  With a ``sink``, alerts are also sent there, keyed by the sensor,
+    junction or route; a batch that is repeated after a failure is then sent
+    and appended again.
     """
     run = run or StreamRun.new(spark, job)
     run.copies = copies
-    run_available(stream.writeStream.format("parquet").option("path", run.path("alerts")), run,
-                  start_conf=STATE_STORE)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("append").parquet(run.path("alerts"))
+        sink(row_messages(batch, next(c for c in batch.columns if c in ENTITIES)), batch_id)
+        batch.unpersist()
+
+    writer = stream.writeStream
+    writer = writer.foreachBatch(emit) if sink else writer.format("parquet").option("path", run.path("alerts"))
+    run_available(writer, run, start_conf=STATE_STORE)
     return run
 
 
@@ -376,16 +440,19 @@ INCIDENT_SCHEMA = ("incident_type string, entity_id string, zone string, event_t
 
 
 def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                             max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
+                             max_files_per_trigger: int | None = None, source: Source | None = None,
+                             sink: MessageSink | None = None) -> StreamRun:
     """All three detectors as one streaming query writing one incident feed.
 
     Only the bus input carries a watermark, so quiet air or traffic inputs
     never hold back bunching deadlines.  Each micro-batch is written as
-    incident rows and as unkeyed JSON messages.
+    incident rows, and as unkeyed JSON messages to ``sink``, by default a
+    folder of the run.
     """
     from citystream.operators.incidents import incident_feed, incident_messages
     run = run or StreamRun.new(spark, "incident_feed_stream")
     run.copies = BUS_CLASSES  # only the bus readings can be dropped
+    sink = sink or folder_sink(run.path("messages"))
     feed = incident_feed(aqi_alert_stream(spark, data_dir, max_files_per_trigger, source),
                          gridlock_alert_stream(spark, data_dir, max_files_per_trigger, source),
                          bunching_alert_stream(spark, data_dir, max_files_per_trigger, source=source))
@@ -393,7 +460,7 @@ def run_incident_feed_stream(spark: SparkSession, data_dir: str, run: StreamRun
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.write.mode("append").parquet(run.path("incidents"))
-        incident_messages(batch).write.mode("append").json(run.path("messages"))
+        sink(incident_messages(batch), batch_id)
         batch.unpersist()
 
     run_available(feed.writeStream.foreachBatch(emit), run, start_conf=STATE_STORE)

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citystream.operators import quality as Q
+from citystream.operators.messages import dlq_messages, row_messages
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS, Topic
+from citystream.sources.sinks import MessageSink
 from citystream.sources.streams import Source, stream_landed
-from citystream.streaming.runner import StreamRun, latest_per_key, read_or_empty, run_available
+from citystream.streaming.runner import StreamRun, append_batch, latest_per_key, read_or_empty, run_available
 
 DLQ_SCHEMA = ("original_topic string, msg_partition int, seq bigint, error_index int, original_key string, "
               "error_type string, error_reason string, failed_at timestamp, event string")
@@ -37,7 +39,12 @@ def clean_table(run: StreamRun, topic: Topic) -> str:
 
 
 def run_validation_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                          max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
+                          max_files_per_trigger: int | None = None, source: Source | None = None,
+                          sink: MessageSink | None = None) -> StreamRun:
+    """Valid readings go to the run's clean tables and broken rules to its ``dlq`` table.
+
+    With a ``sink``, the broken rules are also sent there as dead-letter messages.
+    """
     run = run or StreamRun.new(spark, "validation_stream")
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +52,11 @@ def run_validation_stream(spark: SparkSession, data_dir: str, run: StreamRun | N
         for topic in TOPICS:
             validated = with_errors(batch.where(F.col("_topic") == topic.name).drop("_topic"), topic).persist()
             Q.clean_from_validated(validated, topic).write.mode("append").parquet(clean_table(run, topic))
-            Q.envelopes_from_validated(validated, topic).write.mode("append").parquet(run.path("dlq"))
+            envelopes = Q.envelopes_from_validated(validated, topic).persist()
+            envelopes.write.mode("append").parquet(run.path("dlq"))
+            if sink:
+                sink(dlq_messages(envelopes), batch_id)
+            envelopes.unpersist()
             validated.unpersist()
         batch.unpersist()
 
@@ -71,16 +82,19 @@ def _window_shares(counts: DataFrame) -> DataFrame:
 
 
 def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                                 max_files_per_trigger: int | None = None, source: Source | None = None) -> StreamRun:
+                                 max_files_per_trigger: int | None = None, source: Source | None = None,
+                                 sink: MessageSink | None = None) -> StreamRun:
     """Count envelopes per 5-minute window of failure time and error type, with shares.
 
     Each micro-batch appends its envelopes, without their payloads, to a table
-    partitioned by hour, and counts the windows it touched again from that
-    table's distinct rows.  So an envelope counts however late it comes, a
-    repeated message or batch counts once, and the query keeps no state.
+    partitioned by hour, and counts the windows it touched again from the
+    distinct rows of their hours.  So an envelope counts however late it comes,
+    a repeated message or batch counts once, the query keeps no state, and the
+    other hours are not even listed.  Changed counts go to the run's ``emitted``
+    table and, with a ``sink``, there as messages keyed by error type.
     """
     run = run or StreamRun.new(spark, "dlq_distribution_windows")
-    failures, emitted = run.path("failures"), run.path("emitted")
+    failures, write_shares = run.path("failures"), append_batch(run.path("emitted"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         envelopes = reduce(DataFrame.unionByName, [
@@ -90,18 +104,24 @@ def run_dlq_distribution_windows(spark: SparkSession, data_dir: str, run: Stream
         new = envelopes.select("original_topic", "msg_partition", "seq", "error_index",
                                F.coalesce("error_type", F.lit(Q.UNKNOWN)).alias("error_type"),
                                F.window("failed_at", "5 minutes").alias("w"), F.lit(batch_id).alias("batch_id"),
-                               F.floor(F.unix_seconds("failed_at") / 3600).cast("bigint").alias("hour"))
+                               F.floor(F.unix_seconds("failed_at") / 3600).cast("bigint").alias("hour")).persist()
         new.write.mode("append").partitionBy("hour").parquet(failures)
-        kept = read_or_empty(spark, failures, new.schema)
-        touched = kept.where(F.col("batch_id") == batch_id).select("hour", "w").distinct().persist()
-        hours = [row.hour for row in touched.select("hour").distinct().collect()]  # so that only these are read
-        counts = (kept.where(F.col("hour").isin(hours)).join(touched, ["hour", "w"], "left_semi")
-                  .drop("batch_id").distinct()
+        touched = new.select("hour", "w").distinct()
+        hours = [row.hour for row in touched.select("hour").distinct().collect()]
+        if not hours:
+            new.unpersist()
+            return
+        kept = (spark.read.schema(new.schema).option("basePath", failures)
+                .parquet(*[f"{failures}/hour={hour}" for hour in hours]))
+        counts = (kept.join(touched, ["hour", "w"], "left_semi").drop("batch_id").distinct()
                   .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "error_type")
                   .agg(F.count(F.lit(1)).alias("count")))
-        (_window_shares(counts).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(emitted))
-        touched.unpersist()
+        shares = _window_shares(counts).persist()
+        write_shares(shares, batch_id)
+        if sink:
+            sink(row_messages(shares, "error_type"), batch_id)
+        shares.unpersist()
+        new.unpersist()
 
     run_available(_tagged(spark, data_dir, TOPICS, max_files_per_trigger, source).writeStream.foreachBatch(recount), run)
     return run

@@ -20,8 +20,10 @@ from citystream.operators.quality import decoded_columns
 from citystream.operators.validate import with_errors
 from citystream.sources.messages import BUS_GPS, ROUTE_SCHEDULE
 from citystream.sources.reference import read_route_file
+from citystream.sources.sinks import MessageSink
+from citystream.sources.staging import stage
 from citystream.sources.streams import Source, stream_landed
-from citystream.streaming.runner import StreamRun, run_available
+from citystream.streaming.runner import StreamRun, append_batch, run_available
 
 TABLE_COLUMNS = ["route_key", "route_name", "terminal", "scheduled_arrival_time", "source", "seq", "msg_partition"]
 OUTPUT_COLUMNS = ["route_key", "route_name", "terminal", "scheduled_arrival_time", "source", "seq"]
@@ -106,29 +108,57 @@ def route_table_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, run)
 
 
+def _files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when files under the paths are added, removed or written again."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def run_enrichment_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
                           max_files_per_trigger: int | None = None, source: Source | None = None,
-                          route_table: StreamRun | None = None) -> StreamRun:
+                          route_table: StreamRun | None = None, sink: MessageSink | None = None) -> StreamRun:
     """Enrich each bus micro-batch with the route table as it is when the batch is processed.
 
     With ``route_table`` (the run of a route-table merge stream) each batch
-    reads that persisted table's newest version; without it the table is
-    rebuilt from the landed file and changelog for each batch.
+    reads that persisted table's newest version.  Without it the table is built
+    from the landed file and changelog, and built again once their files have
+    changed.  Enriched readings go to the run's ``enriched`` table and, with a
+    ``sink``, there as keyed messages.
     """
     run = run or StreamRun.new(spark, "bus_route_enrichment_stream")
+    built: dict[str, DataFrame] = {}  # the newest table, by the state of the files it was built from
 
     def current_routes() -> DataFrame:
         if route_table is not None:
             return current_table(spark, route_table)
-        return R.latest_routes(R.route_file_table(read_route_file(spark, data_dir)),
-                               R.decode_changelog(spark.read.parquet(f"{data_dir}/{ROUTE_SCHEDULE.table}.parquet")))
+        paths = [f"{data_dir}/{table}.parquet" for table in ("route_schedule_file", ROUTE_SCHEDULE.table)]
+        state = _files_state(spark, paths)
+        if state not in built:
+            table = R.latest_routes(R.route_file_table(read_route_file(spark, data_dir)),
+                                    R.decode_changelog(spark.read.parquet(paths[1])))
+            built.clear()
+            built[state] = stage(table, "route-table")
+        return built[state]
+
+    payload = ["payload"] if sink else []  # messages pass it on
+    write_rows = append_batch(run.path("enriched"))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         routes = current_routes()
         validated = with_errors(batch, BUS_GPS)
-        clean = validated.where(F.size("errors") == 0).select(*decoded_columns(BUS_GPS)).distinct()
-        (En.enrich(clean, routes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(run.path("enriched")))
+        clean = (validated.where(F.size("errors") == 0).select(*decoded_columns(BUS_GPS), *payload)
+                 .dropDuplicates(["msg_partition", "seq"]))
+        enriched = En.enrich(clean, routes, payload).persist()
+        write_rows(enriched.drop(*payload), batch_id)
+        if sink:
+            sink(En.enriched_messages(enriched), batch_id)
+        enriched.unpersist()
 
     stream = stream_landed(spark, data_dir, BUS_GPS, max_files_per_trigger, source)
     run_available(stream.writeStream.foreachBatch(enrich), run)

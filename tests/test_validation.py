@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citystream.operators import quality as Q
 from citystream.operators import validate as V
+from citystream.plans import quality
 from citystream.sources.messages import AIR_QUALITY, BUS_GPS
 from tests.conftest import messages, sequential
 
@@ -126,11 +127,12 @@ def _envelopes(spark, counts):
 
 
 def test_dlq_distribution_shares(spark):
-    env = _envelopes(spark, [("NULL_AQI", 56), ("IMPOSSIBLE_GPS", 11), ("AQI_OUT_OF_RANGE", 8)])
+    # Of 800, one is 0.125% and three are 0.375%: halves go to the even digit.
+    env = _envelopes(spark, [("NULL_AQI", 796), ("IMPOSSIBLE_GPS", 1), ("AQI_OUT_OF_RANGE", 3)])
     env = env.withColumn("failed_at", F.timestamp_seconds(F.col("seq")))
     rows = Q.dlq_distribution(env).orderBy("position").collect()
     assert [(r.error_type, r["count"], r.percentage) for r in rows] == [
-        ("NULL_AQI", 56, 74.67), ("IMPOSSIBLE_GPS", 11, 14.67), ("AQI_OUT_OF_RANGE", 8, 10.67), ("TOTAL", 75, 100.0)]
+        ("NULL_AQI", 796, 99.5), ("AQI_OUT_OF_RANGE", 3, 0.38), ("IMPOSSIBLE_GPS", 1, 0.12), ("TOTAL", 800, 100.0)]
 
 
 def test_dlq_distribution_empty_and_half_even(spark):
@@ -149,3 +151,12 @@ def test_payload_must_be_one_object(spark):
     good = json.dumps(BUS)
     payloads = [good, f" {good} ", f"{good} x", good + good, f"{good},{good}", f'{good},"end of payload"', f"[{good}]"]
     assert [errors == [] for errors in error_lists(spark, payloads, BUS_GPS)] == [True, True, *[False] * 5]
+
+
+def test_objects_with_a_repeated_key_are_objects(spark, tmp_path):
+    """A made-up reading that names its AQI twice is read like any other; the last value counts."""
+    reading = ('{"sensor_id": "S", "zone": "Z", "pm25": 1, "pm10": 1, "no2": 1, "aqi": 900, "aqi": 90, '
+               '"timestamp": "2026-05-04T08:00:00Z"}')
+    messages(spark, [(0, 0, "S", reading, "2026-05-04T08:00:00Z")]).write.parquet(str(tmp_path / "air_quality_msgs.parquet"))
+    assert [row.errors for row in quality.validate_air_quality(spark, str(tmp_path)).collect()] == [[]]
+    assert [row.aqi for row in quality.decode_air_quality(spark, str(tmp_path)).collect()] == [90.0]
