@@ -9,12 +9,14 @@ reaches the final aggregation as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions import jsonfields as J
 from citystream.functions.encode import json_object
 from citystream.operators.decode import with_parsed
+from citystream.operators.scan import MAX, SUM, running, seq_chunk
+from citystream.sources.staging import stage
 
 ROUTE_FIELDS = ["route_id", "route_name", "terminal", "scheduled_arrival_time"]
 SCHEDULE_FIELDS = ["route_name", "terminal", "scheduled_arrival_time"]
@@ -46,6 +48,29 @@ def publish_messages(route_table: DataFrame) -> DataFrame:
     return route_table.select(F.col("route_id").alias("key"), value.alias("value"))
 
 
+def schedule_history(seed: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every schedule a route has had, with the time from and until which it was in force.
+
+    The seed comes first and is valid from no known time, then come the usable
+    changes in order.  A change that repeats the schedule before it starts no
+    version.  A version begins when the latest of the changes so far had arrived.
+    """
+    values = F.struct(*SCHEDULE_FIELDS)
+    seed_rows = seed.select(F.col("route_id").alias("route_key"), F.lit(0).alias("is_log"), F.lit(0).cast("bigint").alias("seq"),
+                            F.lit(0).alias("msg_partition"), F.lit(None).cast("timestamp").alias("ingested_at"), *SCHEDULE_FIELDS)
+    log_rows = changes.where(F.col("usable")).select(F.col("msg_key").alias("route_key"), F.lit(1).alias("is_log"), "seq",
+                                                     "msg_partition", "ingested_at", *SCHEDULE_FIELDS)
+    order = ["is_log", "seq", "msg_partition"]
+    rows = seed_rows.unionByName(log_rows).withColumn("_chunk", seq_chunk(F.col("seq")))
+    linked = running(rows, ["route_key"], "_chunk", order, {"before": (MAX, F.struct(*order, values.alias("schedule")))}, inclusive=False)
+    starts = F.col("before").isNull() | ~F.col("before.schedule").eqNullSafe(values)
+    dated = running(stage(linked.withColumn("starts", starts.cast("int")).drop("before"), "schedule-changes"), ["route_key"], "_chunk", order,
+                    {"version": (SUM, F.col("starts")), "valid_from": (MAX, F.col("ingested_at"))})
+    versions = Window.partitionBy("route_key").orderBy("version")
+    return (dated.where("starts = 1").withColumn("valid_to", F.lead("valid_from").over(versions))
+            .select("route_key", F.col("version").cast("int").alias("version"), *SCHEDULE_FIELDS, "valid_from", "valid_to"))
+
+
 def latest_routes(seed: DataFrame, changes: DataFrame) -> DataFrame:
     """Current route per key: the usable change with the largest (seq, msg_partition), else the seed.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystream.operators import energy as E
+from citystream.operators import meter_gaps as G
 from citystream.operators.decode import decode
 from citystream.plans import inputs
 from citystream.sources.archive import write_corrections
@@ -62,6 +63,17 @@ def correct_archive(spark: SparkSession, data_dir: str, corrections: str) -> Non
     write_corrections(ward_energy_backfill(spark, data_dir), corrections)
 
 
+def missing_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's missing hourly readings with estimates, so that ward totals can be completed."""
+    return G.missing_readings(inputs.smart_meters(spark, data_dir, ["meter_id", *ENERGY_FIELDS]))
+
+
+def write_completed_ward_days(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write daily totals per ward for the energy audit, measured and estimated energy apart."""
+    meters = stage(inputs.smart_meters(spark, data_dir, ["meter_id", *ENERGY_FIELDS]), "audited-readings")
+    G.completed_ward_days(meters, G.missing_readings(meters)).write.parquet(path)
+
+
 def feeder_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per feeder and 15-minute window, customers' use apart from the feeder's own meter."""
     return E.feeder_energy(inputs.smart_meters(spark, data_dir, ["meter_id", *ENERGY_FIELDS]),

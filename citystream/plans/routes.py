@@ -34,6 +34,11 @@ def route_table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_routes(route_file_table(spark, data_dir), decode_route_schedule(spark, data_dir))
 
 
+def route_schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which schedule each route had at any time, so that past arrivals are judged by the one then in force."""
+    return R.schedule_history(route_file_table(spark, data_dir), decode_route_schedule(spark, data_dir))
+
+
 def bus_route_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean bus reading with its route's schedule, unmatched readings kept."""
     buses = Q.clean(messages(spark, data_dir, BUS_GPS), BUS_GPS)
