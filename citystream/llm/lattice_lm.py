@@ -3,10 +3,12 @@
 The model writes a text word by word, each as pieces of a given vocabulary that
 are drawn on their own, and then an end.  A word can usually be cut into pieces
 in many ways; its probability is the sum over all of them, taken by the forward
-recursion in log space.  One more way is to write a word as a whole, if it occurs
-in the training documents.  The vocabulary is given; the probabilities of its
-pieces, of whole words and of either kind of writing come from all training
-documents.
+recursion in log space.  The vocabulary is given; the probabilities of its pieces
+come from all training documents.
+
+A text without spaces is one long word.  The pieces at all its places are looked up
+together, so only the short sums run character by character, and in blocks, so its
+length takes no more memory.
 
 Work follows the corpus, not the driver: words are counted once for the whole
 corpus, and each distinct word is cut and scored once.  Documents read the scores
@@ -18,6 +20,7 @@ and without training documents every piece is equally likely.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -41,6 +44,8 @@ PSEUDO_COUNT = 0.1
 COMMON_WORDS, COMMON_SHARE = 100_000, 1e-7
 #: Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 500_000
+#: Words longer than this are summed up by themselves, in blocks of so many characters.
+LONG_WORD, BLOCK = 64, 100_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,7 +135,9 @@ class Lattice:
         """Log10 probability of each word, with the space before it."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         scores = np.empty(len(words))
-        for length in np.unique(lengths):
+        for long in np.flatnonzero(lengths > LONG_WORD):
+            scores[long] = self._forward_long(SPACE + words[long])
+        for length in np.unique(lengths[lengths <= LONG_WORD]):
             own = np.flatnonzero(lengths == length)
             scores[own] = self._forward([SPACE + words[i] for i in own], length + 1)
         return scores / np.log(10)
@@ -150,6 +157,45 @@ class Lattice:
             total[end] = np.logaddexp.reduce(ways)
         return total[length]
 
+    def _forward_long(self, word: str) -> float:
+        """The same sum for one word of any length."""
+        codes = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.uint64)
+        longest = max(self._tables, default=1)
+        recent = [0.0]  # log probabilities of the beginnings that end at the latest places, the last one last
+        for block in range(0, len(codes), BLOCK):
+            first = max(0, block - longest + 1)
+            ends, sizes, scores = self._pieces_in(codes[first:block + BLOCK], block - first)
+            bounds = np.searchsorted(ends, np.arange(block - first + 1, min(block + BLOCK, len(codes)) - first + 2)).tolist()
+            sizes, scores = sizes.tolist(), scores.tolist()
+            for start, stop in zip(bounds, bounds[1:]):
+                ways = [recent[-sizes[i]] + scores[i] for i in range(start, stop)]
+                best = max(ways)
+                if len(ways) > 1 and best > -np.inf:
+                    best += math.log(sum([math.exp(way - best) for way in ways]))
+                recent.append(best)
+                if len(recent) > 2 * longest + 1000:
+                    del recent[:-longest]
+        return recent[-1]
+
+    def _pieces_in(self, codes: np.ndarray, skip: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ends (in order), sizes and scores of all pieces in a text that end after ``skip`` characters.
+
+        Every character also counts as a piece that is spelled in bytes.
+        """
+        found = [(np.arange(1, len(codes) + 1), np.ones(len(codes), np.int64), self._spelled(codes))]
+        hashes = np.zeros(len(codes) + 1, np.uint64)
+        for size in range(1, min(max(self._tables, default=0), len(codes)) + 1):
+            hashes = hashes[:-1] * _MULTIPLIER + codes[size - 1:] + np.uint64(1)
+            if size in self._tables:
+                known, scores = self._tables[size]
+                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                start = np.flatnonzero(known[place] == hashes)
+                found.append((start + size, np.full(len(start), size), scores[place[start]]))
+        ends, sizes, scores = map(np.concatenate, zip(*found))
+        order = np.argsort(ends, kind="stable")
+        order = order[ends[order] > skip]
+        return ends[order], sizes[order], scores[order]
+
     def _spelled(self, codes: np.ndarray) -> np.ndarray:
         """Log probability of single characters written as byte pieces."""
         distinct, place = np.unique(codes, return_inverse=True)
@@ -171,31 +217,23 @@ def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
 def score_words(words: DataFrame, model: bytes, ends: int) -> tuple[DataFrame, dict[str, float]]:
     """``words`` with the columns ``base`` and ``score`` (log10 probabilities), and those of the end of a text.
 
-    ``base`` is the add-``PSEUDO_COUNT`` probability of the whole word.  In ``score``
-    a word is written as a whole with the probability ``n / (n + distinct)``, where
-    ``n`` counts the training tokens: the rarer it is that a training word is a new
-    one, the less is left for spelling.
+    ``base`` is the add-``PSEUDO_COUNT`` probability of the whole word, and ``score`` that of
+    all ways to write it in pieces.
     """
     counted = words.agg(F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("distinct")).first()
     tokens, distinct = (counted["n"] or 0) + ends, counted["distinct"] + (ends > 0)
     lattice = Lattice(PieceCutter(model).pieces, count_pieces(words, model), ends)
-    whole = tokens / (tokens + distinct) if tokens else 0.0
 
-    def scores(trained: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        base = np.log10((trained + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct + 1)))
-        with np.errstate(divide="ignore"):
-            as_whole = np.log(whole * trained / max(tokens, 1))
-        return base, np.logaddexp(as_whole, np.log1p(-whole) + spelled * np.log(10)) / np.log(10)
+    def base(trained: np.ndarray | int) -> np.ndarray:
+        return np.log10((trained + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct + 1)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            base, own = scores(batch["trained"].to_numpy(), lattice.score(batch["word"].tolist()))
-            yield batch.assign(base=base, score=own)
+            yield batch.assign(base=base(batch["trained"].to_numpy()), score=lattice.score(batch["word"].tolist()))
 
-    end_base, end_score = scores(np.array([ends]), np.array([lattice.end]))
     schema = "word string, trained long, seen long, base double, score double"
-    return words.mapInPandas(score, schema), {"trained": ends, "tokens": tokens, "base": float(end_base[0]),
-                                              "score": float(end_score[0])}
+    return words.mapInPandas(score, schema), {"trained": ends, "tokens": tokens, "base": float(base(ends)),
+                                              "score": lattice.end}
 
 
 def score_documents(docs: DataFrame, is_training: Column, model: bytes) -> DataFrame:
