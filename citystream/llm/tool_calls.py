@@ -4,55 +4,64 @@ Calls and results are joined by conversation and call identifier.  A call can
 name an earlier one whose result it builds on; steps along these references give
 a topological order.  Arguments are checked against the tool's JSON schema, and
 call and result are written together as one canonical JSON object: keys in
-order, no spaces, numbers in one form.
-
-Of several calls or results with one identifier the one with the lowest turn
-counts, and the number of copies is kept.  Rows without a conversation or an
-identifier cannot be linked and stay on their own.  Every other call and every
-result without a call gives exactly one row.  Everything runs on Spark SQL
-functions; no conversation is gathered in one place.
+order, no spaces, and equal numbers as equal text.
+
+Calls or results that are equal in content are copies of the one with the lowest
+turn, and are counted.  When different calls have one identifier, the first belongs
+to the first result with it, the second to the second, and so on by turns; a
+reference to such an identifier means its first call.  Rows without a conversation
+or an identifier cannot be linked and stay on their own.  Every different call and
+every result without a call gives exactly one row.  Everything runs on Spark SQL
+functions; no conversation is gathered in one place.  Empty tables give an empty
+result.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citystream.functions.jsonfields import is_object, json_type, parse
+from citystream.functions.jsonfields import field, has_key, is_object, json_type, parse
+from citystream.operators.scan import SUM, running
 from citystream.sources.staging import stage
 
-#: Variant types that satisfy a JSON schema type.
-_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN",
-          "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
-_KEY = ["conv_id", "call_id"]
+#: Identifiers and the place of a call or result among the different ones that have them.
+_KEY = ["conv_id", "call_id", "number"]
 
 
-def _first_of_each(rows: DataFrame, fields: list[str], copies: str) -> DataFrame:
-    """The row with the lowest turn for each identifier; rows without one stay as they are."""
+def _different(rows: DataFrame, fields: list[str], copies: str) -> DataFrame:
+    """Each different row once, with its number among those of its identifier; rows without one stay as they are."""
     whole = F.struct("turn", *fields)
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    grouped = (rows.filter(named).groupBy(*_KEY).agg(F.min(whole).alias("__first"), F.count(F.lit(1)).alias(copies)))
-    alone = rows.filter(~named).select(*_KEY, whole.alias("__first"), F.lit(1).cast("long").alias(copies))
-    return grouped.unionByName(alone).select(*_KEY, "__first.*", copies)
+    content = F.sha2(F.to_json(F.struct(*fields)), 256).alias("_content")
+    grouped = (rows.filter(named).groupBy("conv_id", "call_id", content)
+               .agg(F.min(whole).alias("_first"), F.count(F.lit(1)).alias(copies))
+               .withColumn("_turn", F.coalesce("_first.turn", F.lit(-1)).cast("long")))
+    numbered = running(stage(grouped.withColumn("_chunk", F.shiftright("_turn", 16)), copies), ["conv_id", "call_id"], "_chunk",
+                       ["_turn", "_content"], {"number": (SUM, F.lit(1))})
+    alone = rows.filter(~named).select("conv_id", "call_id", F.lit(1).cast("long").alias("number"), whole.alias("_first"),
+                                       F.lit(1).cast("long").alias(copies))
+    return numbered.select(*_KEY, "_first", copies).unionByName(alone).select(*_KEY, "_first.*", copies)
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, step``: how many calls lead to each call; null in a circle of references.
+    """``conv_id, call_id, number, step``: how many calls lead to each call; null in a circle of references.
 
     Every round doubles the references followed, so a chain of n calls takes
     log2(n) rounds.  What no round can shorten any more is a circle.
     """
     known = calls.filter("conv_id is not null and call_id is not null").select(*_KEY, "after")
-    targets = known.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("found"))
+    targets = known.filter("number = 1").select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("found"))
     steps = stage(known.join(targets, ["conv_id", "after"], "left")
                   .select(*_KEY, F.when(F.col("found"), F.col("after")).alias("next"),
                           F.when(F.col("found"), 1).otherwise(0).alias("step")), "call-steps")
     left = steps.filter("next is not null").count()
     while left:
-        ahead = steps.select("conv_id", F.col("call_id").alias("next"), F.col("next").alias("beyond"),
-                             F.col("step").alias("more"))
+        ahead = steps.filter("number = 1").select("conv_id", F.col("call_id").alias("next"),
+                                                  F.col("next").alias("beyond"), F.col("step").alias("more"))
         steps = stage(steps.join(ahead, ["conv_id", "next"], "left")
                       .select(*_KEY, F.col("beyond").alias("next"),
                               (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")), "call-steps")
@@ -62,30 +71,89 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return steps.select(*_KEY, F.when(F.col("next").isNull(), F.col("step")).alias("step"))
 
 
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+#: The parts of JSON text without escaped quotes: strings, numbers, and what lies between them.
+_PARTS = rf'"[^"]*+"|{_NUMBER}|[^"0-9-]+'
+#: Escaped backslashes and quotes, and control characters that JSON text never holds, to stand for them.
+_ESCAPED = {"\\\\": "\x01", '\\"': "\x02"}
+
+
+def canonical_json(value: Column) -> Column:
+    """A VARIANT as JSON text that is the same for equal values: keys in order, no spaces, ``1e2`` as ``100``."""
+    def written(part: Column) -> Column:
+        exact, near = part.try_cast("decimal(38,18)"), part.try_cast("double")
+        plain = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
+        number = (F.when(exact == 0, F.when(near == 0, "0").otherwise(near.cast("string")))
+                  .when((exact.cast("double") == near) & ~exact.cast("string").contains("E"), plain)
+                  .when(part.rlike("^-?[0-9]+$"), part).otherwise(near.cast("string")))
+        return F.when(part.rlike(f"^{_NUMBER}$"), number).otherwise(part)
+
+    text = F.to_json(value)
+    for escaped, sign in _ESCAPED.items():
+        text = F.replace(text, F.lit(escaped), F.lit(sign))
+    text = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PARTS), F.lit(0)), written), "")
+    for escaped, sign in _ESCAPED.items():
+        text = F.replace(text, F.lit(sign), F.lit(escaped))
+    return text
+
+
+_NUMERIC = "BIGINT|DOUBLE|FLOAT|DECIMAL.*"
+#: Variant types that satisfy a JSON schema type; an integer also has no fraction.
+_TYPES = {"string": "STRING", "integer": _NUMERIC, "number": _NUMERIC, "boolean": "BOOLEAN", "array": "ARRAY.*",
+          "object": "OBJECT.*", "null": "VOID"}
+_CHECKED = {"type", "enum", "properties", "required", "additionalProperties", "items"}
+_NOTES = {"title", "description", "default", "examples", "$schema", "$id", "$comment"}
+
+
+def _schema_errors(value: Column, schema: dict, path: str) -> Column:
+    """What breaks a schema in a value that is there, as an array of texts."""
+    if unknown := schema.keys() - _CHECKED - _NOTES:
+        raise ValueError(f"schema keywords that are not supported: {', '.join(sorted(unknown))}")
+    if not isinstance(schema.get("additionalProperties", True), bool) or not isinstance(schema.get("items", {}), dict):
+        raise ValueError("additionalProperties must be true or false, and items one schema")
+    kind, wrong, errors = json_type(value), F.lit(False), []
+    if "type" in schema:
+        names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        number = F.try_variant_get(value, "$", "double")
+        wrong = ~reduce(Column.__or__, [F.regexp_like(kind, F.lit(f"^({_TYPES[name]})$"))
+                                        & (F.coalesce(number % 1 == 0, F.lit(False)) if name == "integer" else F.lit(True))
+                                        for name in names])
+    if "enum" in schema:
+        allowed = [canonical_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"]]
+        wrong |= ~canonical_json(value).isin(*allowed)
+    errors.append(F.when(wrong, F.array(F.lit(f"wrong: {path}"))))
+    is_map = kind.startswith("OBJECT")
+    inside = f"{path}." if path else ""
+    known = schema.get("properties", {})
+    for name in schema.get("required", []):
+        errors.append(F.when(is_map & ~has_key(value, name), F.array(F.lit(f"missing: {inside}{name}"))))
+    for name, rule in known.items():
+        errors.append(F.when(is_map & has_key(value, name), _schema_errors(field(value, name), rule, inside + name)))
+    if schema.get("additionalProperties") is False:
+        others = F.array_except(F.map_keys(F.try_variant_get(value, "$", "map<string,variant>")),
+                                F.array(*map(F.lit, known)).cast("array<string>"))
+        errors.append(F.when(is_map, F.transform(others, lambda name: F.concat(F.lit(f"wrong: {inside}"), name))))
+    if "items" in schema:
+        parts = F.try_variant_get(value, "$", "array<variant>")
+        errors.append(F.when(kind.startswith("ARRAY"), F.array_distinct(F.flatten(
+            F.transform(parts, lambda part: _schema_errors(part, schema["items"], f"{path}[]"))))))
+    return F.concat(*[F.coalesce(error, F.array().cast("array<string>")) for error in errors])
+
+
 def argument_errors(name: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
     """What is wrong with a call's arguments (JSON text), as an array of short texts.
 
-    ``schemas`` maps tool names to JSON schemas of objects: ``properties`` with a
-    ``type`` each, ``required`` and ``additionalProperties``.
+    ``schemas`` maps tool names to JSON schemas of objects.  They may use ``type``
+    (one or several), ``enum``, ``properties``, ``required``, ``additionalProperties``
+    (true or false) and ``items``, at any depth; other rules raise an error.
     """
-    types = {tool: {key: _TYPES.get(rule.get("type"), ".*") for key, rule in schema.get("properties", {}).items()}
-             for tool, schema in schemas.items()}
-    required = {tool: schema.get("required", []) for tool, schema in schemas.items()}
-    closed = [tool for tool, schema in schemas.items() if schema.get("additionalProperties") is False]
-    allowed = F.from_json(F.lit(json.dumps(types)), "map<string,map<string,string>>")[name]
-    needed = F.from_json(F.lit(json.dumps(required)), "map<string,array<string>>")[name]
-    is_closed = name.isin(closed) if closed else F.lit(False)
-    given = F.from_json(arguments, "map<string,variant>")
-    wrong = F.filter(F.map_entries(given), lambda e: F.when(
-        F.map_contains_key(allowed, e["key"]),
-        ~F.regexp_like(json_type(e["value"]), F.concat(F.lit("^("), allowed[e["key"]], F.lit(")$"))))
-        .otherwise(is_closed))
-    missing = F.filter(needed, lambda key: ~F.map_contains_key(given, key))
-    return (F.when(allowed.isNull(), F.array(F.lit("unknown tool")))
-            .when(~F.coalesce(is_object(arguments, parse(arguments)), F.lit(False)),
-                  F.array(F.lit("arguments are no JSON object")))
-            .otherwise(F.concat(F.transform(missing, lambda key: F.concat(F.lit("missing: "), key)),
-                                F.transform(wrong, lambda e: F.concat(F.lit("wrong: "), e["key"])))))
+    parsed = parse(arguments)
+    errors = F.array(F.lit("unknown tool"))
+    for tool, schema in schemas.items():
+        errors = F.when(name == tool, F.when(~F.coalesce(is_object(arguments, parsed), F.lit(False)),
+                                             F.array(F.lit("arguments are no JSON object")))
+                        .otherwise(_schema_errors(parsed, schema, ""))).otherwise(errors)
+    return errors
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -97,20 +165,24 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     - ``status``: ``linked``, ``unanswered`` (no result) or ``orphan`` (no call);
     - ``step`` and ``place``: calls that lead to this one, and a number that grows along the order;
     - ``errors``: faults of the arguments, and ``circular`` references;
+    - ``number``: which of the different calls with this identifier it is;
     - ``calls`` and ``results``: copies found; ``message``: the canonical JSON.
     """
-    made = _first_of_each(calls, ["name", "arguments", "after"], "calls")
-    answers = _first_of_each(results, ["content"], "results").withColumnRenamed("turn", "answered")
+    made = _different(calls, ["name", "arguments", "after"], "calls")
+    answers = _different(results, ["content"], "results").withColumnRenamed("turn", "answered")
     linked = (made.join(answers.hint("shuffle_hash"), _KEY, "full")
               .join(call_steps(made), _KEY, "left"))
     is_call, is_answered = F.col("calls").isNotNull(), F.col("results").isNotNull()
     circular = is_call & F.col("step").isNull() & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     # Text that is no JSON stays, as a JSON string.
     arguments = F.coalesce(parse(F.col("arguments")), F.col("arguments").cast("variant"))
-    message = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name",
-                                 F.col("content").alias("result")), {"ignoreNullFields": "false"})
+    def quoted(name: str) -> Column:
+        return F.coalesce(canonical_json(F.col(name).cast("string").cast("variant")), F.lit("null"))
+
+    message = F.concat(F.lit('{"arguments":'), F.coalesce(canonical_json(arguments), F.lit("null")), F.lit(',"id":'), quoted("call_id"),
+                       F.lit(',"name":'), quoted("name"), F.lit(',"result":'), quoted("content"), F.lit("}"))
     errors = F.when(is_call, argument_errors(F.col("name"), F.col("arguments"), schemas)).otherwise(F.array())
-    order = ["conv_id", "step", "turn", "call_id"]
+    order = ["conv_id", "step", "turn", "call_id", "number"]
     return (linked.select(
         *_KEY, F.coalesce("turn", "answered").alias("turn"), "answered", "name", "step",
         F.when(is_call & is_answered, "linked").when(is_call, "unanswered").otherwise("orphan").alias("status"),
