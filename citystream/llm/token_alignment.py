@@ -39,9 +39,9 @@ from citystream.sources.staging import stage
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of words that each Python worker remembers, about.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
 #: Characters of text after which the new words met so far are aligned together.
-TOGETHER = 500_000
+TOGETHER = 250_000
 #: The most common pairs of ids, whose counts are sent to every task.
 COMMON_PAIRS = 1_000_000
 #: Pairs that a counting task holds before it merges equal ones, and before it passes them on.
