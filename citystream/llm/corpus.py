@@ -29,3 +29,11 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
 def text_or_empty(column: Column) -> Column:
     """A text column with nulls read as the empty text."""
     return F.coalesce(column.cast("string"), F.lit(""))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

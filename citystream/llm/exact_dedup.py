@@ -71,12 +71,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns unchanged."""
     digests = stage(docs.select("doc_id", text_digest(docs["text"]).alias(_DIGEST)), "text-digests")
     winners = stage(frequent_winners(digests), "frequent-texts")
-    return (docs.withColumn(_DIGEST, text_digest(docs["text"]))
+    return (docs.select(F.struct("*").alias("row"), "doc_id", text_digest(docs["text"]).alias(_DIGEST))
             .join(F.broadcast(winners), _DIGEST, "left")
             .filter(F.col(_SIZE).isNull() | F.col("doc_id").eqNullSafe(F.col(_KEEP)))
             .withColumn(_RANK, F.row_number().over(_within_group().orderBy(F.col("doc_id").desc_nulls_last())))
-            .filter(F.col(_RANK) == 1)
-            .select(*[F.col(f"`{name}`") for name in docs.columns]))
+            .filter(F.col(_RANK) == 1).select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

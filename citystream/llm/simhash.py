@@ -189,17 +189,16 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distan
 
     Documents without a ``doc_id``, or with a repeated one, are told apart by their text.
     """
-    row = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")),
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")),
                       F.md5(text_or_empty(F.col("text"))))
     prints = stage(with_fingerprints(docs.select("doc_id", "text"), words_per_shingle)
-                   .select("doc_id", "fingerprint", row.alias("__row")), "simhash")
+                   .select("doc_id", "fingerprint", key.alias("key")), "simhash")
     labels = labelled_fingerprints(prints, max_distance).select("fingerprint", "label")
     staying = (prints.join(labels, "fingerprint").groupBy("label")
-               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row"))
-    one_copy = Window.partitionBy("__row").orderBy("__row")
-    return (docs.withColumn("__row", row).join(staying, "__row", "left_semi")
-            .withColumn("__copy", F.row_number().over(one_copy)).filter("__copy = 1")
-            .select(*[F.col(f"`{name}`") for name in docs.columns]))
+               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key"))
+    one_copy = Window.partitionBy("key").orderBy("key")
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(staying, "key", "left_semi")
+            .withColumn("copy", F.row_number().over(one_copy)).filter("copy = 1").select("row.*"))
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

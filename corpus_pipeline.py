@@ -2,8 +2,8 @@
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that its
 predecessor kept.  Its result is written as Parquet and read again, so a lost
-executor never costs more than the current stage.  All but the last return the
-columns of ``documents``.
+executor never costs more than the current stage.  A stage's files are removed once
+the next one is written.  All but the last return the columns of ``documents``.
 
     from corpus_pipeline import run
     run(spark, "/data/corpus").write.parquet("/data/packed")
@@ -20,15 +20,14 @@ from citystream.llm.corpus import read_table
 from citystream.llm.exact_dedup import drop_exact_duplicates
 from citystream.llm.packing import load_definition, pack_documents
 from citystream.llm.personal_data import redact
-from citystream.llm.quality import judge_quality
+from citystream.llm.quality import drop_poor
 from citystream.llm.simhash import drop_near_duplicates
-from citystream.sources.staging import stage
+from citystream.sources.staging import Steps
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    judged = judge_quality(docs, read_table(spark, data_dir, "labels"))
-    return judged.filter("kept").select(*docs.columns)
+    return drop_poor(docs, read_table(spark, data_dir, "labels"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +42,7 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind."""
-    hidden = redact(docs)
-    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +56,10 @@ STAGES = [("quality rules", keep_good), ("exact deduplication", keep_distinct),
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder."""
-    docs = read_table(spark, data_dir, "documents")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, data_dir), name.replace(" ", "-"))
+    docs, steps, read = read_table(spark, data_dir, "documents"), Steps(spark, "corpus"), []
+    for name, apply in STAGES:
+        written = name.replace(" ", "-")
+        docs = steps.write(apply(spark, docs, data_dir), written)
+        steps.remove(*read)
+        read = [written]
     return docs

@@ -29,7 +29,9 @@ def test_exact_groups(corpus):
 
 
 def test_exact_filter_keeps_one_row_of_each_text_and_all_columns(corpus):
-    docs = corpus(PAIRS).withColumn("kept", F.lit("clash"))
+    docs = corpus(PAIRS)
+    for name in ("kept", "row", "__digest", "__size", "__keep", "__rank", "a.b"):
+        docs = docs.withColumn(name, F.lit("clash"))
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.text or "", r.doc_id) for r in kept.collect()) == [
@@ -98,7 +100,10 @@ def test_near_duplicate_filter(corpus):
     near = [*words[:399], "other"]
     docs = corpus([(3, " ".join(words)), (2, " ".join(near)), (9, "something else entirely here"), (4, None), (5, ""),
                    (9, "something else entirely here")])
+    for name in ("key", "row", "copy", "fingerprint"):
+        docs = docs.withColumn(name, F.lit("clash"))
     kept = simhash.drop_near_duplicates(docs)
+    assert kept.filter("key = 'clash' and row = 'clash' and copy = 'clash' and fingerprint = 'clash'").count() == 3
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 9]
 
