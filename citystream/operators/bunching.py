@@ -4,6 +4,15 @@ Per route, readings are applied in (event_time, seq, msg_partition) order and
 each one replaces its bus's latest position; every pair containing that bus
 is then evaluated against the other bus's latest position.
 
+``bunching`` passes over each route's readings once, in time order, and keeps
+only the latest positions and the pairs that are close (``operators/fleet.py``).
+The buses of a busy route are split into classes, and every pair of classes is
+a group of its own.  So what is shuffled are readings, never pairs.
+
+The functions before ``by_class_pair`` show single pairs step by step: their
+evaluations, deadlines and outcomes.  They hold a row for each pair and hour,
+which suits a few buses rather than a fleet.
+
 Candidate pairs
     A pair can only alert if it has two readings within 200 m and 90 s of
     each other (the two positions at a firing deadline).  Such readings share
@@ -33,12 +42,15 @@ Bunching state
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions.geo import EARTH_RADIUS_METRES, haversine_metres
+from citystream.operators.fleet import Entries, Fleet
 from citystream.operators.scan import MAX, SUM, running, time_chunk
 from citystream.sources.staging import Steps
 
@@ -51,6 +63,8 @@ ROUTE_ORDER = ["t_ms", "seq", "msg_partition"]
 PAIR_KEYS = ["route_id", "bus_id_1", "bus_id_2"]
 #: Buses of one cell that a single task pairs with all others there.
 CROWD = 100
+#: A route's buses are split into classes of about this many buses, and readings, at most.
+BUSES_PER_CLASS, READINGS_PER_CLASS = 2_000, 2_000_000
 
 ALERT, STALE, CANCEL = "alert", "stale", "cancel"
 
@@ -243,18 +257,66 @@ def follow_chains(outcomes: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
     return alerts, rounds
 
 
+def by_class_pair(readings: DataFrame, classes: int | Column) -> DataFrame:
+    """Split each route's buses into classes and send a reading to every pair of classes that holds its own.
+
+    Two buses of different classes meet in the group of these two classes, and
+    two of one class in the group of that class with itself, so each bus pair
+    belongs to one group and a busy route is spread over many tasks.  A reading
+    is copied ``classes`` times.  Adds low_class, high_class and bus_class.
+    """
+    classes = classes if isinstance(classes, Column) else F.lit(classes)
+    return (readings.withColumn("bus_class", F.pmod(F.xxhash64("bus_id"), classes).cast("int"))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), classes - 1)))
+            .withColumn("low_class", F.least("bus_class", "met")).withColumn("high_class", F.greatest("bus_class", "met"))
+            .drop("met"))
+
+
+def follow_fleets(readings: DataFrame, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
+                  fresh_millis: int = FRESH_MILLIS) -> DataFrame:
+    """Alerts of readings that carry their class pair: pair keys, deadline_ms and distance_metres.
+
+    Spark brings each group's readings together in time order.  A task passes
+    over them once and holds only the latest position of each bus.
+    """
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, fleet, alerts = None, None, []
+
+        def fire(before: float) -> None:
+            alerts.extend((group[0], *alert) for alert in fleet.fire(before, fresh_millis))
+
+        for batch in batches:
+            for *key, t, bus, lat, lon, bus_class in batch.itertuples(index=False, name=None):
+                if key != group:
+                    if fleet:
+                        fire(float("inf"))
+                    group, fleet = key, Fleet(Entries(), Entries(), Entries(), [], same_class=key[1] == key[2])
+                fire(t)
+                fleet.move(bus, t, lat, lon, bus_class, close_metres, hold_millis)
+            yield pd.DataFrame(alerts, columns=columns)
+            alerts.clear()
+        if fleet:
+            fire(float("inf"))
+            yield pd.DataFrame(alerts, columns=columns)
+
+    columns = [*PAIR_KEYS, "deadline_ms", "distance_metres"]
+    keys = ["route_id", "low_class", "high_class"]
+    return (readings.repartition(*keys).sortWithinPartitions(*keys, *ROUTE_ORDER)
+            .select(*keys, "t_ms", "bus_id", "lat", "lon", "bus_class")
+            .mapInPandas(follow, "route_id string, bus_id_1 string, bus_id_2 string, deadline_ms long, "
+                                 "distance_metres double"))
+
+
 def bunching(buses: DataFrame, close_metres: float = CLOSE_METRES, hold_millis: int = HOLD_MILLIS,
              fresh_millis: int = FRESH_MILLIS) -> DataFrame:
     """Bunching alerts: route, bus pair, deadline time and distance at firing (1 decimal, half-even)."""
     steps = Steps(buses.sparkSession, "bunching")
     readings = steps.write(route_readings(buses), "readings")
-    pairs = steps.write(candidate_pairs(readings, close_metres, fresh_millis), "pairs")
-    hours = steps.write(pair_hours(readings, pairs, close_metres), "hours")
-    evals = steps.write(pair_evaluations(readings, hours), "evaluations")
-    steps.remove("readings", "pairs", "hours")
-    outcomes = steps.write(arming_outcomes(evals, steps, close_metres, hold_millis, fresh_millis), "outcomes")
-    steps.remove("evaluations", "counted")
-    alerts, _ = follow_chains(outcomes, steps)
-    steps.remove("outcomes")
+    classes = F.greatest(F.ceil(F.approx_count_distinct("bus_id") / BUSES_PER_CLASS),
+                         F.ceil(F.count("*") / READINGS_PER_CLASS)).cast("int")
+    routes = steps.write(readings.groupBy("route_id").agg(classes.alias("classes")), "routes")
+    spread = by_class_pair(readings.join(routes, "route_id"), F.col("classes"))
+    alerts = steps.write(follow_fleets(spread, close_metres, hold_millis, fresh_millis), "alerts")
+    steps.remove("readings", "routes")
     return alerts.select("route_id", "bus_id_1", "bus_id_2", F.timestamp_millis("deadline_ms").alias("event_time"),
-                         F.bround("distance_metres", 1).alias("distance_metres"))
+                         "distance_metres")

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from citystream.operators import bunching as B
+from citystream.operators.fleet import Entries, Fleet
 from citystream.sources.staging import Steps
 from tests import brute_force as BF
 
@@ -136,3 +137,20 @@ def test_candidate_pairs_keep_every_close_pair(spark):
             a, b = rows[i], rows[j]
             if BF.haversine(a[5], a[6], b[5], b[6]) <= 200:
                 assert tuple(sorted([a[1], b[1]])) in cand
+
+
+def test_buses_spread_over_many_tasks_match_model(spark, monkeypatch):
+    monkeypatch.setattr(B, "BUSES_PER_CLASS", 2)
+    rng = random.Random(3)
+    rows = [("S", f"s{bus}", T0 + 20_000 * step + bus, 12 * step + bus, 0,
+             12.97 + (rng.uniform(0, 20) + 130 * (bus % 4)) / 111_195.0, 77.59)
+            for step in range(40) for bus in range(12)]
+    got = _to_model(spark, B.bunching(_buses(spark, rows)))
+    assert got == BF.bunching_alerts(rows) and len(got) > 20
+
+
+def test_one_deadline_for_all_buses_that_a_reading_meets():
+    fleet = Fleet(Entries(), Entries(), Entries(), [], same_class=True)
+    for bus in range(100):
+        fleet.move(f"b{bus}", T0 + bus, 48.2, 16.37, 0, 200.0, 300_000)
+    assert len(fleet._queue) == 99 and len(fleet.deadlines) == 100 * 99 // 2
