@@ -2,9 +2,9 @@
 
 Every document gets counts of words, symbols, repeated lines and repeated
 passages.  Two fixed limits reject documents outright.  For the others an
-isolation forest looks at the statistics as a whole: its trees split a sample of
-labelled documents at random, and a document that ends up alone after few splits
-is unlike the rest.  How short a path may be is read off the labelled documents:
+isolation forest looks at the statistics as a whole: its trees split labelled
+documents at random, each tree a few of them, and a document that ends up alone after few splits
+is unlike the rest.  How short a path may be is read off all labelled documents:
 the limit rejects as many bad ones as possible and at most ``GOOD_LOST`` of the
 good ones.
 
@@ -28,8 +28,6 @@ from citystream.sources.staging import stage
 #: Words of a passage, and the fewest words and largest share (in percent) of repeated ones in a good document.
 PASSAGE_WORDS = 8
 LEAST_WORDS, MOST_REPEATED = 20, 30
-#: Labelled documents used to fit and calibrate (taken in order of a hash of their ids).
-LABELLED_SAMPLE = 8_000
 #: A tree splits this many rows.  Only a few are bad ones: kinds of junk that filled a tree would not be alone in it.
 TREES, ROWS_PER_TREE, BAD_PER_TREE, TREE_DEPTH = 200, 256, 4, 9
 #: Words, and letters in each, that are added to every document before its rates are taken.
@@ -139,12 +137,6 @@ def expected_path(rows: int) -> float:
     return 2 * (np.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 2 else 1.0
 
 
-def shortest_allowed(lengths: np.ndarray, good: np.ndarray) -> float:
-    """The path length below which documents are rejected."""
-    kept = np.sort(lengths[good])
-    return float(kept[int(GOOD_LOST * len(kept))])
-
-
 def base_failed(counts: pd.DataFrame) -> pd.Series:
     return ((counts["n_words"] < LEAST_WORDS)
             | (100 * counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"]))
@@ -165,19 +157,26 @@ def with_statistics(docs: DataFrame, forest: IsolationForest | None = None, name
 
 def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float] | None:
     """A forest and its shortest allowed path from labelled documents that pass the fixed limits."""
-    sample = (labels.filter("quality is not null and doc_id is not null").groupBy("doc_id")
-              .agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_SAMPLE))
+    known = (labels.filter("quality is not null and doc_id is not null").groupBy("doc_id")
+             .agg(F.min("quality").alias("quality")))
     # Staged, because Spark would otherwise move the statistics ahead of the join and take them of all documents.
-    texts = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled-documents")
-    labelled = with_statistics(texts)
-    rows = labelled.filter("not rules.base_failed").orderBy("doc_id").select("quality", "rules.*").toPandas()
-    good = (rows["quality"] == 1).to_numpy()
-    if good.all() or not good.any():
+    texts = stage(docs.select("doc_id", "text").join(known, "doc_id"), "labelled-documents")
+    labelled = stage(with_statistics(texts).filter("not rules.base_failed").select("doc_id", "quality", "rules.*"),
+                     "labelled-statistics")
+    good, bad = labelled.filter("quality = 1"), labelled.filter("quality <> 1")
+    drawn = [rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TREES * size).toPandas()
+             for rows, size in ((good, ROWS_PER_TREE - BAD_PER_TREE), (bad, BAD_PER_TREE))]
+    if any(rows.empty for rows in drawn):
         return None
-    measured = features(rows)
-    forest = IsolationForest.fit(measured[good], measured[~good])
-    return forest, shortest_allowed(forest.path_lengths(measured), good)
+    forest = IsolationForest.fit(*map(features, drawn))
+
+    @F.pandas_udf("double")
+    def path(counts: pd.DataFrame) -> pd.Series:
+        return pd.Series(forest.path_lengths(features(counts)))
+
+    lost = int(GOOD_LOST * good.count())
+    shortest = good.select(path(F.struct(*_COUNTS)).alias("path")).orderBy("path").limit(lost + 1)
+    return forest, shortest.agg(F.max("path")).first()[0]
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
