@@ -159,10 +159,9 @@ def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, flo
     """A forest and its shortest allowed path from labelled documents that pass the fixed limits."""
     known = (labels.filter("quality is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("quality")))
-    # Staged, because Spark would otherwise move the statistics ahead of the join and take them of all documents.
-    texts = stage(docs.select("doc_id", "text").join(known, "doc_id"), "labelled-documents")
-    labelled = stage(with_statistics(texts).filter("not rules.base_failed").select("doc_id", "quality", "rules.*"),
-                     "labelled-statistics")
+    # Counted ahead of the join, so that no text is shuffled or written; staged, so that each text is counted once.
+    counts = stage(with_statistics(docs.select("doc_id", "text")).select("doc_id", "rules.*"), "text-statistics")
+    labelled = stage(counts.filter("not base_failed").join(known, "doc_id"), "labelled-statistics")
     good, bad = labelled.filter("quality = 1"), labelled.filter("quality <> 1")
     drawn = [rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TREES * size).toPandas()
              for rows, size in ((good, ROWS_PER_TREE - BAD_PER_TREE), (bad, BAD_PER_TREE))]
