@@ -301,7 +301,9 @@ def follow_fleets(readings: DataFrame, close_metres: float = CLOSE_METRES, hold_
 
     columns = [*PAIR_KEYS, "deadline_ms", "distance_metres"]
     keys = ["route_id", "low_class", "high_class"]
-    return (readings.repartition(*keys).sortWithinPartitions(*keys, *ROUTE_ORDER)
+    # With a number given, Spark does not merge groups into a few large tasks: they are small in bytes, but take long.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (readings.repartition(tasks, *keys).sortWithinPartitions(*keys, *ROUTE_ORDER)
             .select(*keys, "t_ms", "bus_id", "lat", "lon", "bus_class")
             .mapInPandas(follow, "route_id string, bus_id_1 string, bus_id_2 string, deadline_ms long, "
                                  "distance_metres double"))

@@ -154,3 +154,9 @@ def test_one_deadline_for_all_buses_that_a_reading_meets():
     for bus in range(100):
         fleet.move(f"b{bus}", T0 + bus, 48.2, 16.37, 0, 200.0, 300_000)
     assert len(fleet._queue) == 99 and len(fleet.deadlines) == 100 * 99 // 2
+
+
+def test_routes_are_followed_in_many_tasks(spark):
+    rows = [(f"W{route}", f"w{route}-{bus}", T0 + bus, bus, 0, 48.2, 16.37) for route in range(20) for bus in range(2)]
+    followed = B.follow_fleets(B.by_class_pair(B.route_readings(_buses(spark, rows)), 1))
+    assert followed.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
