@@ -102,8 +102,9 @@ class Fleet:
         self._numbers: dict[str, int] = {}
         self._names: list[str] = []
         self._t, self._class = np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self._position, self._direction = np.zeros((2, 0)), np.zeros((0, 3))
+        self._position, self._direction = np.zeros((2, 0)), np.zeros((3, 0))
         self._pairs, self._changed = np.zeros((0, 0), np.int64), np.zeros(0, bool)
+        self._n_pairs = np.zeros(0, np.int64)  # of each bus, without idle ones
         self._moved: set[int] = set()
         self._cells_read: set[tuple] = set()
         self._pairs_read: set[int] = set()
@@ -118,10 +119,10 @@ class Fleet:
             self._names.append(bus)
             if number == len(self._t):
                 more = 16 + number // 2
-                self._t, self._class, self._changed = [
-                    np.pad(array, (0, more)) for array in (self._t, self._class, self._changed)]
-                self._position = np.pad(self._position, ((0, 0), (0, more)), constant_values=np.nan)
-                self._direction = np.pad(self._direction, ((0, more), (0, 0)), constant_values=np.nan)
+                self._t, self._class, self._changed, self._n_pairs = [
+                    np.pad(array, (0, more)) for array in (self._t, self._class, self._changed, self._n_pairs)]
+                self._position, self._direction = [
+                    np.pad(array, ((0, 0), (0, more)), constant_values=np.nan) for array in (self._position, self._direction)]
                 pairs = np.zeros((number + more, number + more), np.int64)
                 pairs[:number, :number] = self._pairs
                 self._pairs = pairs
@@ -129,7 +130,7 @@ class Fleet:
 
     def _place(self, number: int, t: int, lat: float, lon: float, bus_class: int) -> None:
         self._t[number], self._class[number], self._position[:, number] = t, bus_class, (lat, lon)
-        self._direction[number] = _direction(lat, lon)
+        self._direction[:, number] = _direction(lat, lon)
 
     def _read_cell(self, cell: tuple) -> None:
         if cell not in self._cells_read:
@@ -146,10 +147,14 @@ class Fleet:
             for bus, state, deadline in (self.partners.get(self._names[number]) or ([],))[0]:
                 other = self._number(bus)
                 if other not in self._pairs_read:
-                    self._set_pairs(number, other, _ALERTED if state == ALERTED else deadline + _DUE)
+                    self._set_pairs(number, np.array([other]), _ALERTED if state == ALERTED else deadline + _DUE, 1)
 
-    def _set_pairs(self, number: int, others, values) -> None:
-        self._pairs[number, others] = self._pairs[others, number] = values
+    def _set_pairs(self, number: int, others: np.ndarray, value: int, more: int) -> None:
+        """Set the pairs of a bus with ``others``; ``more`` is 1 if they were idle, -1 if they become idle, else 0."""
+        self._pairs[number][others] = self._pairs[:, number][others] = value
+        if more:
+            self._n_pairs[others] += more
+            self._n_pairs[number] += more * others.size
 
     def move(self, bus: str, t: int, lat: float, lon: float, bus_class: int, close: float, hold: int) -> None:
         """Apply one reading: arm the pairs that are close and idle, forget those that are not close."""
@@ -163,27 +168,26 @@ class Fleet:
         known = len(self._names)
         # The cosine of the angle between two positions says how far apart they are; only near the limit it is not exact.
         limit = cos(close / EARTH_RADIUS_METRES)
-        cosines = self._direction[:known] @ self._direction[number]
+        cosines = self._direction[:, number] @ self._direction[:, :known]
         cosines[number] = -1
         near = (cosines >= limit - _DOUBT).nonzero()[0]
         if near.size and not self.same_class:
             near = near[self._class[near] != bus_class]
-        pairs = self._pairs[number]
-        before = pairs.nonzero()[0]
-        if not near.size and not before.size:
-            return
-        if near.size and cosines[near].min() < limit + _DOUBT:
+        if near.size and np.count_nonzero(cosines[near] < limit + _DOUBT):
             far = near[haversine(lat, lon, *self._position[:, near]) > close]
             cosines[far] = -1
             near = near[cosines[near] > -1]
+        pairs = self._pairs[number]
         held = pairs[near]
-        if before.size > np.count_nonzero(held):
+        n_held = np.count_nonzero(held)
+        if self._n_pairs[number] > n_held:
+            before = (pairs[:known] != 0).nonzero()[0]
             parted = before[~(cosines[before] >= limit - _DOUBT)]
-            self._set_pairs(number, parted, 0)
+            self._set_pairs(number, parted, 0, -1)
             self._changed[parted] = self._changed[number] = True
-        met = near[held == 0]
-        if met.size:
-            self._set_pairs(number, met, t + hold + _DUE)
+        if near.size > n_held:
+            met = near[held == 0]
+            self._set_pairs(number, met, t + hold + _DUE, 1)
             self._changed[met] = self._changed[number] = True
             self._queue.append((t + hold, number, met))
 
@@ -193,16 +197,19 @@ class Fleet:
             deadline, number, others = self._queue.popleft()
             if not self.cells.is_empty:
                 self._read_pairs(number)
-            others = others[self._pairs[number, others] == deadline + _DUE]  # the rest parted in the meantime
+            others = others[self._pairs[number][others] == deadline + _DUE]  # the rest parted in the meantime
             if not others.size:
                 continue
-            for missing in (n for n in (number, *others) if np.isnan(self._position[0, n])):
-                self._read_cell(self.places.get(self._names[missing]))
-            in_time = np.minimum(self._t[number], self._t[others]) >= deadline - fresh
-            self._set_pairs(number, others, np.where(in_time, _ALERTED, 0))
-            self._changed[others] = self._changed[number] = True
+            if not self.cells.is_empty:
+                for missing in (n for n in (number, *others) if np.isnan(self._position[0, n])):
+                    self._read_cell(self.places.get(self._names[missing]))
+            in_time = (self._t[others] >= deadline - fresh) & (self._t[number] >= deadline - fresh)
             alerted = others[in_time]
+            self._changed[others] = self._changed[number] = True
+            if alerted.size < others.size:
+                self._set_pairs(number, others[~in_time], 0, -1)
             if alerted.size:
+                self._set_pairs(number, alerted, _ALERTED, 0)
                 distances = haversine(*self._position[:, number], *self._position[:, alerted])
                 for other, distance in zip(alerted, distances):
                     yield (*sorted((self._names[number], self._names[other])), deadline,

@@ -160,3 +160,13 @@ def test_routes_are_followed_in_many_tasks(spark):
     rows = [(f"W{route}", f"w{route}-{bus}", T0 + bus, bus, 0, 48.2, 16.37) for route in range(20) for bus in range(2)]
     followed = B.follow_fleets(B.by_class_pair(B.route_readings(_buses(spark, rows)), 1))
     assert followed.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_number_of_pairs_follows_the_table():
+    rng = random.Random(8)
+    fleet = Fleet(Entries(), Entries(), Entries(), [], same_class=True)
+    for step in range(2_000):
+        list(fleet.fire(T0 + 5_000 * step, 90_000))
+        fleet.move(f"b{rng.randrange(30)}", T0 + 5_000 * step, 48.2 + rng.uniform(0, 0.005), 16.37, 0, 200.0, 300_000)
+    assert fleet._n_pairs.any() and (fleet._n_pairs == (fleet._pairs != 0).sum(axis=1)).all()
+    assert (fleet._pairs == fleet._pairs.T).all()
