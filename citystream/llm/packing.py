@@ -16,19 +16,22 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.llm.byte_bpe import as_characters, sentencepiece_model
 from citystream.llm.corpus import in_small_batches, read_table
-from citystream.llm.word_encoder import WordEncoder
+from citystream.llm.token_alignment import byte_level_bytes
+from citystream.llm.word_encoder import Pieces, WordMemory, laid_out
 from citystream.sources.staging import stage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,68 +43,93 @@ HASHED_IDS, DIMENSIONS, BITS = 256, 4, 12
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-#: A word of letters below U+0130, which lower-case one by one and need no normalisation, and a point or comma.
-_PLAIN_WORD = re.compile("[A-Za-zªµºÀ-ÖØ-öø-į]+[.,]?")
-_WORD_END = "\x01"
+#: A word of letters below U+0130, which lower-case one by one and need no normalisation.
+_PLAIN_WORD = "^ ?[A-Za-zªµºÀ-ÖØ-öø-į]+$"
+_WORD_END = b"\x01"
 
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_LOWER = bytes.maketrans(b"\t\n\r" + string.ascii_uppercase.encode(), b"   " + string.ascii_lowercase.encode())
+_KINDS = bytes(_SPACE if c == " " else _LETTER if c in string.ascii_letters else _MARK if c in string.punctuation else 0
+               for c in map(chr, range(256)))
 
-def merge_model(definition: dict) -> bytes:
-    """The merges of a byte-level BPE tokenizer with word ends as a sentencepiece model with the same ids.
 
-    The end of a word is a character of its own, which joins the character before
-    it ahead of any other merge.
-    """
-    suffix = definition["model"]["end_of_word_suffix"]
-    merged = [pair if isinstance(pair, list) else pair.split(" ") for pair in definition["model"]["merges"]]
-    rank = {first + second: place for place, (first, second) in enumerate(merged, 1)}
-    # Byte-level tokenizers write printable Latin-1 as itself and all other bytes from U+0100 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    as_byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-    def written(token: str) -> str:
-        body = token.removesuffix(suffix)
-        return as_characters(bytes(as_byte[c] for c in body)) + _WORD_END * (body != token)
+def word_ranks(definition: dict) -> dict[bytes, int]:
+    """The ids of a byte-level BPE tokenizer with word ends, which are also the ranks of its merges.
 
+    The end of a word is written as a byte of its own, which joins the byte before it
+    ahead of any other merge.  Tokens that hold this byte themselves are left out.
+    """
+    model = definition["model"]
+    suffix, ids = model["end_of_word_suffix"], model["vocab"]
+    merged = [ids["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids are not in the order of its merges")
     special = {token["content"] for token in definition["added_tokens"]}
-    tokens = sorted((i, token) for token, i in definition["model"]["vocab"].items() if token not in special)
-    if [i for i, _ in tokens] != list(range(len(tokens))):
-        raise ValueError("the special tokens must come last")
-    return sentencepiece_model([written(token) for _, token in tokens] + [_WORD_END],
-                               [-float(rank.get(token, 0)) for _, token in tokens] + [-float(len(rank) + 1)])
+    written = {token: byte_level_bytes(token.removesuffix(suffix)) for token in ids if token not in special}
+    ranks = {raw + _WORD_END * token.endswith(suffix): ids[token] for token, raw in written.items() if _WORD_END not in raw}
+    return ranks | {_WORD_END: max(ids.values()) + 1}
+
+
+def cut_words(texts: pa.Array) -> Pieces:
+    """Texts in lower case, cut before each space and before punctuation that follows a letter.
+
+    Only A-Z are made lower case here, and not before a character that could be combined with the letter.
+    """
+    raw, places = laid_out(texts)
+    lower = np.frombuffer(bytearray(raw.translate(_LOWER)), np.uint8)
+    original = np.frombuffer(raw, np.uint8)
+    combined = np.flatnonzero(original[1:] >= 0xCC)  # the first byte of U+0300 and all above
+    lower[combined] = original[combined]
+    kinds = np.frombuffer(raw.translate(_LOWER).translate(_KINDS), np.uint8)
+    is_letter = kinds == _LETTER
+    # À to ÿ are 0xC3 and a second byte; × and ÷ are no letters.
+    is_letter[1:] |= (original[:-1] == 0xC3) & (original[1:] != 0x97) & (original[1:] != 0xB7)
+    is_cut = kinds == _SPACE
+    is_cut[1:] |= (kinds[1:] == _MARK) & is_letter[:-1]
+    return Pieces(lower.tobytes(), places, is_cut)
 
 
 class WordTokenizer:
-    """A tokenizer that never joins characters across spaces.
+    """A tokenizer that never joins characters across spaces, or a letter and the punctuation after it.
 
     ``encode`` gives each text's ids as little-endian unsigned 16-bit integers.
-    Plain words take a shorter way to them, a model of nothing but the merges.
+    Plain words take a shorter way to them, an encoder of nothing but the merges.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from sentencepiece import SentencePieceProcessor
+        import tiktoken
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the packer keeps ids in 16 bits")
-        self._merges = SentencePieceProcessor(model_proto=merge_model(json.loads(definition)))
-        self.encode = WordEncoder(lambda text: text.replace("\n", " ").split(" "), self._learn).encode
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        plain = [word for word in words if _PLAIN_WORD.fullmatch(word)]
-        others = list(set(words).difference(plain))
-        ids = dict(zip(plain, self._merges.encode([_split_plain(w) for w in plain], out_type=int, num_threads=1)))
-        ids.update(zip(others, (e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False))))
-        return [array("H", ids[word]).tobytes() for word in words]
-
-
-def _split_plain(word: str) -> str:
-    """A plain word as the merge model reads it: lower case, with a word end before and after punctuation."""
-    lower = word.lower()
-    body, mark = (lower[:-1], lower[-1] + _WORD_END) if lower[-1] in ".," else (lower, "")
-    return (body if body.isascii() else as_characters(body.encode())) + _WORD_END + mark
+        ranks = word_ranks(json.loads(definition))
+        self._merges = tiktoken.Encoding("words", pat_str="[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={})
+        self._ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self._ends_word[[i for token, i in ranks.items() if token.endswith(_WORD_END)]] = True
+        self._memory = WordMemory(self._learn)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pieces = cut_words(texts)
+        return pieces.joined(self._memory.recall(pieces.distinct))
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        is_plain = pc.match_substring_regex(pa.array(words, pa.binary()).cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False).tolist()
+        plain = self._merge(list(compress(words, is_plain)))
+        others = [word.decode() for word, known in zip(words, is_plain) if not known]
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        rest = (array("H", one.ids).tobytes() for one in encoded)
+        return [next(plain if known else rest) for known in is_plain]
+
+    def _merge(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of plain words, which are merged in one string."""
+        written = _WORD_END.join([*words, b""]).replace(b" ", b"").decode().lower()
+        ids = self._merges.encode_to_numpy(written).astype("<u2")
+        stops = (2 * np.flatnonzero(self._ends_word[ids]) + 2).tolist()
+        whole = ids.tobytes()
+        return (whole[start:stop] for start, stop in zip([0, *stops], stops))
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -153,15 +181,15 @@ def tokenized(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id, ids`` (16-bit, with the end token) and the ``curve`` key of each document."""
     end = np.array([END_TOKEN], "<u2").tobytes()
 
-    @F.pandas_udf("ids binary, curve long")
-    def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, curve long")
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared_tokenizer(definition)
         for texts in batches:
-            ids = [found + end for found in tokenizer.encode(t or "" for t in texts)]
+            ids = [found + end for found in tokenizer.encode(texts).to_pylist()]
             vectors = np.zeros((len(ids), HASHED_IDS), np.float32)
             for row, own in zip(vectors, ids):
                 row += np.bincount(np.frombuffer(own, "<u2") % HASHED_IDS, minlength=HASHED_IDS)
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "curve": curve_position(vectors)})
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(curve_position(vectors))], ["ids", "curve"])
 
     return in_small_batches(docs).select("doc_id", tokenize("text").alias("made")).select("doc_id", "made.ids", "made.curve")
 

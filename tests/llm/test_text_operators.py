@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -117,6 +118,26 @@ def test_packing_is_whole(corpus, tokenizer_dir):
         assert place <= packing.SEQUENCE_TOKENS
 
 
+def test_words_are_encoded_once_for_all_spellings():
+    texts = pa.array(["The end. The END,\nthe end!", None, "", " an end's end"])
+    pieces = packing.cut_words(texts)
+    assert sorted(pieces.distinct) == [b" an", b" end", b" the", b"!", b"'s", b",", b".", b"the"]
+    assert pieces.joined(pieces.distinct).to_pylist() == [b"the end. the end, the end!", b"", b"", b" an end's end"]
+
+
+def test_word_tokenizer_on_odd_characters(tokenizer_dir):
+    definition = packing.load_definition(tokenizer_dir)
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = True
+    rng = random.Random(4)
+    # Made-up texts of characters that combine, change their length in lower case or look like spaces.
+    some = [*"aAbHTWÉéßİIK.,'s!=<7×«µª-_ \n\t\x00\x01\x0b\x1c\x85\u3000\u0300\u0331\u0338\u0307\u1dca가가😀", " ", " ", "'s", "'LL"]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(some, k=rng.randrange(40))) for _ in range(3000))]
+    encoded = packing.WordTokenizer(definition).encode(pa.array(texts, pa.string())).to_pylist()
+    for text, ids in zip(texts, encoded):
+        assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text or "", add_special_tokens=False).ids, ascii(text)
+
+
 def test_hilbert_curve_visits_neighbours():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_key(points, 3)
