@@ -8,8 +8,8 @@ both halves go on by themselves.  A stretch without a common end is a group.  Ma
 stretches are divided at once, so that each level is a few array operations.
 
 Both kinds of tokenizer always cut before a space that follows a visible character.
-So texts are first cut there, and each word is encoded and divided once and then
-remembered.  A text without spaces is one long word.
+So texts are first cut there in whole batches, and each word is encoded and divided
+once and then remembered.  A text without spaces is one long word.
 
 Tokens whose bytes overlap are linked.  How many texts hold a pair of ids linked
 shows which tokens of the two vocabularies stand for each other.  These counts
@@ -22,56 +22,92 @@ tokens.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citystream.llm.byte_bpe import SPLIT_PATTERN
 from citystream.llm.corpus import in_small_batches, read_table
+from citystream.llm.word_encoder import Pieces, WordMemory, laid_out
 from citystream.sources.staging import stage
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Characters of words that each Python worker remembers, about.
-REMEMBERED = 700_000
-#: Characters of text after which the new words met so far are aligned together.
-TOGETHER = 250_000
+#: Bytes of words that each Python worker remembers, about.
+REMEMBERED = 1_500_000
+#: Bytes of texts, about, and new words that are aligned together: what is made of them takes many times their memory.
+TEXT_BYTES, ALIGNED_TOGETHER = 1_500_000, 10_000
 #: The most common pairs of ids, whose counts are sent to every task.
 COMMON_PAIRS = 1_000_000
-#: Pairs that a counting task holds before it merges equal ones, and before it passes them on.
-MERGED_PAIRS, HELD_PAIRS = 4_000_000, 2_000_000
+#: Pairs that a counting task holds before it passes on their counts.
+HELD_PAIRS = 1_500_000
 
-#: Words with the white space before them.  White space that does not begin with a space joins words, and a text's last
-#: white space stays with its last word.
-_WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
+#: White space in UTF-8: single bytes, and as numbers the characters of two and three bytes.
+_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_LONG_BLANKS = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
+def cut_words(texts: pa.Array) -> Pieces:
+    """Texts with a space before them, cut before each space that follows a visible character.
+
+    A text's last white space stays with its last word.  Empty texts have no words.
+    """
+    texts = texts.cast(pa.string()).fill_null("")
+    raw, places = laid_out(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+    data = np.frombuffer(raw, np.uint8)
+    spaces = np.flatnonzero(data == ord(" "))[1:]  # the first one begins the first text
+    before = data[spaces - 1]
+    is_blank = _BLANK[before]
+    longer = np.flatnonzero(before >= 0x80)
+    two = data[spaces[longer] - 2].astype(np.int64) << 8 | before[longer]
+    three = data[spaces[longer] - 3].astype(np.int64) << 16 | two
+    is_blank[longer] = np.isin(two, _LONG_BLANKS) | np.isin(three, _LONG_BLANKS)
+    cuts = spaces[~is_blank]
+    is_cut = np.zeros(len(raw), bool)
+    is_cut[cuts] = True
+    if len(cuts):
+        last = cuts[np.maximum(np.searchsorted(cuts, places[1:]) - 1, 0)]
+        for start, cut, stop in zip(places.tolist(), last.tolist(), places[1:].tolist()):
+            if start < cut < stop and raw[cut:stop].decode().isspace():
+                is_cut[cut] = False
+    return Pieces(raw, places, is_cut)
+
+
 class TokenSide:
-    """One tokenizer: encodes words that begin with a space, and knows its tokens' bytes."""
+    """One tokenizer: encodes words that begin with a space, and knows its tokens' bytes.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], vocabulary: list[bytes]):
-        self._encode, self._vocabulary = encode, vocabulary
-        self.lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
+    ``encode`` gives the ids of strings end to end.
+    """
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words' ids, the number of ids of each word, and whether they give back the word."""
-        encoded = list(self._encode(words))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum())
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], vocabulary: list[bytes]):
+        self._encode, self._vocabulary = encode, pa.array(vocabulary, pa.binary())
+        self.lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
 
-        def written(ids: Iterable[int]) -> bytes:
-            return b"".join(map(self._vocabulary.__getitem__, ids))
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words that their ids give back, the number of ids of each word, and whether it is one of them."""
+        ids, whole = self._encode([word.decode() for word in words]), np.ones(len(words), bool)
+        if self._written(ids) != b"".join(words):
+            alone = [self._encode([word.decode()]) for word in words]
+            whole = np.array([self._written(own) == word for own, word in zip(alone, words)])
+            ids = np.concatenate([np.empty(0, np.int64), *compress(alone, whole)])
+        sizes = np.zeros(len(words), np.int64)
+        stops = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))[whole])
+        sizes[whole] = np.diff(np.searchsorted(np.cumsum(self.lengths[ids]), stops), prepend=-1)
+        return ids, sizes, whole
 
-        if written(ids) == "".join(words).encode():
-            return ids, sizes, np.ones(len(words), bool)
-        return ids, sizes, np.array([written(own) == word.encode() for own, word in zip(encoded, words)])
+    def _written(self, ids: np.ndarray) -> bytes:
+        return laid_out(self._vocabulary.take(pa.array(ids)))[0]
 
 
 def byte_level_bytes(token: str) -> bytes:
@@ -104,7 +140,14 @@ def byte_level_side(definition: str) -> TokenSide:
     vocabulary = [b""] * (max(ids.values()) + 1)
     for token, i in ranks.items():
         vocabulary[i] = token
-    return TokenSide(lambda words: map(encoder.encode_ordinary, words), vocabulary)
+
+    def encode(words: list[str]) -> np.ndarray:
+        # White space at a word's end would join that of the next word.
+        last = [i for i, word in enumerate(words, 1) if word[-1].isspace()]
+        texts = ["".join(words[start:stop]) for start, stop in zip([0, *last], [*last, len(words)])]
+        return np.concatenate([encoder.encode_to_numpy(text, disallowed_special=()) for text in texts]).astype(np.int64)
+
+    return TokenSide(encode, vocabulary)
 
 
 def piece_side(model: bytes) -> TokenSide:
@@ -114,7 +157,12 @@ def piece_side(model: bytes) -> TokenSide:
     names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
     vocabulary = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(name)) else name.replace("▁", " ").encode()
                   for name in names]
-    return TokenSide(lambda words: pieces.encode([word[1:] for word in words], out_type=int, num_threads=1), vocabulary)
+
+    def encode(words: list[str]) -> np.ndarray:
+        encoded = pieces.encode([word[1:] for word in words], out_type=int, num_threads=1)
+        return np.fromiter(chain.from_iterable(encoded), np.int64)
+
+    return TokenSide(encode, vocabulary)
 
 
 def _ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,16 +215,18 @@ def _written_groups(first: np.ndarray, second: np.ndarray, cuts: np.ndarray, oth
     sizes, other_sizes = np.diff(cuts, prepend=-1), np.diff(other_cuts, prepend=-1)
     place = np.arange(len(first)) + np.repeat(other_cuts + 1 - other_sizes, sizes)
     other_place = np.arange(len(second)) + np.repeat(cuts + 1, other_sizes)
-    ids, marks = np.empty(len(first) + len(second), np.int64), np.full(len(first) + len(second), ord(","), np.uint8)
-    ids[place], ids[other_place] = first, second
-    marks[place[cuts]], marks[other_place[other_cuts]] = ord("|"), ord(";")
-    powers = 10 ** np.arange(len(str(ids.max(initial=0))) - 1, -1, -1)
-    written = np.empty((len(ids), len(powers) + 1), np.uint8)
-    for column, power in enumerate(powers):
-        written[:, column] = np.where((ids >= power) | (power == 1), ids // power % 10 + ord("0"), 0)
-    written[:, -1] = marks
-    used = written != 0
-    return _pieces(written[used].tobytes(), np.cumsum(used.sum(axis=1))[other_place[other_cuts[last]]])
+    entry = np.empty(len(first) + len(second), np.int64)
+    entry[place], entry[other_place] = 3 * first, 3 * second
+    entry[place[cuts]] += 1
+    entry[other_place[other_cuts]] += 2
+    raw, places = laid_out(_marked_numbers(1 << int(entry.max() // 3).bit_length()).take(pa.array(entry)))
+    return _pieces(raw, places[1:][other_place[other_cuts[last]]])
+
+
+@cache
+def _marked_numbers(size: int) -> pa.Array:
+    """``0,  0|  0;  1,`` and so on."""
+    return pa.array([f"{number}{mark}" for number in range(size) for mark in ",|;"])
 
 
 def _pieces(whole: bytes, stops: np.ndarray) -> Iterator[bytes]:
@@ -184,8 +234,8 @@ def _pieces(whole: bytes, stops: np.ndarray) -> Iterator[bytes]:
     return (whole[start:stop] for start, stop in zip([0, *stops[:-1]], stops))
 
 
-def align_words(words: list[str], first: TokenSide, second: TokenSide) -> Iterator[tuple[int, bytes, bytes] | None]:
-    """Each word's number of first tokens, groups and links; None if its tokens do not give it back.
+def align_words(words: list[bytes], first: TokenSide, second: TokenSide) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each word's number of first tokens, groups and links; none of them if its tokens do not give it back.
 
     A link is the first id times the size of the second vocabulary plus the second
     id, as an unsigned 64-bit integer.
@@ -193,8 +243,8 @@ def align_words(words: list[str], first: TokenSide, second: TokenSide) -> Iterat
     (ids, sizes, whole), (other_ids, other_sizes, other_whole) = first.encode(words), second.encode(words)
     whole &= other_whole
     if not whole.all():
-        aligned = align_words([word for word, known in zip(words, whole) if known], first, second)
-        yield from (next(aligned) if known else None for known in whole)
+        aligned = align_words(list(compress(words, whole)), first, second)
+        yield from (next(aligned) if known else (0, b"", b"") for known in whole)
         return
     if not words:
         return
@@ -211,42 +261,51 @@ def align_words(words: list[str], first: TokenSide, second: TokenSide) -> Iterat
 
 
 class Aligner:
-    """Aligns texts word by word, and remembers words of ``REMEMBERED`` characters in all."""
+    """Aligns texts word by word, and remembers words of ``REMEMBERED`` bytes in all."""
 
     def __init__(self, first: TokenSide, second: TokenSide):
-        self._sides, self._known, self._held = (first, second), {}, 0
+        self._sides, self._memory = (first, second), WordMemory(self._learn, REMEMBERED)
+
+    def _learn(self, words: list[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
+        for start in range(0, len(words), ALIGNED_TOGETHER):
+            yield from align_words(words[start:start + ALIGNED_TOGETHER], *self._sides)
 
-    def align(self, texts: Iterable[str | None]) -> pd.DataFrame:
+    def align(self, texts: pa.Array) -> pa.Array:
         """``n_first, n_second, n_groups, groups, links`` of each text."""
-        rows, cut, size = [], [], 0
-        for text in texts:
-            cut.append(_WORDS.findall(" " + text) if text else [])
-            size += len(text or "")
-            if size > TOGETHER:
-                rows += self._join(cut)
-                cut, size = [], 0
-        return pd.DataFrame([*rows, *self._join(cut)], columns=["n_first", "n_second", "n_groups", "groups", "links"])
-
-    def _join(self, texts: list[list[str]]) -> Iterator[tuple[int, int, int, str, bytes]]:
-        if self._held > REMEMBERED:
-            self._known, self._held = {}, 0
-        new = list(set().union(*texts).difference(self._known))
-        self._known.update(zip(new, align_words(new, *self._sides)))
-        self._held += sum(map(len, new))
-        for words in texts:
-            found = list(map(self._known.__getitem__, words))
-            if not found or None in found:
-                yield 0, 0, 0, "", b""
-                continue
-            sizes, groups, links = zip(*found)
-            n_first, groups, links = sum(sizes), b"".join(groups), b"".join(links)
-            n_groups = groups.count(b";")
-            yield n_first, len(links) // 8 + n_groups - n_first, n_groups, groups[:-1].decode(), links
+        words = cut_words(texts)
+        sizes, groups, links = zip(*self._memory.recall(words.distinct)) if words.distinct else ((), (), ())
+        sizes = np.array(sizes, np.int64)[words.order]
+        groups, links = words.joined(groups).view(pa.string()), words.joined(links)
+        is_lost = np.diff(np.append(0, np.cumsum(sizes == 0))[words.before]) > 0
+        if is_lost.any():
+            groups, links = pc.if_else(is_lost, "", groups), pc.if_else(is_lost, b"", links)
+        n_first = np.where(is_lost, 0, np.diff(np.append(0, np.cumsum(sizes))[words.before]))
+        n_groups = pc.count_substring(groups, ";").to_numpy(zero_copy_only=False).astype(np.int64)
+        n_links = pc.binary_length(links).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+        return pa.StructArray.from_arrays(
+            [pa.array(n_first), pa.array(n_links + n_groups - n_first), pa.array(n_groups), pc.ascii_rtrim(groups, ";"), links],
+            ["n_first", "n_second", "n_groups", "groups", "links"])
 
 
 _ALIGNERS: dict[int, Aligner] = {}
 
 
+def shared_aligner(definition: str, model: bytes) -> Aligner:
+    """The aligner of two tokenizers, built once in each Python worker process."""
+    key = hash((definition, model))
+    if key not in _ALIGNERS:
+        _ALIGNERS[key] = Aligner(byte_level_side(definition), piece_side(model))
+    return _ALIGNERS[key]
+
+
+def free_aligners() -> None:
+    """Give back the memory of aligners, for work that comes after them in the same process."""
+    if _ALIGNERS:
+        _ALIGNERS.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def align_documents(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """``docs`` with the column ``alignment``, which replaces one of that name.
 
@@ -254,37 +313,36 @@ def align_documents(docs: DataFrame, definition: str, model: bytes) -> DataFrame
     and the ``links`` of :func:`align_words`, for a byte-level tokenizer's ``definition``
     and a sentencepiece ``model``.
     """
-    @F.pandas_udf("n_first long, n_second long, n_groups long, groups string, links binary")
-    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        key = hash((definition, model))
-        if key not in _ALIGNERS:  # built once in each Python worker process
-            _ALIGNERS[key] = Aligner(byte_level_side(definition), piece_side(model))
+    @F.arrow_udf("n_first long, n_second long, n_groups long, groups string, links binary")
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        aligner = shared_aligner(definition, model)
         for texts in batches:
-            yield _ALIGNERS[key].align(texts)
+            rows = -(-len(texts) // (1 + texts.nbytes // TEXT_BYTES)) or 1
+            for start in range(0, len(texts), rows):
+                yield aligner.align(texts[start:start + rows])
+                pa.default_memory_pool().release_unused()
 
     return in_small_batches(docs).withColumn("alignment", aligned(F.col("text")))
 
 
 def count_pairs(links: DataFrame) -> DataFrame:
     """``pair, texts``: how many rows of ``links`` hold each pair."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, times, fresh = np.empty(0, np.uint64), np.empty(0, np.int64), []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate([pairs, *fresh])
-            weights = np.concatenate([times, np.ones(len(every) - len(times), np.int64)])
-            own, place = np.unique(every, return_inverse=True)
-            return own, np.bincount(place, weights, len(own)).astype(np.int64)
+    def counted(rows: list[np.ndarray]) -> pd.DataFrame:
+        pairs = np.sort(np.concatenate(rows))
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+        return pd.DataFrame({"pair": pairs[first].astype(np.int64), "texts": np.diff(first, append=len(pairs))})
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_aligners()
+        rows, held = [np.empty(0, np.uint64)], 0
         for batch in batches:
-            fresh += [np.unique(np.frombuffer(row, "<u8")) for row in batch["links"]]
-            if sum(map(len, fresh)) > MERGED_PAIRS:
-                (pairs, times), fresh = merged(), []
-                if len(pairs) > HELD_PAIRS:
-                    yield pd.DataFrame({"pair": pairs.astype(np.int64), "texts": times})
-                    pairs, times = pairs[:0], times[:0]
-        pairs, times = merged()
-        yield pd.DataFrame({"pair": pairs.astype(np.int64), "texts": times})
+            for links in batch["links"]:
+                rows.append(np.unique(np.frombuffer(links, "<u8")))
+                held += len(rows[-1])
+                if held > HELD_PAIRS:
+                    yield counted(rows)
+                    rows, held = rows[:1], 0
+        yield counted(rows)
 
     return links.mapInPandas(count, "pair long, texts long").groupBy("pair").agg(F.sum("texts").alias("texts"))
 
@@ -304,10 +362,13 @@ def with_link_support(links: DataFrame, second_size: int, common_pairs: int = CO
 
     @F.pandas_udf("n_best long, count_sum long, rare array<long>")
     def read(rows: pd.Series) -> pd.DataFrame:
+        free_aligners()
         known, texts, best = shared.value
         sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 8
         own, row = np.frombuffer(b"".join(rows), "<i8"), np.repeat(np.arange(len(rows)), sizes)
-        place = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
+        coded = pa.array(own).dictionary_encode()
+        place = np.searchsorted(known, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+        place = np.minimum(place, max(len(known) - 1, 0))
         common = known[place] == own if len(known) else np.zeros(len(own), bool)
         rare = np.split(own[~common], np.cumsum(np.bincount(row[~common], minlength=len(rows)))[:-1])
         row, place = row[common], place[common]

@@ -78,7 +78,7 @@ class WordEncoder:
 
 def laid_out(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts end to end, and where each text begins and the last one ends; nulls are empty."""
-    texts = texts.cast(pa.string()).fill_null("")
+    texts = texts.cast(pa.binary()).fill_null(b"")
     _, places, data = texts.buffers()
     if not len(texts) or data is None:
         return b"", np.zeros(len(texts) + 1, np.int32)

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from citystream.llm import token_alignment as alignment
@@ -96,3 +97,33 @@ def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "id int, text string")
     rows = alignment.align_documents(docs, *files).select("id", "alignment.links")
     assert alignment.with_link_support(rows, 32_000).collect() == []
+
+
+def test_aligners_are_shared_until_freed(files):
+    aligner = alignment.shared_aligner(*files)
+    assert alignment.shared_aligner(*files) is aligner
+    alignment.free_aligners()
+    assert alignment.shared_aligner(*files) is not aligner
+
+
+def test_new_words_are_aligned_in_bounded_groups(files, monkeypatch):
+    texts = pa.array([*TEXTS, " ".join(map(str, range(50)))], pa.string())
+    whole = alignment.Aligner(*sides(files)).align(texts).to_pylist()
+    sizes, align_words = [], alignment.align_words
+    monkeypatch.setattr(alignment, "ALIGNED_TOGETHER", 7)
+    monkeypatch.setattr(alignment, "REMEMBERED", 20)
+    monkeypatch.setattr(alignment, "align_words", lambda words, *own: sizes.append(len(words)) or align_words(words, *own))
+    aligner = alignment.Aligner(*sides(files))
+    assert [aligner.align(texts[i:i + 1]).to_pylist()[0] for i in range(len(texts))] == whole
+    assert max(sizes) == 7
+
+
+def sides(files):
+    return alignment.byte_level_side(files[0]), alignment.piece_side(files[1])
+
+
+def test_pairs_are_counted_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "HELD_PAIRS", 3)
+    rows = [[1, 1, 2], [], [2, 3], [1], [2, 2, 9], [9]]
+    links = spark.createDataFrame([(bytearray(np.array(row, "<u8").tobytes()),) for row in rows], "links binary")
+    assert dict(alignment.count_pairs(links.coalesce(1)).collect()) == {1: 2, 2: 3, 3: 1, 9: 2}
